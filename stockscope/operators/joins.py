@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension sides at or below this many rows are broadcast; larger ones shuffle.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count.
+
+    The count is one small job over a dimension table.  Above the bound the
+    frame is returned unchanged and the join shuffles (with adaptive execution
+    still free to broadcast it if its runtime size turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
