@@ -12,19 +12,19 @@ from pyspark.sql import functions as F
 
 # File names of landed price files: ``<TICKER>_prices.csv``.
 PRICE_FILE_SUFFIX = "_prices.csv"
-PRICE_FILE_PATTERN = r"^(.+)_prices\.csv$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 
 def file_name(path: Column) -> Column:
     """Text after the last '/' of a path."""
-    return F.regexp_extract(path, r"[^/]*$", 0)
+    return F.substring_index(path, "/", -1)
 
 
 def ticker_from_file_name(name: Column) -> Column:
     """Everything before a final '_prices.csv'; null when absent or empty. Case is kept."""
-    return F.nullif(F.regexp_extract(name, PRICE_FILE_PATTERN, 1), F.lit(""))
+    n = len(PRICE_FILE_SUFFIX)
+    return F.when(name.endswith(PRICE_FILE_SUFFIX) & (F.length(name) > n),
+                  F.substring(name, F.lit(1), F.length(name) - F.lit(n)))
 
 
 def ticker_from_path(path: Column) -> Column:
@@ -38,8 +38,8 @@ def clean_cell(text: Column) -> Column:
 def parse_iso_date(text: Column) -> Column:
     """A trimmed ``YYYY-MM-DD`` text naming a real calendar day, else null."""
     t = clean_cell(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN) & (F.substring(t, 1, 4) != F.lit("0000")),
-                  F.try_to_date(t, "yyyy-MM-dd"))
+    # the strict parser accepts exactly yyyy-MM-dd; the length rules out wider years
+    return F.when((F.length(t) == 10) & (F.substring(t, 1, 4) != F.lit("0000")), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_decimal(text: Column, precision: int = 18, scale: int = 6) -> Column:

@@ -33,57 +33,59 @@ STALE_AFTER_DAYS = 30
 # ------------------------------------------------------------ resolution
 
 def name_dictionary(securities: DataFrame) -> DataFrame:
-    """(name, n_tickers, ticker, n_tokens) for every trimmed, lower-cased ticker and alias."""
+    """Every trimmed, lower-cased ticker and alias with its tokens and the tickers it names."""
     names = securities.select(
         "ticker",
         F.explode(F.array_union(F.array(F.col("ticker")), F.coalesce(F.col("aliases"), F.array()))).alias("n"))
     names = names.select(F.lower(F.trim("n")).alias("name"), "ticker").where(
         F.col("name").isNotNull() & (F.col("name") != "") & F.col("ticker").isNotNull()).distinct()
+    tokens = F.regexp_extract_all("name", F.lit(TOKEN_PATTERN), 1)
     return names.groupBy("name").agg(
         F.countDistinct("ticker").alias("n_tickers"), F.min("ticker").alias("name_ticker")
-    ).withColumn("n_tokens", F.size(F.regexp_extract_all("name", F.lit(TOKEN_PATTERN), 1)))
+    ).select("name", "n_tickers", "name_ticker", F.element_at(tokens, 1).alias("first_token"),
+             F.size(tokens).alias("n_tokens"))
 
 
-def _spans(tokens: Column, max_tokens: int) -> Column:
-    """Every token span up to ``max_tokens`` long whose ends sit on letter/digit boundaries."""
-    n = F.size(tokens)
+def _is_word(tokens: Column, idx: Column) -> Column:
+    """Whether the token at 0-based ``idx`` is a letter/digit run (false outside the array)."""
+    return F.coalesce(F.try_element_at(tokens, idx + 1).rlike(WORD_PATTERN), F.lit(False))
 
-    def is_word(i):
-        return F.coalesce(F.element_at(tokens, i + 1).rlike(WORD_PATTERN), F.lit(False))
 
-    def per_start(i):
-        def span(length):
-            start_ok = (i == 0) | ~is_word(i - 1)
-            end_ok = (i + length >= n) | ~is_word(i + length)
-            return F.named_struct(F.lit("s"), i, F.lit("ok"), start_ok & end_ok,
-                                  F.lit("text"), F.array_join(F.slice(tokens, i + 1, length), ""))
-        return F.transform(F.sequence(F.lit(1), F.least(F.lit(max_tokens), n - i)), span)
+def text_matches(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(request_id, pos, name, ...) for every dictionary name found in a question.
 
-    return F.when(n > 0, F.flatten(F.transform(F.sequence(F.lit(0), n - 1), per_start)))
+    The question is lower-cased and split into letter/digit runs and single
+    other characters.  Each token meets the names starting with it (an
+    equi-join on the first token); a candidate is a match when the following
+    tokens spell the whole name and no letter or digit touches either end.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.col("question")), F.lit(TOKEN_PATTERN), 1)
+    exploded = questions.select("request_id", tokens.alias("tokens")).select(
+        "request_id", "tokens", F.posexplode("tokens").alias("pos", "tok"))
+    cand = exploded.join(dictionary, exploded["tok"] == dictionary["first_token"])
+    spelled = F.array_join(F.slice("tokens", F.col("pos") + 1, F.col("n_tokens")), "") == F.col("name")
+    end = F.col("pos") + F.col("n_tokens")
+    start_ok = (F.col("pos") == 0) | ~_is_word(F.col("tokens"), F.col("pos") - 1)
+    end_ok = (end >= F.size("tokens")) | ~_is_word(F.col("tokens"), end)
+    return cand.where(spelled & start_ok & end_ok).select("request_id", "pos", "name", "n_tickers", "name_ticker")
 
 
 def resolve_requests(requests: DataFrame, securities: DataFrame) -> DataFrame:
     """Ticker and customer id of every request, from its fields or its question, never invented.
 
     Given ticker: trimmed and upper-cased (source 'given').  Otherwise the
-    question is tokenised into letter/digit runs and single other characters;
-    token spans are joined with the dictionary of tickers and aliases.  The
-    earliest match wins, then the longest; a name shared by several tickers is
-    'ambiguous'.
+    question is searched for every ticker and alias; the earliest match wins,
+    then the longest, and a name shared by several tickers is 'ambiguous'.
+    The customer id is the column, else an id stated after 'customer',
+    'client' or 'cliente'.
     """
     given = F.upper(F.nullif(F.trim(F.col("ticker")), F.lit("")))
     base = requests.select("request_id", "question", "as_of", "years", "customer_id",
                            given.alias("given_ticker"))
-    names = name_dictionary(securities).cache()
-    max_tokens = names.agg(F.max("n_tokens")).first()[0] or 1
-    dictionary = broadcast_if_small(names)
-    to_search = base.where(F.col("given_ticker").isNull()).select(
-        "request_id", F.regexp_extract_all(F.lower(F.col("question")), F.lit(TOKEN_PATTERN), 1).alias("tokens"))
-    spans = to_search.select("request_id", F.explode(_spans(F.col("tokens"), int(max_tokens))).alias("sp")) \
-        .where(F.col("sp.ok")).select("request_id", F.col("sp.s").alias("s"), F.col("sp.text").alias("name"))
-    matches = spans.join(dictionary, "name")
+    dictionary = broadcast_if_small(name_dictionary(securities))
+    matches = text_matches(base.where(F.col("given_ticker").isNull()), dictionary)
     best = matches.groupBy("request_id").agg(
-        F.min(F.struct(F.col("s"), (-F.length("name")).alias("neg_len"), F.col("n_tickers"),
+        F.min(F.struct(F.col("pos"), (-F.length("name")).alias("neg_len"), F.col("n_tickers"),
                        F.col("name_ticker"))).alias("m"))
     out = base.join(best, "request_id", "left")
     text_ticker = F.when(F.col("m.n_tickers") == 1, F.col("m.name_ticker"))
@@ -109,13 +111,14 @@ def profile_summary(profiles: DataFrame) -> DataFrame:
                          "preferred_stock_types", F.col("updated_at").alias("profile_updated_at"))
 
 
-def attach_profiles(requests: DataFrame, profiles: DataFrame) -> DataFrame:
+def attach_profiles(requests: DataFrame, profiles: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Each request with its customer's current profile and a status.
 
     generic: no customer id; unknown: no profile; ambiguous: two or more
-    distinct rows for the id; matched otherwise.
+    distinct rows for the id; matched otherwise.  ``summary`` may pass a
+    precomputed ``profile_summary``.
     """
-    summary = profile_summary(profiles)
+    summary = summary if summary is not None else profile_summary(profiles)
     joined = requests.select("request_id", "customer_id").join(summary, "customer_id", "left")
     status = (F.when(F.col("customer_id").isNull(), F.lit("generic"))
               .when(F.col("n_versions").isNull(), F.lit("unknown"))
@@ -135,10 +138,12 @@ def security_attributes(securities: DataFrame) -> DataFrame:
         .select("ticker", "s.industry", "s.stock_type")
 
 
-def preference_fit(resolved: DataFrame, securities: DataFrame, profiles: DataFrame) -> DataFrame:
+def preference_fit(resolved: DataFrame, securities: DataFrame, profiles: DataFrame,
+                   summary: DataFrame | None = None) -> DataFrame:
     """Whether the stock's industry and type match the customer's stated preferences."""
-    attrs = broadcast_if_small(security_attributes(securities))
-    prof = profile_summary(profiles).select("customer_id", "preferred_industries", "preferred_stock_types",
+    attrs = security_attributes(securities)
+    summary = summary if summary is not None else profile_summary(profiles)
+    prof = summary.select("customer_id", "preferred_industries", "preferred_stock_types",
                                             "risk_tolerance")
     rows = resolved.select("request_id", "ticker", "customer_id") \
         .join(attrs, "ticker", "left").join(prof, "customer_id", "left")
@@ -155,7 +160,8 @@ def preference_fit(resolved: DataFrame, securities: DataFrame, profiles: DataFra
 # ------------------------------------------------------------ evidence
 
 def evidence_bundle(resolved: DataFrame, profiles: DataFrame, prices: DataFrame,
-                    quote_events: DataFrame, insight_events: DataFrame) -> DataFrame:
+                    quote_events: DataFrame, insight_events: DataFrame,
+                    summary: DataFrame | None = None) -> DataFrame:
     """One row per request with profile status, history summary, newest quote and insight.
 
     ``quote_events`` and ``insight_events`` are per-(symbol, day) reductions
@@ -163,7 +169,7 @@ def evidence_bundle(resolved: DataFrame, profiles: DataFrame, prices: DataFrame,
     request's date.
     """
     req = resolved.select("request_id", "ticker", "customer_id", "years", "as_of")
-    prof = attach_profiles(req, profiles).select("request_id", "profile_status")
+    prof = attach_profiles(req, profiles, summary).select("request_id", "profile_status")
     hist = history.history_summary(req, prices, ticker=F.col("ticker")).select(
         "request_id", "n_bars", "last_date", "pct_change")
     quote_fields = ["fetch_id", "price", "trailing_pe", "rating", "change_52w_pct", "low_52w", "high_52w"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import requests as rq
@@ -45,10 +46,20 @@ def evidence_bundle(spark: SparkSession, root: str) -> DataFrame:
     return _evidence(spark, root).drop("as_of")
 
 
-def _recommendations(spark: SparkSession, root: str) -> DataFrame:
+def _recommendations(spark: SparkSession, root: str, shared: list | None = None) -> DataFrame:
+    """Scored requests.  With ``shared`` (a list), the inputs read by several branches of the
+    plan -- resolved requests, classified payloads and profile summaries -- are persisted once
+    and appended to it, so the caller can release them after its action."""
     res = resolved(spark, root)
-    evidence = _evidence(spark, root, res)
-    fit = rq.preference_fit(res, read_table(spark, root, "securities"), read_table(spark, root, "customer_profiles"))
+    cls = market.classified(spark, root)
+    profiles = read_table(spark, root, "customer_profiles")
+    summary = rq.profile_summary(profiles)
+    if shared is not None:
+        res, cls, summary = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (res, cls, summary))
+        shared.extend([res, cls, summary])
+    evidence = rq.evidence_bundle(res, profiles, price_jobs.current(spark, root), market.quote_events(cls),
+                                  market.insight_events(cls), summary)
+    fit = rq.preference_fit(res, read_table(spark, root, "securities"), profiles, summary)
     return rq.recommend(evidence, fit)
 
 
@@ -62,8 +73,13 @@ def answer_advice_requests(spark: SparkSession, root: str) -> DataFrame:
 
     Reads only landed tables: no network call happens during the run.
     """
-    answers = rq.answer_requests(_recommendations(spark, root))
-    return write_table(answers, RECOMMENDATIONS_TABLE)
+    shared: list[DataFrame] = []
+    try:
+        answers = rq.answer_requests(_recommendations(spark, root, shared))
+        return write_table(answers, RECOMMENDATIONS_TABLE)
+    finally:
+        for df in shared:
+            df.unpersist()
 
 
 def verdict_mix_by_segment(spark: SparkSession, root: str) -> DataFrame:
