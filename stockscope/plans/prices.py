@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,12 @@ def overwrite_prices_table(spark: SparkSession, root: str, name: str = "prices_s
     return write_table(price_files.typed_prices(_lines(spark, root)), name, fmt=fmt)
 
 
-def upsert_price_deliveries(spark: SparkSession, root: str) -> DataFrame:
+def prices_table_name(root: str) -> str:
+    """The current prices table fed by the landing folder ``root`` (one table per folder)."""
+    return f"{PRICES_TABLE}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+
+
+def upsert_price_deliveries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge the landed deliveries into the current prices table and return it.
 
     The merge unions the stored table (if any) with the new typed lines and
@@ -73,13 +80,13 @@ def upsert_price_deliveries(spark: SparkSession, root: str) -> DataFrame:
     repeated run or a restart leaves the table unchanged.  The merged result is
     checkpointed before it replaces the table it was read from.
     """
+    name = table or prices_table_name(root)
     typed = price_files.ingest_price_files(_lines(spark, root))
-    existing = read_output(spark, PRICES_TABLE) if table_exists(spark, PRICES_TABLE) else None
+    existing = read_output(spark, name) if table_exists(spark, name) else None
     merged = price_files.merge_price_deliveries(existing, typed)
     if existing is not None:
         merged = materialize(merged)
-    table = write_table(merged, PRICES_TABLE)
-    return table.drop("line_no")
+    return write_table(merged, name).drop("line_no")
 
 
 def distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
