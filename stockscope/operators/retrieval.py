@@ -104,8 +104,14 @@ def retrieve_top_k(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame
 
 
 def approx_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, n_lists: int | None = None,
-                 probe_fraction: float = 0.3, seed: int = 7) -> DataFrame:
-    """Inverted-file approximate top-k with exact cosine scores for the probed candidates."""
+                 probe_fraction: float = 0.25, min_candidates_per_k: int = 50, seed: int = 7) -> DataFrame:
+    """Inverted-file approximate top-k with exact cosine scores for the probed candidates.
+
+    About sqrt(n) k-means lists; each query probes its nearest lists until
+    they hold roughly ``probe_fraction`` of the notes (and at least
+    ``min_candidates_per_k * k`` of them, so a small corpus is searched
+    nearly exhaustively).
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
@@ -116,7 +122,8 @@ def approx_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, n_lists: int |
         return exact_top_k(queries, docs, k)
     lists = n_lists or max(1, int(math.sqrt(n_d)))
     lists = min(lists, n_d)
-    probes = max(1, math.ceil(lists * probe_fraction))
+    wanted = max(probe_fraction * n_d, float(min_candidates_per_k * k))
+    probes = min(lists, max(1, math.ceil(lists * wanted / n_d)))
     feats = d.select("doc_id", "embedding", array_to_vector("embedding").alias("features"))
     model = KMeans(k=lists, distanceMeasure="cosine", seed=seed, maxIter=20, featuresCol="features",
                    predictionCol="cluster").fit(feats)
