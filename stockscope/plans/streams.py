@@ -108,10 +108,25 @@ def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- agent events
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    """The agent event stream, each event id once (copies repeat its emitted_at)."""
+def deduplicate_events(spark: SparkSession, root: str) -> str:
+    """First stage of every event job: an append-only log holding each event id once.
+
+    Keyed state per event id keeps the copy received first and ignores later
+    redeliveries; the log is an exactly-once file sink that the event jobs
+    read as their own stream.  Returns the log's folder.
+    """
+    checkpoint, base = _names(spark, "agent_events_deduplicated", root)
     src = _source(spark, root, "agent_events").withWatermark("emitted_at", EVENT_DELAY)
-    return src
+    firsts = src.groupBy("event_id").applyInPandasWithState(
+        st.first_copy(), st.EVENT_SCHEMA, "seen int", "append", GroupStateTimeout.EventTimeTimeout)
+    _run(firsts.writeStream.format("parquet").option("path", f"{base}/log").outputMode("append"), checkpoint)
+    return f"{base}/log"
+
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated agent event stream, with an event-time watermark."""
+    folder = deduplicate_events(spark, root)
+    return spark.readStream.schema(st.EVENT_SCHEMA).parquet(folder).withWatermark("emitted_at", EVENT_DELAY)
 
 
 def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +135,7 @@ def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
     Events whose JSON does not parse go to a quarantine sink.
     """
     checkpoint, base = _names(spark, "stream_render_events", root)
-    parsed = ev.parse_events(_events(spark, root).dropDuplicatesWithinWatermark(["event_id"]))
+    parsed = ev.parse_events(_events(spark, root))
     chunks = ev.explode_items(parsed, ["event_id", "conv_id", "seq"]).select(
         "event_id", "conv_id", "seq", F.col("msg_index").cast("int").alias("msg_index"),
         ev.render_item(F.col("item")).alias("chunk"))

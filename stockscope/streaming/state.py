@@ -130,3 +130,26 @@ def conversation_state(evict_after_us: int = 24 * 60 * MINUTE_US):
 
 
 CONVERSATION_STATE_SCHEMA = "conv_id long, n_messages long, last_type string, status string"
+
+
+def first_copy(evict_after_us: int = 6 * 60 * MINUTE_US):
+    """Per event id: emit its earliest-received copy once; later copies are ignored."""
+
+    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [pdf for pdf in batches if len(pdf)]
+        if state.exists or not frames:
+            return
+        pdf = pd.concat(frames)
+        first = pdf.sort_values(["received_at", "emitted_at"]).head(1)
+        state.update((1,))
+        emitted_us = int(pd.Timestamp(first["emitted_at"].iloc[0]).value // 1000)
+        state.setTimeoutTimestamp((emitted_us + evict_after_us) // 1000)
+        yield first[["event_id", "conv_id", "seq", "emitted_at", "received_at", "event"]]
+
+    return fn
+
+
+EVENT_SCHEMA = "event_id long, conv_id long, seq long, emitted_at timestamp, received_at timestamp, event string"
