@@ -93,17 +93,33 @@ def ema_macd(prices: DataFrame) -> DataFrame:
         _ema_frame, "ticker string, trade_date date, ema12 double, ema26 double, macd double")
 
 
+SCALE = 1_000_000
+
+
+def _micros(price):
+    """A decimal(18,6) price as its exact unscaled long, for fast sliding-frame comparisons."""
+    return (price * F.lit(SCALE)).cast("long")
+
+
+def _from_micros(value):
+    return (value.cast("decimal(24,0)") / F.lit(SCALE)).cast("decimal(18,6)")
+
+
 def trailing_year_stats(prices: DataFrame, days: int = 365) -> DataFrame:
-    """52-week low, high, change and row count over trade_date in (d - days, d]."""
+    """52-week low, high, change and row count over trade_date in (d - days, d].
+
+    The sliding minimum and maximum re-scan their frame, so they run on the
+    exact unscaled long of each price rather than on decimals.
+    """
     w = (Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
          .rangeBetween(-(days - 1), 0))
-    rows = closes(prices)
-    base = F.first("close_price").over(w)
-    change = F.when(base != 0, (F.col("close_price").cast("double") / base.cast("double") - 1.0) * 100.0)
+    rows = closes(prices).select("ticker", "trade_date", "close_price", _micros(F.col("close_price")).alias("_m"))
+    base = F.first("_m").over(w)
+    change = F.when(base != 0, (F.col("_m").cast("double") / base.cast("double") - 1.0) * 100.0)
     return rows.select(
         "ticker", "trade_date",
-        F.min("close_price").over(w).alias("low_52w"),
-        F.max("close_price").over(w).alias("high_52w"),
+        _from_micros(F.min("_m").over(w)).alias("low_52w"),
+        _from_micros(F.max("_m").over(w)).alias("high_52w"),
         change.alias("change_pct"),
         F.count(F.lit(1)).over(w).alias("n_in_window"))
 

@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stockscope.operators import requests as rq
 from stockscope.plans import market
 from stockscope.plans import prices as price_jobs
+from stockscope.plans.shared import reuse
 from stockscope.sources.tables import read_table, write_table
 
 RECOMMENDATIONS_TABLE = "recommendations"
 
 
 def resolved(spark: SparkSession, root: str) -> DataFrame:
-    return rq.resolve_requests(read_table(spark, root, "advice_requests"), read_table(spark, root, "securities"))
+    """Every request with its resolved ticker and customer id (reused within a session)."""
+    return reuse(spark, root, "resolved_requests", ("advice_requests", "securities"),
+                 lambda: rq.resolve_requests(read_table(spark, root, "advice_requests"),
+                                             read_table(spark, root, "securities")))
 
 
 def resolve_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -47,16 +51,16 @@ def evidence_bundle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _recommendations(spark: SparkSession, root: str, shared: list | None = None) -> DataFrame:
-    """Scored requests.  With ``shared`` (a list), the inputs read by several branches of the
-    plan -- resolved requests, classified payloads and profile summaries -- are persisted once
-    and appended to it, so the caller can release them after its action."""
+    """Scored requests.  Resolved requests and classified payloads are reused within the
+    session; with ``shared`` (a list) the profile summary, read by two branches, is persisted
+    too and appended to it, so the caller can release it after its action."""
     res = resolved(spark, root)
     cls = market.classified(spark, root)
     profiles = read_table(spark, root, "customer_profiles")
     summary = rq.profile_summary(profiles)
     if shared is not None:
-        res, cls, summary = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in (res, cls, summary))
-        shared.extend([res, cls, summary])
+        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+        shared.append(summary)
     evidence = rq.evidence_bundle(res, profiles, price_jobs.current(spark, root), market.quote_events(cls),
                                   market.insight_events(cls), summary)
     fit = rq.preference_fit(res, read_table(spark, root, "securities"), profiles, summary)

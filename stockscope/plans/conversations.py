@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import messages as ms
+from stockscope.plans.shared import reuse
 from stockscope.sources.tables import read_table, write_table
 
 TRANSCRIPTS_TABLE = "transcripts"
@@ -14,7 +15,9 @@ DEFAULT_SYSTEM_PROMPT = "Answer with a bolded verdict first."
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    return ms.merge_messages(read_table(spark, root, "chat_messages"))
+    """The current messages of every conversation (reused within a session)."""
+    return reuse(spark, root, "current_messages", ("chat_messages",),
+                 lambda: ms.merge_messages(read_table(spark, root, "chat_messages")))
 
 
 def merge_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockscope.operators.asof import asof_lookup, latest_per_day
 from stockscope.plans import prices as price_jobs
+from stockscope.plans.shared import reuse
 from stockscope.sources import payloads as pl
 from stockscope.sources.tables import read_table, write_table
 
@@ -17,7 +18,9 @@ FETCHED_TABLE = "fetched_payloads"
 
 
 def classified(spark: SparkSession, root: str) -> DataFrame:
-    return pl.classify_payloads(read_table(spark, root, "api_payloads"))
+    """Every distinct fetch with its status and parsed body (reused within a session)."""
+    return reuse(spark, root, "classified_payloads", ("api_payloads",),
+                 lambda: pl.classify_payloads(read_table(spark, root, "api_payloads")))
 
 
 def classify_payloads(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.operators import analytics, history
+from stockscope.plans.shared import reuse
 from stockscope.sources import price_files
 from stockscope.sources.tables import materialize, read_output, read_table, table_exists, write_table
 
@@ -21,8 +22,9 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current(spark: SparkSession, root: str) -> DataFrame:
-    """The current price table derived from the landed lines under ``root``."""
-    return price_files.current_prices(_lines(spark, root))
+    """The current price table derived from the landed lines under ``root`` (reused within a session)."""
+    return reuse(spark, root, "current_prices", ("price_rows",),
+                 lambda: price_files.current_prices(_lines(spark, root)))
 
 
 def ticker_from_filename(spark: SparkSession, root: str) -> DataFrame:
