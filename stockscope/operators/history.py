@@ -110,29 +110,53 @@ def batch_price_history(requests: DataFrame, prices: DataFrame,
     return rows.select("request_id", "ticker", "trade_date", "close_price", "volume")
 
 
+def _partial_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable statistics of price rows grouped by ``keys``."""
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.min(F.struct("trade_date", "close_price")).alias("first"),
+        F.max(F.struct("trade_date", "close_price")).alias("last"),
+        F.min("close_price").alias("low"),
+        F.max("close_price").alias("high"),
+        F.sum("volume").cast("double").alias("vol_sum"),
+        F.count("volume").alias("vol_cnt"))
+
+
 def summarize_windows(keys: DataFrame, prices: DataFrame) -> DataFrame:
     """Summary of each distinct (ticker, start_date, end_date) window.
 
-    Requests sharing a window are summarised once; the result joins back on
-    the window key, so a popular ticker is not multiplied by its requests.
+    Requests sharing a window are summarised once.  A window is split into
+    32-day buckets: buckets it covers entirely use statistics precomputed
+    once per (ticker, bucket), and only the two boundary buckets are read row
+    by row.  A window of n days thus touches about n / 32 summary rows plus
+    at most 64 price rows, instead of all of its rows.
     """
     distinct_keys = keys.select("ticker", "start_date", "end_date").distinct()
-    rows = window_join(distinct_keys, prices, ["close_price", "volume"])
-    first_close = F.min_by("close_price", "trade_date")
-    last_close = F.max_by("close_price", "trade_date")
-    agg = rows.groupBy("ticker", "start_date", "end_date").agg(
-        F.count(F.lit(1)).alias("n_bars"),
-        F.min("trade_date").alias("first_date"),
-        F.max("trade_date").alias("last_date"),
-        first_close.alias("first_close"),
-        last_close.alias("last_close"),
-        F.min("close_price").alias("low_close"),
-        F.max("close_price").alias("high_close"),
-        F.avg(F.col("volume").cast("double")).alias("avg_volume"),
-    )
+    win = ["ticker", "start_date", "end_date"]
+    k = distinct_keys.select(*win, _bucket(F.col("start_date")).alias("_bs"), _bucket(F.col("end_date")).alias("_be"))
+    k = k.withColumn("_bucket", F.explode(F.sequence(F.col("_bs"), F.col("_be"))))
+    full = k.where((F.col("_bucket") > F.col("_bs")) & (F.col("_bucket") < F.col("_be")))
+    edge = k.where((F.col("_bucket") == F.col("_bs")) | (F.col("_bucket") == F.col("_be")))
+    p = prices.select(F.col("ticker").alias("_pt"), "trade_date", "close_price", "volume",
+                      _bucket(F.col("trade_date")).alias("_pbucket"))
+    bucket_stats = _partial_stats(p, ["_pt", "_pbucket"])
+    full_stats = full.join(bucket_stats, (full["ticker"] == bucket_stats["_pt"]) &
+                           (full["_bucket"] == bucket_stats["_pbucket"])).select(
+        *win, "cnt", "first", "last", "low", "high", "vol_sum", "vol_cnt")
+    edge_rows = edge.join(p, (edge["ticker"] == p["_pt"]) & (edge["_bucket"] == p["_pbucket"])).where(
+        F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
+    edge_stats = _partial_stats(edge_rows, win)
+    agg = full_stats.unionByName(edge_stats).groupBy(*win).agg(
+        F.sum("cnt").alias("n_bars"),
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("low").alias("low_close"), F.max("high").alias("high_close"),
+        (F.sum("vol_sum") / F.sum("vol_cnt")).alias("avg_volume"))
+    out = agg.select(*win, "n_bars", F.col("first.trade_date").alias("first_date"),
+                     F.col("last.trade_date").alias("last_date"), F.col("first.close_price").alias("first_close"),
+                     F.col("last.close_price").alias("last_close"), "low_close", "high_close", "avg_volume")
     pct = F.when(F.col("first_close") != 0,
                  (F.col("last_close").cast("double") / F.col("first_close").cast("double") - 1.0) * 100.0)
-    return agg.withColumn("pct_change", pct)
+    return out.withColumn("pct_change", pct)
 
 
 SUMMARY_COLUMNS = ["n_bars", "first_date", "last_date", "first_close", "last_close", "low_close",
