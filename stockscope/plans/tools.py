@@ -87,7 +87,7 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
 
     hist = calls.where((F.col("status") == "ok") & (F.col("tool") == "get_hist_closing_price")).select(
         "call_key", _arg(F.col("args"), "stock_ticker").alias("ticker"),
-        F.coalesce(_arg(F.col("args"), "yr_duration").try_cast("int"), F.lit(1)).alias("years"),
+        F.coalesce(F.try_variant_get("args", "$.yr_duration", "int"), F.lit(1)).alias("years"),
         "as_of")
     windows = hist.select("call_key", "ticker", F.col("as_of").alias("end_date"),
                           F.date_sub("as_of", history.lookback_days(F.col("years"))).alias("start_date"))
@@ -96,7 +96,7 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
 
     profiles = read_table(spark, root, "customer_profiles")
     prof = calls.where((F.col("status") == "ok") & (F.col("tool") == "cust_investment_pref")).select(
-        "call_key", _arg(F.col("args"), "customerID").try_cast("bigint").alias("customer_id"))
+        "call_key", F.try_variant_get("args", "$.customerID", "bigint").alias("customer_id"))
     prof_counts = profiles.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.to_json(F.collect_list(F.struct(*[F.col(c) for c in profiles.columns if c != "updated_at"])))

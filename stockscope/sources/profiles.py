@@ -69,6 +69,12 @@ def performance_fields(text: Column) -> tuple[Column, Column, Column]:
     return avg_return, volatility, parsed
 
 
+def performance_text(avg_return: Column, volatility: Column) -> Column:
+    """Typed performance fields back to the stored JSON text (null fields written as JSON null)."""
+    return F.to_json(F.struct(avg_return.cast("double").alias("avg_return"),
+                              volatility.cast("double").alias("volatility")), {"ignoreNullFields": "false"})
+
+
 def profile_performance(profiles: DataFrame) -> DataFrame:
     avg_return, volatility, parsed = performance_fields(F.col("historical_performance"))
     return profiles.select("customer_id", "updated_at", avg_return.alias("avg_return"),
