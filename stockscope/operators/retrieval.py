@@ -1,7 +1,8 @@
 """Research-note retrieval: exact and approximate nearest notes, de-duplication, recency.
 
-Exact top-k is a blocked matrix product: queries and notes are grouped into
-blocks of bounded size, every (note block, query block) pair meets on an
+Exact top-k is a blocked matrix product: queries and notes are hashed into
+blocks of bounded size (per group when retrieval is restricted, e.g. to one
+ticker), every (note block, query block) pair of a group meets on an
 equi-join of the query-block id, and each pair is scored with one matrix
 multiply inside an Arrow batch, emitting only its k best notes per query.  A
 final window keeps the k best of those partial lists.  No pair of rows is
@@ -24,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.operators.asof import asof_lookup, latest_per_day
-from stockscope.operators.joins import broadcast_if_small
 
 BLOCK_ROWS = 4096
 
@@ -43,12 +43,6 @@ def usable(df: DataFrame, vec: str = "embedding") -> DataFrame:
     return df.where(F.col(vec).isNotNull() & (vector_norm(F.col(vec)) > 0))
 
 
-def _blocks(df: DataFrame, id_col: str, n_blocks: int, block_col: str) -> DataFrame:
-    return (df.select(F.col(id_col).alias("id"), F.col("embedding").alias("v"),
-                      F.pmod(F.xxhash64(id_col), F.lit(n_blocks)).cast("int").alias(block_col))
-            .groupBy(block_col).agg(F.collect_list(F.struct("id", "v")).alias(f"{block_col}_rows")))
-
-
 def _score_pairs(k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -79,22 +73,44 @@ def top_k_rank(candidates: DataFrame, k: int, part: str = "query_id") -> DataFra
     return ranked.where(F.col("rank") <= k)
 
 
+def _blocked(df: DataFrame, id_col: str, sizes: DataFrame, size_col: str, prefix: str) -> DataFrame:
+    """Rows grouped into hash blocks of about ``block_rows`` per group: (grp, block, rows)."""
+    keyed = df.join(sizes.select("grp", F.col(size_col).alias("_nb")), "grp")
+    block = F.pmod(F.xxhash64(id_col), F.col("_nb")).cast("int")
+    row = F.struct(F.col(id_col).alias("id"), F.col("embedding").alias("v"))
+    return (keyed.select("grp", block.alias(f"{prefix}b"), row.alias("r"))
+            .groupBy("grp", f"{prefix}b").agg(F.collect_list("r").alias(f"{prefix}b_rows")))
+
+
+def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(query_id, doc_id, score) candidates holding each query's exact top k within its group.
+
+    ``queries`` has (query_id, grp, embedding) and ``docs`` (doc_id, grp,
+    embedding); only same-group pairs are scored.  Each group's queries and
+    notes are hashed into blocks of about ``block_rows`` (block counts come
+    from one aggregation per group, so a large group just gets more blocks);
+    every note block meets every query block of its group on an equi-join,
+    and each pair is scored as one matrix product that emits only its k best
+    notes per query.
+    """
+    q = usable(queries).select("query_id", "grp", "embedding")
+    d = usable(docs).select("doc_id", "grp", "embedding")
+    sizes = (q.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
+             .join(d.groupBy("grp").agg(F.count(F.lit(1)).alias("nd")), "grp")
+             .select("grp", F.ceil(F.col("nq") / block_rows).cast("int").alias("n_qb"),
+                     F.ceil(F.col("nd") / block_rows).cast("int").alias("n_db")))
+    qb = _blocked(q, "query_id", sizes, "n_qb", "q")
+    db = _blocked(d, "doc_id", sizes, "n_db", "d").join(sizes.select("grp", "n_qb"), "grp") \
+        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1)))
+    pairs = db.join(qb, ["grp", "qb"]).select("db_rows", "qb_rows")
+    return pairs.mapInPandas(_score_pairs(k), "query_id bigint, doc_id bigint, score double")
+
+
 def exact_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, doc_id, score): the k notes of highest cosine per query, ties by doc_id."""
-    q = usable(queries).select("query_id", "embedding")
-    d = usable(docs).select("doc_id", "embedding")
-    n_q = q.count()
-    n_d = d.count()
-    if n_q == 0 or n_d == 0:
-        schema = "query_id bigint, doc_id bigint, score double, rank int"
-        return queries.sparkSession.createDataFrame([], schema).select("query_id", "rank", "doc_id", "score")
-    qb_n = max(1, math.ceil(n_q / block_rows))
-    db_n = max(1, math.ceil(n_d / block_rows))
-    qb = _blocks(q, "query_id", qb_n, "qb")
-    db = _blocks(d, "doc_id", db_n, "db").withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb_n - 1))))
-    pairs = db.join(broadcast_if_small(qb, max_rows=64), "qb").select("db_rows", "qb_rows")
-    partial = pairs.mapInPandas(_score_pairs(k), "query_id bigint, doc_id bigint, score double")
-    return top_k_rank(partial, k).select("query_id", "rank", "doc_id", "score")
+    q = queries.select("query_id", F.lit(0).alias("grp"), "embedding")
+    d = docs.select("doc_id", F.lit(0).alias("grp"), "embedding")
+    return top_k_rank(blocked_top_k(q, d, k, block_rows), k).select("query_id", "rank", "doc_id", "score")
 
 
 def retrieve_top_k(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
@@ -191,11 +207,14 @@ def latest_docs(requests: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
 
 
 def restricted_top_k(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
-    """Per query (with a ``ticker``), the k best notes of that ticker by cosine, ties by doc_id."""
-    q = usable(queries).select("query_id", "ticker", F.col("embedding").alias("qv"))
-    d = usable(docs).select("doc_id", "ticker", "embedding")
-    cand = q.join(d, "ticker")
-    scored = cand.select("query_id", "ticker", "doc_id",
-                         (dot(F.col("qv"), F.col("embedding")) /
-                          (vector_norm(F.col("qv")) * vector_norm(F.col("embedding")))).alias("score"))
-    return top_k_rank(scored, k).select("query_id", "ticker", "rank", "doc_id", "score")
+    """Per query (with a ``ticker``), the k best notes of that ticker by cosine, ties by doc_id.
+
+    Scored block-wise within each ticker, so a ticker with many notes and
+    queries is split into block pairs instead of pairing every query with
+    every note as rows.
+    """
+    q = queries.where(F.col("ticker").isNotNull()).select("query_id", F.col("ticker").alias("grp"), "embedding")
+    d = docs.where(F.col("ticker").isNotNull()).select("doc_id", F.col("ticker").alias("grp"), "embedding")
+    top = top_k_rank(blocked_top_k(q, d, k), k)
+    return top.join(q.select("query_id", F.col("grp").alias("ticker")), "query_id") \
+        .select("query_id", "ticker", "rank", "doc_id", "score")
