@@ -55,9 +55,26 @@ def literal_to_json_text(text: str | None) -> str | None:
         return None
 
 
-@F.pandas_udf(T.StringType())
-def _literal_to_json(texts: pd.Series) -> pd.Series:
-    return texts.map(literal_to_json_text, na_action="ignore")
+def reread_text(text: str | None) -> tuple[str | None, bool]:
+    """(JSON text, legacy) for a body Spark's strict parser rejected.
+
+    JSON that Spark refuses (repeated keys, for instance) is re-encoded and
+    is not legacy; otherwise a Python literal is converted and is legacy.
+    """
+    if text is None:
+        return None, False
+    try:
+        return json.dumps(json.loads(text), ensure_ascii=False), False
+    except (ValueError, TypeError, RecursionError):
+        pass
+    converted = literal_to_json_text(text)
+    return converted, converted is not None
+
+
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("legacy", T.BooleanType())]))
+def _reread(texts: pd.Series) -> pd.DataFrame:
+    pairs = [reread_text(t) if isinstance(t, str) else (None, False) for t in texts]
+    return pd.DataFrame(pairs, columns=["text", "legacy"])
 
 
 def parse_body(body: Column) -> tuple[Column, Column]:
@@ -67,9 +84,10 @@ def parse_body(body: Column) -> tuple[Column, Column]:
     helper (others are passed as null), which reads Python literals.
     """
     strict = F.try_parse_json(body)
-    fallback_text = _literal_to_json(F.when(strict.isNull() & body.isNotNull(), body))
-    doc = F.coalesce(strict, F.try_parse_json(fallback_text))
-    legacy = strict.isNull() & fallback_text.isNotNull() & F.try_parse_json(fallback_text).isNotNull()
+    fallback = _reread(F.when(strict.isNull() & body.isNotNull(), body))
+    reparsed = F.try_parse_json(fallback["text"])
+    doc = F.coalesce(strict, reparsed)
+    legacy = strict.isNull() & reparsed.isNotNull() & F.coalesce(fallback["legacy"], F.lit(False))
     return doc, legacy
 
 

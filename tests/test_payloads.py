@@ -41,11 +41,13 @@ ROWS = [
      '{"quoteResponse": {"result": [{"symbol": "TSLA"}, {"symbol": "AMZN", "regularMarketPrice": "238.83"}], '
      '"error": null}}', None),
     (13, "quote", "TSLA", T0, 200, None, None),
+    (14, "quote", "TSLA", T0, 200, '{"quoteResponse": {"result": [{"symbol": "X"}], "error": null, "error": null}}',
+     None),
 ]
 
 EXPECTED_STATUS = {1: "ok", 2: "ok", 3: "ok", 4: "malformed", 5: "api_error", 6: "api_error",
                    7: "transport_error", 8: "api_error", 9: "empty", 10: "malformed", 11: "malformed",
-                   12: "ok", 13: "malformed"}
+                   12: "ok", 13: "malformed", 14: "ok"}
 
 
 def _classified(spark):
@@ -63,7 +65,7 @@ def test_literal_reader_accepts_only_plain_values():
 def test_every_fetch_gets_one_status(spark):
     got = {r.fetch_id: (r.status, r.legacy) for r in _classified(spark).collect()}
     assert {k: v[0] for k, v in got.items()} == EXPECTED_STATUS
-    assert got[2][1] and got[3][1] and not got[1][1]
+    assert got[2][1] and got[3][1] and not got[1][1] and not got[14][1]
 
 
 def test_literal_quote_equals_json_quote(spark):
@@ -77,7 +79,7 @@ def test_literal_quote_equals_json_quote(spark):
         assert getattr(a, field) == getattr(b, field), field
     assert a.rating == 2.8 and a.tradeable is False
     assert a.regular_market_time == dt.datetime(2025, 2, 6, 21, 0, 0)
-    assert len(quotes) == 4
+    assert len(quotes) == 5
 
 
 def test_two_symbols_and_mistyped_field(spark):
