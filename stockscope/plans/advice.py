@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import requests as rq
@@ -36,33 +35,33 @@ def preference_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_quote_asof(spark: SparkSession, root: str) -> DataFrame:
-    return market.latest_quote_asof(resolved(spark, root), market.classified(spark, root))
+    return market.latest_quote_asof(resolved(spark, root), market.quote_days(spark, root))
+
+
+def profile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer id: version count and latest profile row (reused within a session)."""
+    return reuse(spark, root, "profile_summary", ("customer_profiles",),
+                 lambda: rq.profile_summary(read_table(spark, root, "customer_profiles")))
 
 
 def _evidence(spark: SparkSession, root: str, res: DataFrame | None = None) -> DataFrame:
     res = res if res is not None else resolved(spark, root)
-    cls = market.classified(spark, root)
     return rq.evidence_bundle(res, read_table(spark, root, "customer_profiles"), price_jobs.current(spark, root),
-                              market.quote_events(cls), market.insight_events(cls))
+                              market.quote_days(spark, root), market.insight_days(spark, root),
+                              profile_summary(spark, root))
 
 
 def evidence_bundle(spark: SparkSession, root: str) -> DataFrame:
     return _evidence(spark, root).drop("as_of")
 
 
-def _recommendations(spark: SparkSession, root: str, shared: list | None = None) -> DataFrame:
-    """Scored requests.  Resolved requests and classified payloads are reused within the
-    session; with ``shared`` (a list) the profile summary, read by two branches, is persisted
-    too and appended to it, so the caller can release it after its action."""
+def _recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Scored requests; the derived inputs several branches read are reused within the session."""
     res = resolved(spark, root)
-    cls = market.classified(spark, root)
     profiles = read_table(spark, root, "customer_profiles")
-    summary = rq.profile_summary(profiles)
-    if shared is not None:
-        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
-        shared.append(summary)
-    evidence = rq.evidence_bundle(res, profiles, price_jobs.current(spark, root), market.quote_events(cls),
-                                  market.insight_events(cls), summary)
+    summary = profile_summary(spark, root)
+    evidence = rq.evidence_bundle(res, profiles, price_jobs.current(spark, root), market.quote_days(spark, root),
+                                  market.insight_days(spark, root), summary)
     fit = rq.preference_fit(res, read_table(spark, root, "securities"), profiles, summary)
     return rq.recommend(evidence, fit)
 
@@ -77,13 +76,8 @@ def answer_advice_requests(spark: SparkSession, root: str) -> DataFrame:
 
     Reads only landed tables: no network call happens during the run.
     """
-    shared: list[DataFrame] = []
-    try:
-        answers = rq.answer_requests(_recommendations(spark, root, shared))
-        return write_table(answers, RECOMMENDATIONS_TABLE)
-    finally:
-        for df in shared:
-            df.unpersist()
+    answers = rq.answer_requests(_recommendations(spark, root))
+    return write_table(answers, RECOMMENDATIONS_TABLE)
 
 
 def verdict_mix_by_segment(spark: SparkSession, root: str) -> DataFrame:

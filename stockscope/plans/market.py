@@ -59,6 +59,16 @@ def provider_coverage(spark: SparkSession, root: str) -> DataFrame:
     return pl.provider_coverage(classified(spark, root))
 
 
+def quote_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per (symbol, fetch day) the newest quote of the payloads under ``root`` (reused within a session)."""
+    return reuse(spark, root, "quote_days", ("api_payloads",), lambda: quote_events(classified(spark, root)))
+
+
+def insight_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per (query, fetch day) the newest insight fetch and its summary (reused within a session)."""
+    return reuse(spark, root, "insight_days", ("api_payloads",), lambda: insight_events(classified(spark, root)))
+
+
 def quote_events(cls: DataFrame) -> DataFrame:
     """Per (symbol, fetch day) the newest quote: fetched_at, then fetch_id, then smaller position."""
     quotes = pl.flatten_quotes(cls)
@@ -73,9 +83,11 @@ QUOTE_FIELDS = ["fetch_id", "fetched_at", "price", "trailing_pe", "rating", "cha
                 "low_52w", "high_52w"]
 
 
-def latest_quote_asof(requests_resolved: DataFrame, cls: DataFrame) -> DataFrame:
-    """Newest quote of each request's ticker fetched on or before its as_of date."""
-    events = quote_events(cls)
+def latest_quote_asof(requests_resolved: DataFrame, events: DataFrame) -> DataFrame:
+    """Newest quote of each request's ticker fetched on or before its as_of date.
+
+    ``events`` is the per-(symbol, day) reduction of ``quote_events``.
+    """
     out = asof_lookup(requests_resolved.select("request_id", "ticker", "as_of"), "ticker", "as_of",
                       events, QUOTE_FIELDS)
     return out.select("request_id", "ticker", *QUOTE_FIELDS)

@@ -41,10 +41,9 @@ def learned_verdict_model(spark: SparkSession, root: str) -> DataFrame:
     verdict and the fixed rule's verdict for comparison.
     """
     requests = conversation_requests(conversations.current(spark, root))
-    cls = market.classified(spark, root)
     profiles = read_table(spark, root, "customer_profiles")
     evidence = rq.evidence_bundle(requests, profiles, price_jobs.current(spark, root),
-                                  market.quote_events(cls), market.insight_events(cls))
+                                  market.quote_days(spark, root), market.insight_days(spark, root))
     fit = rq.preference_fit(requests, read_table(spark, root, "securities"), profiles)
     rec = rq.recommend(evidence, fit)
     predictions = ml.fit_and_predict(ml.feature_frame(rec), requests.select("request_id", "label"))

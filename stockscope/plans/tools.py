@@ -110,7 +110,7 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
     quotes = pl.flatten_quotes(cls)
     quote_days = latest_per_day(quotes, "symbol", F.to_date("fetched_at"),
                                 [F.col("fetched_at"), F.col("fetch_id"), -F.col("position")], ["quote_json"])
-    insight_days = market.insight_events(cls)
+    insight_days = market.insight_days(spark, root)
     lookups = calls.where((F.col("status") == "ok") & F.col("tool").isin("finance_stock_quote", "finance_insight_api")) \
         .select("call_key", "tool", _arg(F.col("args"), "query").alias("query"), "as_of")
     q = asof_lookup(lookups.where(F.col("tool") == "finance_stock_quote"), "query", "as_of", quote_days,
