@@ -74,8 +74,3 @@ def short_tool_name(name: Column) -> Column:
 def norm_text(text: Column) -> Column:
     """Trimmed, lower-cased text."""
     return F.lower(F.trim(text))
-
-
-def utc_date(ts: Column) -> Column:
-    """The UTC calendar date of a timestamp (the session time zone is UTC)."""
-    return F.to_date(ts)

@@ -159,10 +159,6 @@ def summarize_windows(keys: DataFrame, prices: DataFrame) -> DataFrame:
     return out.withColumn("pct_change", pct)
 
 
-SUMMARY_COLUMNS = ["n_bars", "first_date", "last_date", "first_close", "last_close", "low_close",
-                   "high_close", "pct_change", "avg_volume", "stale_days"]
-
-
 def history_summary(requests: DataFrame, prices: DataFrame, ticker: Column | None = None,
                     days_per_year: int = DAYS_PER_YEAR) -> DataFrame:
     """One summary row per request over its history window.

@@ -25,8 +25,6 @@ TOKEN_PATTERN = r"([\p{L}\p{Nd}]+|[^\p{L}\p{Nd}])"
 WORD_PATTERN = r"^[\p{L}\p{Nd}]"
 CUSTOMER_ID_PATTERN = r"(?i)(?:customer|cliente|client)[ :=]*(?:_?id)?[ :=]*([0-9]+)"
 
-# The four evidence sources, in the order a missing list names them.
-SOURCES = ["profile", "quote", "insight", "history"]
 STALE_AFTER_DAYS = 30
 
 

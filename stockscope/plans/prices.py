@@ -69,9 +69,13 @@ def overwrite_prices_table(spark: SparkSession, root: str, name: str = "prices_s
     return write_table(price_files.typed_prices(_lines(spark, root)), name, fmt=fmt)
 
 
+# Bumped whenever the typed layout of the current prices table changes.
+PRICES_LAYOUT_VERSION = 1
+
+
 def prices_table_name(root: str) -> str:
     """The current prices table fed by the landing folder ``root`` (one table per folder)."""
-    return f"{PRICES_TABLE}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+    return f"{PRICES_TABLE}_v{PRICES_LAYOUT_VERSION}_{zlib.crc32(root.rstrip('/').encode()):08x}"
 
 
 def upsert_price_deliveries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

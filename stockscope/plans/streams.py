@@ -38,8 +38,12 @@ def _source(spark: SparkSession, root: str, table: str, files_per_trigger: int =
             .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
 
 
+# Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.
+LAYOUT_VERSION = 1
+
+
 def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
-    key = f"{name}_{_tag(root)}"
+    key = f"{name}_v{LAYOUT_VERSION}_{_tag(root)}"
     return stream_checkpoint(spark, key), f"{warehouse_dir(spark)}/streams/{key}"
 
 

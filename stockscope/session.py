@@ -10,8 +10,6 @@ checkpoint folder ourselves, under the warehouse.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -66,8 +64,3 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/streams"
     return f"{base.rstrip('/')}/{name}"
-
-
-def run_id() -> str:
-    """A fresh identifier for outputs that must not collide across runs."""
-    return uuid.uuid4().hex[:12]

@@ -21,9 +21,6 @@ PROFILE_COLUMNS = [
 # The industries a customer can prefer.
 INDUSTRIES = ["tech", "healthcare", "energy", "finance", "consumer goods"]
 
-CATEGORY_COLUMNS = ["income_range", "risk_tolerance", "investment_horizon", "investment_goals",
-                    "preferred_stock_types", "trading_frequency", "holding_period"]
-
 
 def customer_profile(profiles: DataFrame, customer_id: int) -> DataFrame:
     """Every stored row of one customer id, exactly as stored, without the load time."""

@@ -72,7 +72,3 @@ class VersionedTable:
         self.write(materialize(merge(self.read_before(batch_id))), batch_id)
 
 
-def latest_or_empty(df: DataFrame | None, spark: SparkSession, schema: str) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], schema)
-
-
