@@ -73,44 +73,52 @@ def top_k_rank(candidates: DataFrame, k: int, part: str = "query_id") -> DataFra
     return ranked.where(F.col("rank") <= k)
 
 
-def _blocked(df: DataFrame, id_col: str, sizes: DataFrame, size_col: str, prefix: str) -> DataFrame:
-    """Rows grouped into hash blocks of about ``block_rows`` per group: (grp, block, rows)."""
-    keyed = df.join(sizes.select("grp", F.col(size_col).alias("_nb")), "grp")
-    block = F.pmod(F.xxhash64(id_col), F.col("_nb")).cast("int")
+def _blocked(df: DataFrame, id_col: str, n_blocks: Column, prefix: str, keys: list[str]) -> DataFrame:
+    """Rows hashed into ``n_blocks`` blocks (per group when ``keys`` holds the group column)."""
+    block = F.pmod(F.xxhash64(id_col), n_blocks).cast("int")
     row = F.struct(F.col(id_col).alias("id"), F.col("embedding").alias("v"))
-    return (keyed.select("grp", block.alias(f"{prefix}b"), row.alias("r"))
-            .groupBy("grp", f"{prefix}b").agg(F.collect_list("r").alias(f"{prefix}b_rows")))
+    return (df.select(*keys, block.alias(f"{prefix}b"), row.alias("r"))
+            .groupBy(*keys, f"{prefix}b").agg(F.collect_list("r").alias(f"{prefix}b_rows")))
 
 
-def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(query_id, doc_id, score) candidates holding each query's exact top k within its group.
+def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
+                  grouped: bool = False) -> DataFrame:
+    """(query_id, doc_id, score) candidates holding each query's exact top k.
 
-    ``queries`` has (query_id, grp, embedding) and ``docs`` (doc_id, grp,
-    embedding); only same-group pairs are scored.  Each group's queries and
-    notes are hashed into blocks of about ``block_rows`` (block counts come
-    from one aggregation per group, so a large group just gets more blocks);
-    every note block meets every query block of its group on an equi-join,
-    and each pair is scored as one matrix product that emits only its k best
-    notes per query.
+    ``queries`` has (query_id, embedding) and ``docs`` (doc_id, embedding);
+    with ``grouped`` both also carry ``grp`` and only same-group pairs are
+    scored.  Queries and notes are hashed into blocks of about ``block_rows``
+    (a large group just gets more blocks; per-group block counts come from
+    one aggregation); every note block meets every query block of its group
+    on an equi-join of the query-block id, and each pair is scored as one
+    matrix product that emits only its k best notes per query.
     """
-    q = usable(queries).select("query_id", "grp", "embedding")
-    d = usable(docs).select("doc_id", "grp", "embedding")
-    sizes = (q.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
-             .join(d.groupBy("grp").agg(F.count(F.lit(1)).alias("nd")), "grp")
-             .select("grp", F.ceil(F.col("nq") / block_rows).cast("int").alias("n_qb"),
-                     F.ceil(F.col("nd") / block_rows).cast("int").alias("n_db")))
-    qb = _blocked(q, "query_id", sizes, "n_qb", "q")
-    db = _blocked(d, "doc_id", sizes, "n_db", "d").join(sizes.select("grp", "n_qb"), "grp") \
-        .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("n_qb") - 1)))
-    pairs = db.join(qb, ["grp", "qb"]).select("db_rows", "qb_rows")
+    keys = ["grp"] if grouped else []
+    q = usable(queries).select("query_id", *keys, "embedding")
+    d = usable(docs).select("doc_id", *keys, "embedding")
+    if grouped:
+        sizes = (q.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
+                 .join(d.groupBy("grp").agg(F.count(F.lit(1)).alias("nd")), "grp")
+                 .select("grp", F.ceil(F.col("nq") / block_rows).cast("int").alias("n_qb"),
+                         F.ceil(F.col("nd") / block_rows).cast("int").alias("n_db")))
+        qb = _blocked(q.join(sizes, "grp"), "query_id", F.col("n_qb"), "q", keys)
+        db = _blocked(d.join(sizes, "grp"), "doc_id", F.col("n_db"), "d", keys).join(sizes.select("grp", "n_qb"), "grp")
+        n_qb = F.col("n_qb")
+    else:
+        n_q, n_d = q.count(), d.count()
+        qb_count = max(1, math.ceil(n_q / block_rows))
+        qb = _blocked(q, "query_id", F.lit(qb_count), "q", keys)
+        db = _blocked(d, "doc_id", F.lit(max(1, math.ceil(n_d / block_rows))), "d", keys)
+        n_qb = F.lit(qb_count)
+    db = db.withColumn("qb", F.explode(F.sequence(F.lit(0), n_qb - 1)))
+    pairs = db.join(qb, keys + ["qb"]).select("db_rows", "qb_rows")
     return pairs.mapInPandas(_score_pairs(k), "query_id bigint, doc_id bigint, score double")
 
 
 def exact_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, doc_id, score): the k notes of highest cosine per query, ties by doc_id."""
-    q = queries.select("query_id", F.lit(0).alias("grp"), "embedding")
-    d = docs.select("doc_id", F.lit(0).alias("grp"), "embedding")
-    return top_k_rank(blocked_top_k(q, d, k, block_rows), k).select("query_id", "rank", "doc_id", "score")
+    top = blocked_top_k(queries.select("query_id", "embedding"), docs.select("doc_id", "embedding"), k, block_rows)
+    return top_k_rank(top, k).select("query_id", "rank", "doc_id", "score")
 
 
 def retrieve_top_k(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame:
@@ -215,6 +223,6 @@ def restricted_top_k(queries: DataFrame, docs: DataFrame, k: int = 3) -> DataFra
     """
     q = queries.where(F.col("ticker").isNotNull()).select("query_id", F.col("ticker").alias("grp"), "embedding")
     d = docs.where(F.col("ticker").isNotNull()).select("doc_id", F.col("ticker").alias("grp"), "embedding")
-    top = top_k_rank(blocked_top_k(q, d, k), k)
+    top = top_k_rank(blocked_top_k(q, d, k, grouped=True), k)
     return top.join(q.select("query_id", F.col("grp").alias("ticker")), "query_id") \
         .select("query_id", "ticker", "rank", "doc_id", "score")
