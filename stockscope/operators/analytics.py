@@ -108,20 +108,47 @@ def _from_micros(value):
 def trailing_year_stats(prices: DataFrame, days: int = 365) -> DataFrame:
     """52-week low, high, change and row count over trade_date in (d - days, d].
 
-    The sliding minimum and maximum re-scan their frame, so they run on the
-    exact unscaled long of each price rather than on decimals.
+    Computed in linear time instead of re-scanning each sliding frame.  Days
+    are cut into blocks of ``days``; a window then covers a prefix of its own
+    block and a suffix of the previous one, whose extremes come from running
+    (prefix and suffix) windows per block.  The first row of each window --
+    for its suffix extremes, its close and its position -- is found by one
+    as-of pass per ticker: window starts are unioned with the rows and the
+    last row seen is carried backwards in time.  Extremes run on the exact
+    unscaled long of each price.
     """
-    w = (Window.partitionBy("ticker").orderBy(F.unix_date("trade_date"))
-         .rangeBetween(-(days - 1), 0))
-    rows = closes(prices).select("ticker", "trade_date", "close_price", _micros(F.col("close_price")).alias("_m"))
-    base = F.first("_m").over(w)
-    change = F.when(base != 0, (F.col("_m").cast("double") / base.cast("double") - 1.0) * 100.0)
-    return rows.select(
-        "ticker", "trade_date",
-        _from_micros(F.min("_m").over(w)).alias("low_52w"),
-        _from_micros(F.max("_m").over(w)).alias("high_52w"),
-        change.alias("change_pct"),
-        F.count(F.lit(1)).over(w).alias("n_in_window"))
+    dn = F.unix_date("trade_date")
+    rows = closes(prices).select("ticker", "trade_date", _micros(F.col("close_price")).alias("m"),
+                                 dn.alias("dn"), F.floor(dn / F.lit(days)).cast("long").alias("blk"))
+    block = Window.partitionBy("ticker", "blk")
+    up = block.orderBy("dn").rowsBetween(Window.unboundedPreceding, 0)
+    down = block.orderBy(F.desc("dn")).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select(
+        "*", F.min("m").over(up).alias("pmin"), F.max("m").over(up).alias("pmax"),
+        F.min("m").over(down).alias("smin"), F.max("m").over(down).alias("smax"),
+        F.row_number().over(Window.partitionBy("ticker").orderBy("dn")).alias("rn"))
+    found_type = "struct<rn:int,m:bigint,blk:bigint,smin:bigint,smax:bigint>"
+    own_type = "struct<trade_date:date,m:bigint,blk:bigint,pmin:bigint,pmax:bigint,rn:int>"
+    events = rows.select("ticker", F.col("dn").alias("at"), F.lit(0).alias("side"),
+                         F.struct("rn", "m", "blk", "smin", "smax").alias("row"),
+                         F.lit(None).cast(own_type).alias("own"))
+    starts = rows.select("ticker", (F.col("dn") - F.lit(days - 1)).alias("at"), F.lit(1).alias("side"),
+                         F.lit(None).cast(found_type).alias("row"),
+                         F.struct("trade_date", "m", "blk", "pmin", "pmax", "rn").alias("own"))
+    back = (Window.partitionBy("ticker").orderBy(F.desc("at"), F.asc("side"))
+            .rowsBetween(Window.unboundedPreceding, 0))
+    found = events.unionByName(starts).select("ticker", "side", "own",
+                                              F.last("row", ignorenulls=True).over(back).alias("first"))
+    out = found.where(F.col("side") == 1)
+    prev_block = F.col("first.blk") == F.col("own.blk") - 1
+    low = F.least(F.col("own.pmin"), F.when(prev_block, F.col("first.smin")))
+    high = F.greatest(F.col("own.pmax"), F.when(prev_block, F.col("first.smax")))
+    base = F.col("first.m")
+    change = F.when(base != 0, (F.col("own.m").cast("double") / base.cast("double") - 1.0) * 100.0)
+    return out.select(
+        "ticker", F.col("own.trade_date").alias("trade_date"), _from_micros(low).alias("low_52w"),
+        _from_micros(high).alias("high_52w"), change.alias("change_pct"),
+        (F.col("own.rn") - F.col("first.rn") + 1).cast("bigint").alias("n_in_window"))
 
 
 def industry_daily_returns(returns: DataFrame, securities: DataFrame) -> DataFrame:
