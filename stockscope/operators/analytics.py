@@ -40,19 +40,22 @@ def daily_returns(prices: DataFrame) -> DataFrame:
 
 
 def moving_averages(prices: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
-    """Mean close over the current row and the n-1 rows before it; null until n rows exist."""
+    """Mean close over the current row and the n-1 rows before it; null until n rows exist.
+
+    Each mean is a difference of exact decimal running sums (one running
+    window and two lags), so the cost does not grow with n.
+    """
     base = _by_ticker()
-    ws = base.rowsBetween(-(short - 1), 0)
-    wl = base.rowsBetween(-(long - 1), 0)
-    n = F.row_number().over(base)
+    running = F.sum("close_price").over(base.rowsBetween(Window.unboundedPreceding, 0))
+    rows = closes(prices).select("ticker", "trade_date", "close_price", running.alias("_s"),
+                                 F.row_number().over(base).alias("_n"))
 
-    def avg_if_full(w, size):
-        return F.when(n >= size, F.avg(F.col("close_price").cast("double")).over(w))
+    def mean_of_last(size):
+        before = F.coalesce(F.lag("_s", size).over(base), F.lit(0))
+        return F.when(F.col("_n") >= size, ((F.col("_s") - before) / F.lit(size)).cast("double"))
 
-    return closes(prices).select(
-        "ticker", "trade_date", "close_price",
-        avg_if_full(ws, short).alias(f"ma{short}"),
-        avg_if_full(wl, long).alias(f"ma{long}"))
+    return rows.select("ticker", "trade_date", "close_price", mean_of_last(short).alias(f"ma{short}"),
+                       mean_of_last(long).alias(f"ma{long}"))
 
 
 def rolling_volatility(returns: DataFrame, size: int = 20) -> DataFrame:
