@@ -2,8 +2,9 @@
 input (``availableNow``) with a checkpoint, and returns the final table.
 
 A rerun with the same checkpoint resumes where the last run stopped; the
-sinks are exactly-once (file sink) or idempotent per micro-batch (versioned
-upserts), so a restart neither loses nor doubles rows.
+sinks are exactly-once (file sink) or idempotent per micro-batch (a change
+log whose batch folders are overwritten on replay), so a restart neither
+loses nor doubles rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from stockscope.sources import price_files
 from stockscope.functions.jsontext import vpath, vtext
 from stockscope.streaming import events as ev
 from stockscope.streaming import state as st
-from stockscope.streaming.sinks import VersionedTable
+from stockscope.streaming.sinks import ChangeLog
 
 # Events arrive up to two hours after they are emitted; the watermark allows more.
 EVENT_DELAY = "3 hours"
@@ -39,7 +40,7 @@ def _source(spark: SparkSession, root: str, table: str, files_per_trigger: int =
 
 
 # Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -56,30 +57,35 @@ def _run(writer, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- prices
 
-PRICE_TABLE_SCHEMA = ("ticker string, trade_date date, open decimal(18,6), high decimal(18,6), low decimal(18,6), "
-                      "close_price decimal(18,6), adj_close decimal(18,6), volume bigint, file_path string, "
-                      "line_no bigint, ingested_at timestamp")
-
-
 def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep the current prices table merged from a stream of landed lines.
 
-    Each micro-batch quarantines lines without a ticker (overwriting its own
-    batch folder, so a replay writes the same files) and merges its typed
-    lines into the next version of the prices table.
+    A streaming aggregation keeps, per (ticker, trade_date), the latest
+    delivery (ingested_at, then file_path, then line_no) as checkpointed keyed
+    state, and emits only the keys a micro-batch changed.  Each micro-batch
+    writes its changed rows to its own folder of a change log (overwritten on
+    replay, so a restart neither loses nor doubles rows) and its lines without
+    a ticker to the quarantine.  The current table is the newest change per
+    key, so the work per micro-batch follows the batch, not the table.
     """
     checkpoint, base = _names(spark, "stream_price_ingest", root)
-    table = VersionedTable(spark, f"{base}/prices", PRICE_TABLE_SCHEMA)
+    changes = ChangeLog(spark, f"{base}/changes", "ticker string, trade_date date, w struct<ingested_at:timestamp, "
+                                                  "file_path:string, line_no:bigint, close_price:decimal(18,6), "
+                                                  "volume:bigint>")
     quarantine = f"{base}/quarantine"
+    lines = _source(spark, root, "price_rows")
+    winner = F.max(F.struct("ingested_at", "file_path", "line_no", "close_price", "volume")).alias("w")
+    current = (price_files.ingest_price_files(lines).where(F.col("trade_date").isNotNull())
+               .groupBy("ticker", "trade_date").agg(winner))
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    def quarantine_batch(batch: DataFrame, batch_id: int) -> None:
         price_files.quarantine_price_rows(batch).where(F.col("reason") == "no_ticker") \
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        typed = price_files.ingest_price_files(batch)
-        table.merge_with(batch_id, lambda prev: price_files.merge_price_deliveries(prev, typed))
 
-    _run(_source(spark, root, "price_rows").writeStream.foreachBatch(per_batch), checkpoint)
-    return table.read().select("ticker", "trade_date", "close_price", "volume", "file_path", "ingested_at")
+    _run(current.writeStream.outputMode("update").foreachBatch(changes.write), checkpoint + "/merge")
+    _run(lines.writeStream.foreachBatch(quarantine_batch), checkpoint + "/quarantine")
+    latest = changes.read(["ticker", "trade_date"])
+    return latest.select("ticker", "trade_date", "w.close_price", "w.volume", "w.file_path", "w.ingested_at")
 
 
 # ---------------------------------------------------------------- quotes
@@ -92,22 +98,19 @@ def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
 
     A streaming aggregation holds, per symbol, the maximum of (fetched_at,
     fetch_id, -position) with the quote's fields -- checkpointed keyed state
-    that a fetch logged twice cannot change.  Updated symbols are upserted
-    into the latest-quote table.
+    that a fetch logged twice cannot change.  Updated symbols go to the
+    latest-quote change log, read back as one row per symbol.
     """
     checkpoint, base = _names(spark, "stream_latest_quotes", root)
-    table = VersionedTable(spark, f"{base}/latest", LATEST_QUOTE_SCHEMA)
+    table = ChangeLog(spark, f"{base}/latest", LATEST_QUOTE_SCHEMA)
     quotes = pl.flatten_quotes(pl.classify_payloads(_source(spark, root, "api_payloads")))
     best = quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max(F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("neg_pos"), "price", "trailing_pe",
                        "rating")).alias("b"))
     updates = best.select("symbol", "b.fetch_id", "b.fetched_at", "b.price", "b.trailing_pe", "b.rating")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, ["symbol"])
-
-    _run(updates.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    return table.read()
+    _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read(["symbol"])
 
 
 # ---------------------------------------------------------------- agent events
@@ -155,8 +158,7 @@ def stream_tool_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Events and tool calls per minute of event time; events later than 30 minutes past the
     window's end are counted as dropped instead."""
     checkpoint, base = _names(spark, "stream_tool_calls_per_minute", root)
-    table = VersionedTable(spark, f"{base}/counts",
-                           "window_start timestamp, n_events long, n_tool_calls long, n_dropped long")
+    table = ChangeLog(spark, f"{base}/counts", "window_start timestamp, n_events long, n_tool_calls long, n_dropped long")
     src = _events(spark, root)
     doc = F.try_parse_json("event")
     rows = src.select(
@@ -168,19 +170,15 @@ def stream_tool_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
     out = counts.select(F.timestamp_micros("window_us").alias("window_start"), "n_events", "n_tool_calls",
                         "n_dropped")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, ["window_start"])
-
-    _run(out.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    return table.read()
+    _run(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read(["window_start"])
 
 
 def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per agent session, split by idle gaps of more than 30 minutes."""
     checkpoint, base = _names(spark, "stream_session_activity", root)
-    table = VersionedTable(spark, f"{base}/sessions",
-                           "conv_id bigint, session_start timestamp, session_end timestamp, n_events bigint, "
-                           "n_tool_calls bigint")
+    table = ChangeLog(spark, f"{base}/sessions", "conv_id bigint, session_start timestamp, session_end timestamp, "
+                                                 "n_events bigint, n_tool_calls bigint")
     src = _events(spark, root)
     doc = F.try_parse_json("event")
     rows = src.select("conv_id", "event_id", "emitted_at", F.unix_micros("emitted_at").alias("emitted_us"),
@@ -190,17 +188,15 @@ def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
     out = sessions.select("conv_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"), "n_events", "n_tool_calls")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, ["conv_id"])
-
-    _run(out.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    return table.read()
+    # every update re-emits all sessions of its conversation, so the newest batch per conversation is whole
+    _run(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read(["conv_id"])
 
 
 def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
     """Per agent session: distinct messages, the last message's type, continue or end."""
     checkpoint, base = _names(spark, "stream_conversation_state", root)
-    table = VersionedTable(spark, f"{base}/status", "conv_id bigint, n_messages bigint, last_type string, status string")
+    table = ChangeLog(spark, f"{base}/status", "conv_id bigint, n_messages bigint, last_type string, status string")
     parsed = ev.parse_events(_events(spark, root))
     items = ev.explode_items(parsed, ["conv_id", "seq", "emitted_at"]).where(F.col("item.is_msg"))
     m = F.col("item.v")
@@ -216,8 +212,5 @@ def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
         st.conversation_state(), st.CONVERSATION_STATE_SCHEMA, "blob string", "update",
         GroupStateTimeout.EventTimeTimeout)
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, ["conv_id"])
-
-    _run(state.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
-    return table.read()
+    _run(state.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    return table.read(["conv_id"])

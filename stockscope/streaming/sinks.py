@@ -1,74 +1,32 @@
-"""Idempotent, restartable sinks for streams.
+"""Idempotent, restartable sink for update-mode streams: a change log read as a current table.
 
-``VersionedTable`` keeps a keyed table as numbered versions ``v=<batch_id>``.
-Micro-batch ``n`` reads version ``n - 1``, replaces the rows of the keys it
-carries and writes version ``n`` in full.  Replaying a batch after a failure
-rewrites the same version from the same inputs, so a restart neither loses
-nor doubles rows.  Readers take the highest complete version.
+Micro-batch ``n`` writes the rows it changed to its own folder ``batch=n``,
+overwriting that folder on replay, so a restart neither loses nor doubles
+rows.  Readers take, per key, the rows of the newest batch that wrote that
+key.  Work per micro-batch follows the batch size, not the table size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from stockscope.sources.tables import materialize
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def complete_versions(spark: SparkSession, base: str) -> list[int]:
-    jpath, fs = _fs(spark, base)
-    if not fs.exists(jpath):
-        return []
-    out = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
-class VersionedTable:
+class ChangeLog:
     def __init__(self, spark: SparkSession, base: str, schema: str):
         self.spark = spark
         self.base = base.rstrip("/")
         self.schema = schema
 
-    def _path(self, version: int) -> str:
-        return f"{self.base}/v={version}"
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [v for v in complete_versions(self.spark, self.base) if v < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.schema(self.schema).parquet(self._path(earlier[-1]))
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.base}/batch={batch_id}")
 
-    def read(self) -> DataFrame:
-        versions = complete_versions(self.spark, self.base)
-        if not versions:
+    def read(self, keys: list[str]) -> DataFrame:
+        """Current rows: for every key, the rows written by the newest batch that wrote it."""
+        try:
+            log = self.spark.read.schema(f"{self.schema}, batch int").parquet(self.base)
+        except Exception:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(batch_id))
-
-    def upsert(self, updates: DataFrame, batch_id: int, keys: list[str]) -> None:
-        """Replace the rows of the keys present in ``updates``; keep all others."""
-        cols = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        new = updates.select(*cols)
-        previous = self.read_before(batch_id)
-        if previous is not None:
-            kept = previous.join(new.select(*keys).distinct(), keys, "left_anti")
-            new = kept.unionByName(new)
-        self.write(materialize(new), batch_id)
-
-    def merge_with(self, batch_id: int, merge) -> None:
-        """Write ``merge(previous_or_None)`` as this batch's version."""
-        self.write(materialize(merge(self.read_before(batch_id))), batch_id)
-
-
+        newest = F.max("batch").over(Window.partitionBy(*keys))
+        return log.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
+            .drop("batch", "_newest")
