@@ -40,7 +40,7 @@ def fit_and_predict(features: DataFrame, labels: DataFrame, holdout_pct: int = 2
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                            maxIter=100, regParam=0.01)
+                            maxIter=50, regParam=0.01)
     train = data.where(F.col("split") == "train")
     model = Pipeline(stages=[indexer, assembler, lr]).fit(train)
     labels_order = model.stages[0].labels
