@@ -74,3 +74,19 @@ def short_tool_name(name: Column) -> Column:
 def norm_text(text: Column) -> Column:
     """Trimmed, lower-cased text."""
     return F.lower(F.trim(text))
+
+
+MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_MINUTE = 60_000_000
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_minute_micros(ts) -> Column:
+    """Start of the UTC minute of a timestamp, in microseconds since the epoch."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.floor(F.unix_micros(t) / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.jsontext import is_object, json_obj, vpath, vtext
-from stockscope.functions.parsing import short_tool_name
+from stockscope.functions.parsing import short_tool_name, utc_day
 
 # Inline tool blocks: either tag style, calls and results; the body is the
 # shortest text up to the matching closing tag.
@@ -139,7 +139,7 @@ def tool_latency(current: DataFrame) -> DataFrame:
 
 def tool_usage_by_name(current: DataFrame) -> DataFrame:
     rows = _calls(current).select(short_tool_name(F.col("name")).alias("tool"),
-                                  F.to_date("logged_at").alias("call_date"), "conv_id")
+                                  utc_day("logged_at").alias("call_date"), "conv_id")
     return rows.groupBy("tool", "call_date").agg(
         F.count(F.lit(1)).alias("n_calls"), F.countDistinct("conv_id").alias("n_conversations"))
 

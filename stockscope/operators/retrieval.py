@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockscope.operators.asof import asof_lookup, latest_per_day
+from stockscope.functions.parsing import utc_day
 
 BLOCK_ROWS = 4096
 
@@ -196,7 +197,7 @@ def latest_docs(requests: DataFrame, docs: DataFrame, k: int = 3) -> DataFrame:
     request's answer is the k numbers ending at the last note on or before its
     day, found by an as-of lookup.  Windows are bounded by days, not notes.
     """
-    day = F.to_date("published_at")
+    day = utc_day("published_at")
     per_day_w = Window.partitionBy("ticker", day).orderBy(F.desc("published_at"), F.asc("doc_id"))
     reduced = docs.where(F.col("ticker").isNotNull()).select(
         "ticker", "doc_id", "published_at", "provider", "title", day.alias("pub_day"),

@@ -10,6 +10,7 @@ from stockscope.plans import prices as price_jobs
 from stockscope.plans.shared import reuse
 from stockscope.sources import payloads as pl
 from stockscope.sources.tables import read_table, write_table
+from stockscope.functions.parsing import utc_day
 
 QUOTES_TABLE = "quotes"
 REPORTS_TABLE = "analyst_reports"
@@ -73,7 +74,7 @@ def quote_events(cls: DataFrame) -> DataFrame:
     """Per (symbol, fetch day) the newest quote: fetched_at, then fetch_id, then smaller position."""
     quotes = pl.flatten_quotes(cls)
     return latest_per_day(
-        quotes, "symbol", F.to_date("fetched_at"),
+        quotes, "symbol", utc_day("fetched_at"),
         [F.col("fetched_at"), F.col("fetch_id"), -F.col("position")],
         ["fetch_id", "fetched_at", "price", "trailing_pe", "rating", "change_52w_pct", "low_52w",
          "high_52w", "position"])
@@ -95,7 +96,7 @@ def latest_quote_asof(requests_resolved: DataFrame, events: DataFrame) -> DataFr
 
 def insight_events(cls: DataFrame, provider: str = pl.DEFAULT_PROVIDER) -> DataFrame:
     fpr = pl.first_provider_report(cls, provider)
-    return latest_per_day(fpr, "query", F.to_date("fetched_at"),
+    return latest_per_day(fpr, "query", utc_day("fetched_at"),
                           [F.col("fetched_at"), F.col("fetch_id")], ["fetch_id", "summary"])
 
 
@@ -125,7 +126,7 @@ def quote_history_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.col("regular_market_time").isNotNull() & F.col("previous_close").isNotNull())
     # the stored day strictly before the quote's day is the newest day <= quote day - 1
     lookups = quotes.select("fetch_id", "position", "symbol", "previous_close",
-                            F.date_sub(F.to_date("regular_market_time"), 1).alias("_before"))
+                            F.date_sub(utc_day("regular_market_time"), 1).alias("_before"))
     current = price_jobs.current(spark, root)
     days = latest_per_day(current, "ticker", F.col("trade_date"), [F.col("trade_date")],
                           ["trade_date", "close_price"])

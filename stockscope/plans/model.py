@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.jsontext import is_object, vpath, vtext
-from stockscope.functions.parsing import short_tool_name
+from stockscope.functions.parsing import short_tool_name, utc_day
 from stockscope.operators import messages as ms
 from stockscope.operators import model as ml
 from stockscope.operators import requests as rq
@@ -19,7 +19,7 @@ def conversation_requests(current: DataFrame) -> DataFrame:
     """Each answered conversation as a request: its stock, customer and answer date, with the verdict."""
     verdicts = ms.conversation_verdicts(current).where(F.col("verdict").isin(*ms.VERDICTS))
     answer_dates = current.select("conv_id", F.col("turn").alias("answer_turn"),
-                                  F.to_date("logged_at").alias("as_of"))
+                                  utc_day("logged_at").alias("as_of"))
     calls = current.select("conv_id", "turn", F.posexplode("tool_calls").alias("i", "c"))
     args = F.try_parse_json(F.col("c.arguments"))
     customers = calls.where(short_tool_name(F.col("c.name")) == "cust_investment_pref").select(

@@ -22,6 +22,7 @@ from stockscope.functions.jsontext import vpath, vtext
 from stockscope.streaming import events as ev
 from stockscope.streaming import state as st
 from stockscope.streaming.sinks import ChangeLog
+from stockscope.functions.parsing import utc_minute_micros
 
 # Events arrive up to two hours after they are emitted; the watermark allows more.
 EVENT_DELAY = "3 hours"
@@ -162,7 +163,7 @@ def stream_tool_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
     src = _events(spark, root)
     doc = F.try_parse_json("event")
     rows = src.select(
-        F.unix_micros(F.date_trunc("minute", "emitted_at")).alias("window_key"), "emitted_at", "event_id",
+        utc_minute_micros("emitted_at").alias("window_key"), "emitted_at", "event_id",
         F.unix_micros("received_at").alias("received_us"),
         F.coalesce(ev.count_tool_calls(doc), F.lit(0)).alias("n_calls"))
     counts = rows.groupBy("window_key").applyInPandasWithState(

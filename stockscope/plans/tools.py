@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.functions.jsontext import is_object, vpath, vtext, vtype
-from stockscope.functions.parsing import short_tool_name
+from stockscope.functions.parsing import short_tool_name, utc_day
 from stockscope.operators import envelopes, history
 from stockscope.operators.asof import asof_lookup, latest_per_day
 from stockscope.plans import conversations, market
@@ -56,7 +56,7 @@ def classify_calls(current: DataFrame) -> DataFrame:
     args = F.try_parse_json(F.col("c.arguments"))
     rows = calls.select("conv_id", "turn", "call_index", F.col("c.id").alias("call_id"),
                         _tool(F.col("c.name")).alias("tool"), args.alias("args"),
-                        F.to_date("logged_at").alias("as_of"))
+                        utc_day("logged_at").alias("as_of"))
     obj = is_object(F.col("args"))
     status = F.when(~F.col("tool").isin(*TOOL_KEY_ARGUMENT), F.lit("unknown_tool"))
     for tool, key in TOOL_KEY_ARGUMENT.items():
@@ -108,7 +108,7 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
 
     cls = market.classified(spark, root)
     quotes = pl.flatten_quotes(cls)
-    quote_days = latest_per_day(quotes, "symbol", F.to_date("fetched_at"),
+    quote_days = latest_per_day(quotes, "symbol", utc_day("fetched_at"),
                                 [F.col("fetched_at"), F.col("fetch_id"), -F.col("position")], ["quote_json"])
     insight_days = market.insight_days(spark, root)
     lookups = calls.where((F.col("status") == "ok") & F.col("tool").isin("finance_stock_quote", "finance_insight_api")) \

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stockscope.functions.jsontext import (is_json_null, parse_body, varray, vbool, vnumber, vpath,
                                            vstring, vtext)
+from stockscope.functions.parsing import utc_day
 
 # Provider whose report the insight tool quotes.
 DEFAULT_PROVIDER = "Argus Research"
@@ -145,7 +146,7 @@ def provider_coverage(classified: DataFrame) -> DataFrame:
 def payload_error_rates(classified: DataFrame) -> DataFrame:
     """Daily counts of fetch outcomes per payload kind."""
     counts = [F.count_if(F.col("status") == s).alias(f"n_{s}") for s in STATUSES]
-    return classified.groupBy("kind", F.to_date("fetched_at").alias("fetch_date")).agg(
+    return classified.groupBy("kind", utc_day("fetched_at").alias("fetch_date")).agg(
         F.count(F.lit(1)).alias("n_fetches"), *counts, F.count_if("legacy").alias("n_legacy"))
 
 
