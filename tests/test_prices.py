@@ -21,6 +21,7 @@ def _line(path, n, date, close, volume="100", at=T1):
     return (path, n, date, "1", "2", "0.5", close, "1", volume, at)
 
 
+# Landed lines made up for the test, with deliberately broken cells and file names.
 LINES = [
     _line("landing/feed-a/d/1/ABCD.E_prices.csv", 1, "2024-01-03", "10.5"),
     _line("landing/feed-a/d/1/ABCD.E_prices.csv", 1, "2024-01-03", "10.5"),      # exact copy

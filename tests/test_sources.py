@@ -15,6 +15,7 @@ from stockscope.sources import profiles as pr
 
 def test_price_csv_reads_back_as_landed_lines(spark):
     folder = tempfile.mkdtemp(prefix="stockscope-csv-")
+    # price files made up for the test, in two header layouts
     layouts = {
         "TSLA_prices.csv": "Date,Open,High,Low,Close,Adj Close,Volume\n2024-01-04,1,2,0.5,237.93,237.93,102629300\n"
                            "2024-01-05,1,2,0.5,237.49,237.49,92379400\n",
@@ -38,6 +39,7 @@ def test_price_csv_reads_back_as_landed_lines(spark):
 
 
 def test_performance_text_round_trip(spark):
+    # performance texts made up for the test, some deliberately malformed
     rows = [('{"avg_return": 2.84, "volatility": 2.77}',), ('{"avg_return": "2.8", "volatility": 1}',),
             ("{'avg_return': 1.0}",), ('{"avg_return": 1.5',), (None,), ('[1, 2]',)]
     df = spark.createDataFrame(rows, "historical_performance string")
