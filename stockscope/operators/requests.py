@@ -44,28 +44,36 @@ def name_dictionary(securities: DataFrame) -> DataFrame:
              F.size(tokens).alias("n_tokens"))
 
 
-def _is_word(tokens: Column, idx: Column) -> Column:
-    """Whether the token at 0-based ``idx`` is a letter/digit run (false outside the array)."""
-    return F.coalesce(F.try_element_at(tokens, idx + 1).rlike(WORD_PATTERN), F.lit(False))
-
-
 def text_matches(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(request_id, pos, name, ...) for every dictionary name found in a question.
 
     The question is lower-cased and split into letter/digit runs and single
-    other characters.  Each token meets the names starting with it (an
-    equi-join on the first token); a candidate is a match when the following
-    tokens spell the whole name and no letter or digit touches either end.
+    other characters, one row per token.  Tokens meet the names starting with
+    them (an equi-join on the first token); a candidate is a match when every
+    token of the name equals the question token at the same offset and no
+    letter/digit run touches either end.  All checks are equi-joins on
+    (request_id, token position), so the work grows with the text and the
+    candidates, never with text length times candidates.
     """
     tokens = F.regexp_extract_all(F.lower(F.col("question")), F.lit(TOKEN_PATTERN), 1)
-    exploded = questions.select("request_id", tokens.alias("tokens")).select(
-        "request_id", "tokens", F.posexplode("tokens").alias("pos", "tok"))
-    cand = exploded.join(dictionary, exploded["tok"] == dictionary["first_token"])
-    spelled = F.array_join(F.slice("tokens", F.col("pos") + 1, F.col("n_tokens")), "") == F.col("name")
-    end = F.col("pos") + F.col("n_tokens")
-    start_ok = (F.col("pos") == 0) | ~_is_word(F.col("tokens"), F.col("pos") - 1)
-    end_ok = (end >= F.size("tokens")) | ~_is_word(F.col("tokens"), end)
-    return cand.where(spelled & start_ok & end_ok).select("request_id", "pos", "name", "n_tickers", "name_ticker")
+    toks = questions.select("request_id", F.posexplode(tokens).alias("pos", "tok"))
+    cands = toks.join(dictionary, toks["tok"] == dictionary["first_token"]).select(
+        "request_id", "pos", "name", "n_tokens", "n_tickers", "name_ticker")
+    name_tokens = dictionary.select("name", F.posexplode(F.regexp_extract_all("name", F.lit(TOKEN_PATTERN), 1))
+                                    .alias("j", "ntok"))
+    at_tokens = toks.select("request_id", F.col("pos").alias("at"), F.col("tok").alias("qtok"))
+    spelled = (cands.select("request_id", "pos", "name").join(name_tokens, "name")
+               .select("request_id", "pos", "name", (F.col("pos") + F.col("j")).alias("at"), "ntok")
+               .join(at_tokens, ["request_id", "at"])
+               .where(F.col("qtok") == F.col("ntok"))
+               .groupBy("request_id", "pos", "name").agg(F.count(F.lit(1)).alias("n_spelled")))
+    full = cands.join(spelled, ["request_id", "pos", "name"]).where(F.col("n_spelled") == F.col("n_tokens"))
+    words = toks.where(F.col("tok").rlike(WORD_PATTERN)).select(
+        F.col("request_id").alias("w_request_id"), F.col("pos").alias("w_pos"))
+    before = (full["request_id"] == words["w_request_id"]) & (words["w_pos"] == full["pos"] - 1)
+    full = full.join(words, before, "left_anti")
+    after = (full["request_id"] == words["w_request_id"]) & (words["w_pos"] == full["pos"] + full["n_tokens"])
+    return full.join(words, after, "left_anti").select("request_id", "pos", "name", "n_tickers", "name_ticker")
 
 
 def resolve_requests(requests: DataFrame, securities: DataFrame) -> DataFrame:
@@ -100,6 +108,28 @@ def resolve_requests(requests: DataFrame, securities: DataFrame) -> DataFrame:
         "as_of", "years", "question")
 
 
+def alias_collisions(requests: DataFrame, securities: DataFrame) -> DataFrame:
+    """Names (tickers or aliases) that point at more than one ticker, with how often questions hit them.
+
+    One row per shared name: the tickers it names and the number of requests
+    whose question contains it as a whole word (the resolution rule's match),
+    so ambiguous names can be reviewed by how much traffic they affect.
+    """
+    names = securities.select(
+        "ticker",
+        F.explode(F.array_union(F.array(F.col("ticker")), F.coalesce(F.col("aliases"), F.array()))).alias("n"))
+    shared = (names.select(F.lower(F.trim("n")).alias("name"), "ticker")
+              .where(F.col("name").isNotNull() & (F.col("name") != ""))
+              .groupBy("name").agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
+              .where(F.size("tickers") > 1))
+    dictionary = name_dictionary(securities).join(shared.select("name"), "name")
+    hits = text_matches(requests.select("request_id", "question"), dictionary) \
+        .groupBy("name").agg(F.countDistinct("request_id").alias("n_requests"))
+    return shared.join(hits, "name", "left").select(
+        "name", "tickers", F.size("tickers").alias("n_tickers"),
+        F.coalesce(F.col("n_requests"), F.lit(0)).alias("n_requests"))
+
+
 # ------------------------------------------------------------ profiles and fit
 
 def profile_summary(profiles: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ def resolve_requests(spark: SparkSession, root: str) -> DataFrame:
     return resolved(spark, root).select("request_id", "ticker", "ticker_source", "customer_id")
 
 
+def ticker_alias_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return rq.alias_collisions(read_table(spark, root, "advice_requests"), read_table(spark, root, "securities"))
+
+
 def attach_profiles(spark: SparkSession, root: str) -> DataFrame:
     return rq.attach_profiles(read_table(spark, root, "advice_requests"),
                               read_table(spark, root, "customer_profiles"))

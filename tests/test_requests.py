@@ -141,3 +141,10 @@ def test_top_requested_tickers_ranks_ties_by_ticker(spark):
     df = spark.createDataFrame(rows, "request_id bigint, ticker string, as_of date")
     got = [(r.rank, r.ticker, r.n_requests) for r in rq.top_requested_tickers(df, k=3).orderBy("rank").collect()]
     assert got == [(1, "A", 2), (2, "B", 2), (3, "C", 1)]
+
+
+def test_alias_collisions_count_whole_word_hits(spark):
+    sec = spark.createDataFrame(SECURITIES, SEC_SCHEMA)
+    req = spark.createDataFrame(REQUESTS, REQ_SCHEMA)
+    got = [(r.name, r.tickers, r.n_tickers, r.n_requests) for r in rq.alias_collisions(req, sec).collect()]
+    assert got == [("acme", ["ACMA", "ACMB"], 2, 1)]
