@@ -135,15 +135,20 @@ def profile_issues(profiles: DataFrame) -> DataFrame:
                            issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
-def profile_change_history(profiles: DataFrame) -> DataFrame:
-    """Versioned history per customer with validity intervals.
-
-    Distinct rows are ordered by updated_at per customer; a row whose profile
-    columns equal the previous row's continues that version.  The window is
-    per customer and bounded by that customer's distinct loads.
+def profile_change_history(profiles: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Versioned history per customer with validity intervals, merging new loads into ``history``.
+
+    The stored versions (their profile columns and ``valid_from``) and the new
+    loads are combined as distinct rows ordered by updated_at per customer; a
+    row whose profile columns equal the previous row's continues that version,
+    and a newer load closes the version before it.  The window is per
+    customer and bounded by that customer's distinct versions.
     """
     cols = PROFILE_COLUMNS + ["updated_at"]
-    rows = profiles.select(*cols).distinct()
+    rows = profiles.select(*cols)
+    if history is not None:
+        rows = rows.unionByName(history.select(*PROFILE_COLUMNS, F.col("valid_from").alias("updated_at")))
+    rows = rows.distinct()
     profile = F.struct(*[F.col(c) for c in PROFILE_COLUMNS])
     w = Window.partitionBy("customer_id").orderBy("updated_at")
     marked = rows.select("*", profile.alias("_p"), F.lag(profile).over(w).alias("_prev"))
@@ -152,9 +157,9 @@ def profile_change_history(profiles: DataFrame) -> DataFrame:
     out = versions.select(
         "customer_id", F.row_number().over(w).cast("int").alias("version_no"),
         F.col("updated_at").alias("valid_from"), nxt.alias("valid_to"),
-        "risk_tolerance", "preferred_stock_types")
+        *[c for c in PROFILE_COLUMNS if c != "customer_id"])
     return out.select("customer_id", "version_no", "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"), "risk_tolerance", "preferred_stock_types")
+                      F.col("valid_to").isNull().alias("is_current"), *[c for c in PROFILE_COLUMNS if c != "customer_id"])
 
 
 def customer_segment_cube(current: DataFrame) -> DataFrame:

@@ -148,3 +148,17 @@ def test_alias_collisions_count_whole_word_hits(spark):
     req = spark.createDataFrame(REQUESTS, REQ_SCHEMA)
     got = [(r.name, r.tickers, r.n_tickers, r.n_requests) for r in rq.alias_collisions(req, sec).collect()]
     assert got == [("acme", ["ACMA", "ACMB"], 2, 1)]
+
+
+def test_profile_history_merges_new_loads(spark):
+    from stockscope.sources import profiles as pr
+
+    loads = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
+    first = pr.profile_change_history(loads.where("updated_at = timestamp'2024-01-01 00:00:00'"))
+    merged = pr.profile_change_history(loads, first)
+    direct = pr.profile_change_history(loads)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, direct.collect()))
+    v7000 = sorted((r.version_no, r.is_current, r.risk_tolerance) for r in merged.where("customer_id = 7000").collect())
+    assert v7000 == [(1, False, "low"), (2, True, "medium")]
+    again = pr.profile_change_history(loads, merged)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
