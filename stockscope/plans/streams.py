@@ -33,11 +33,22 @@ def _tag(root: str) -> str:
 
 
 def _source(spark: SparkSession, root: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table of ``root`` read as a file stream (new files are picked up as they land)."""
+    """A table of ``root`` read as a file stream (new files are picked up as they land).
+
+    A table stored as a folder of Parquet files is streamed from that folder;
+    a table stored as one file is streamed from its parent folder, filtered to
+    that file name.
+    """
     folder = root.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{table}.parquet").parquet(folder))
+    path = f"{folder}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder:
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 # Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.

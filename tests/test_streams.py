@@ -151,3 +151,30 @@ def test_conversation_state_equals_brute_force(spark, root):
     got = {r.conv_id: (r.n_messages, r.last_type, r.status)
            for r in streams.stream_conversation_state(spark, root).collect()}
     assert got == want
+
+
+def test_late_and_redelivered_events(spark):
+    import datetime as dt
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="stockscope-events-")
+    t0 = dt.datetime(2025, 2, 7, 12, 0, 10)
+    call = '{"agent": {"messages": [{"id": "m1", "type": "assistant", "tool_calls": [{"id": "c", "name": "x"}]}]}}'
+    text = '{"messages": [{"id": "m2", "type": "assistant", "content": "**Hold**"}]}'
+    # events made up for the test: an on-time event, a redelivery of it, a late one and one in a later minute
+    rows = [
+        (1, 7, 0, t0, t0 + dt.timedelta(seconds=1), call),
+        (1, 7, 0, t0, t0 + dt.timedelta(minutes=50), call),
+        (2, 7, 1, t0 + dt.timedelta(seconds=20), t0 + dt.timedelta(minutes=45), text),
+        (3, 7, 2, t0 + dt.timedelta(minutes=2), t0 + dt.timedelta(minutes=2, seconds=1), "not json"),
+    ]
+    spark.createDataFrame(rows, "event_id bigint, conv_id bigint, seq bigint, emitted_at timestamp, "
+                                "received_at timestamp, event string") \
+        .coalesce(1).write.parquet(os.path.join(folder, "agent_events.parquet"))
+    counts = {r.window_start: (r.n_events, r.n_tool_calls, r.n_dropped)
+              for r in streams.stream_tool_calls_per_minute(spark, folder).collect()}
+    assert counts == {dt.datetime(2025, 2, 7, 12, 0): (1, 1, 1), dt.datetime(2025, 2, 7, 12, 2): (1, 0, 0)}
+    chunks = streams.stream_render_events(spark, folder).collect()
+    assert sorted((r.event_id, r.msg_index) for r in chunks) == [(1, 0), (2, 0)]
+    state = {r.conv_id: (r.n_messages, r.last_type, r.status) for r in streams.stream_conversation_state(spark, folder).collect()}
+    assert state == {7: (2, "assistant", "end")}
