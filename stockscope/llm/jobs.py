@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, nearest, packing, warc
+from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, substring_dedup, warc
 from stockscope.session import warehouse_dir
 from stockscope.sources.tables import read_table
 
@@ -39,6 +39,18 @@ def boilerplate_removal(spark: SparkSession, root: str) -> DataFrame:
                           F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from every document because 20 in a row occur earlier, with a digest of the words that are left."""
+    cleaned = substring_dedup.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents linked by a similarity of 0.8 or more of their four-word shingles; the smallest id of a group stays."""
+    return near_dedup.near_duplicates(read_table(spark, root, "documents"), shingle=4, similarity=0.8)
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) and report what can be read back.
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -193,10 +194,20 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, each / n))])[F.col(lang_col)]
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     at = 1 + F.pmod(F.xxhash64(F.col(id_col)), F.greatest(F.lit(1), F.length(text_col) - sample_chars + 1)).cast("int")
-    sample = (usable.filter((draw < chance) | (chance >= 1))
-              .select(id_col, lang_col, F.substring(F.col(text_col), at, F.lit(sample_chars)).alias("part"))
-              .orderBy(id_col).collect())
-    return train([row.part.encode() for row in sample], [row[1] for row in sample])
+    sample = usable.filter((draw < chance) | (chance >= 1)).select(
+        id_col, F.col(lang_col).alias("lang"), F.substring(F.col(text_col), at, F.lit(sample_chars)).alias("part"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(batches), ignore_index=True)
+        net = train([part.encode() for part in rows["part"]], list(rows["lang"]))
+        yield pd.DataFrame({"languages": [net.languages], "weights": [[part.tobytes() for part in (*net.forward, *net.backward, net.bias)]]})
+
+    # one task trains on the sorted sample, which is bounded
+    languages, weights = sample.orderBy(id_col).coalesce(1).mapInPandas(fit, "languages array<string>, weights array<binary>").first()
+    parts = [np.frombuffer(raw, dtype=np.float32) for raw in weights]
+    forward, backward = (Direction(byte.reshape(-1, 256), state.reshape(len(byte) // 256, -1), output.reshape(len(languages), -1))
+                         for byte, state, output in (parts[:3], parts[3:6]))
+    return Network(list(languages), forward, backward, parts[6].reshape(-1, 1))
 
 
 def predict_languages(docs: DataFrame, net: Network, text_col: str = "text", keep: list[Column] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_ROW_BITS = 12
 _LANES = 2  # two independent 64-bit hashes make a 128-bit identity
 
 
@@ -68,7 +69,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Split a text column into words, a few documents (about ``slice_bytes``) at a time.
+    """Split a text column into words, a few documents (about ``slice_bytes``, at most 4096 rows) at a time.
 
     Null texts have no words.  A single longer text makes a slice of its own.
     """
@@ -89,7 +90,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYT
     first = 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
-        last = min(last, n)
+        last = min(last, n, first + (1 << SLICE_ROW_BITS))
         data = raw[offsets[first]:offsets[last]]
         bounds = offsets[first:last + 1] - offsets[first]
         inside = ~space[data]
