@@ -1,11 +1,4 @@
-"""Connected components of securities linked by shared aliases.
-
-Securities and their normalised aliases form a bipartite graph.  Labels start
-as each security's own id and repeatedly take the minimum over the aliases
-they share, until no label changes -- however long the chain.  Each round is
-two aggregations and two joins; the labels are checkpointed every round to
-cut lineage, and convergence is tested with one count.
-"""
+"""Connected components by randomised contraction, and the groups of securities that share aliases."""
 
 from __future__ import annotations
 
@@ -15,6 +8,33 @@ from pyspark.sql import functions as F
 from stockscope.sources.tables import materialize
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """(``id``, ``component_id``) for every id in ``links`` (``a``, ``b``); the component is named by its smallest id.
+
+    Every round, each node merges into the one that a fresh random order puts
+    first among itself and its neighbours, and links between merged nodes are
+    dropped.  The number of nodes shrinks by a constant factor a round, so even
+    a long chain takes a logarithmic number of rounds.  Links with a null end,
+    repeated links and links of a node to itself change nothing but that the
+    node is listed.
+    """
+    links = materialize(links.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL").distinct())
+    names = materialize(links.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("node", F.col("id")))
+    left, turn = links.filter("a != b"), 0
+    while left.limit(1).count():
+        turn += 1
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        order = [F.struct(F.xxhash64(F.col(end), F.lit(turn)).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
+        merged = materialize(both.groupBy("a").agg(F.min(order[1]).alias("_next"))
+                             .select(F.col("a").alias("node"), F.least("_next", order[0])["node"].alias("into")))
+        names = materialize(names.join(merged, "node", "left").select("id", F.coalesce("into", "node").alias("node")))
+        for end in ("a", "b"):
+            left = left.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
+        left = materialize(left.filter("a != b").select("a", "b").distinct())
+    smallest = names.groupBy("node").agg(F.min("id").alias("component_id"))
+    return names.join(smallest, "node").select("id", "component_id")
+
+
 def alias_edges(securities: DataFrame) -> DataFrame:
     """(security_id, alias) for every trimmed, lower-cased, non-empty alias."""
     rows = securities.select("security_id", F.explode(F.coalesce("aliases", F.array())).alias("a"))
@@ -23,19 +43,15 @@ def alias_edges(securities: DataFrame) -> DataFrame:
 
 
 def alias_components(securities: DataFrame) -> DataFrame:
-    edges = materialize(alias_edges(securities))
-    labels = materialize(securities.select("security_id", F.col("security_id").alias("label")).distinct())
-    while True:
-        alias_label = edges.join(labels, "security_id").groupBy("alias").agg(F.min("label").alias("alabel"))
-        offered = edges.join(alias_label, "alias").groupBy("security_id").agg(F.min("alabel").alias("offer"))
-        updated = labels.join(offered, "security_id", "left").select(
-            "security_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"))
-        updated = materialize(updated)
-        n_changed = updated.where(F.col("changed")).count()
-        labels = updated.select("security_id", "label")
-        if n_changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "security_id", F.col("label").alias("component_id"), "component_size")
+    """Securities linked by shared aliases, directly or through chains, with the size of each group.
+
+    Every security is linked to the first one with the same alias, which keeps
+    the groups and adds one link per security and alias.
+    """
+    edges = alias_edges(securities)
+    first = edges.groupBy("alias").agg(F.min("security_id").alias("b"))
+    groups = connected_components(edges.join(first, "alias").select(F.col("security_id").alias("a"), "b"))
+    labels = (securities.select("security_id").distinct().join(groups, F.col("security_id") == F.col("id"), "left")
+              .select("security_id", F.coalesce("component_id", "security_id").alias("component_id")))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("security_id", "component_id", "component_size")
