@@ -9,8 +9,11 @@ stock, so later pieces find a sequence that they fill exactly.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -23,12 +26,12 @@ from stockscope.sources.tables import materialize
 CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 32_768
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PIECE_TYPES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of texts for tokenizers that never join characters across a space.
+    """Token ids of texts, for lower-casing tokenizers that never join characters across a space.
 
     A text's ids are then those of its words in turn, so ids are kept per word.
     At most ``cached_words`` words are kept; others are encoded when they occur.
@@ -37,42 +40,57 @@ class WordTokenizer:
     def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
         from tokenizers import Tokenizer
 
+        self.path = path
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.cached_words = cached_words
-        self.cache: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
-    def encode_words(self, words: list[str]) -> dict[str, bytes]:
+    @classmethod
+    def of_worker(cls, path: str) -> WordTokenizer:
+        """The tokenizer of this Python worker; Spark reuses workers, so words stay known from task to task."""
+        if getattr(cls, "in_worker", None) is None or cls.in_worker.path != path:
+            cls.in_worker = cls(path)
+        return cls.in_worker
+
+    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of each word as little-endian 32-bit integers."""
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        # words of a-z alone need no normalizing or splitting, which take most of the time
+        plain = {}
+        for word in filter(bytes.isalpha, words):
+            ids = [token.id for token in self.model.tokenize(word.decode())]
+            plain[word] = struct.pack(f"<{len(ids)}I", *ids)
+        words = [w for w in words if w not in plain]
+        if not words:
+            return plain
+        encoded = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
         owners = np.array(encoded.word_ids, dtype=np.int64)
-        ends = np.searchsorted(owners, np.arange(len(words)), "right") * 4
+        ends = (np.searchsorted(owners, np.arange(len(words)), "right") * 4).tolist()
         raw = np.array(encoded.ids, dtype="<u4").tobytes()
-        return {w: raw[a:b] for w, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist())}
+        return plain | {w: raw[a:b] for w, a, b in zip(words, [0, *ends[:-1]], ends)}
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        known = self.cache
-        unknown = list(set().union(*split) - known.keys())
+        """Ids of each text.  Only A-Z are lower-cased here; the tokenizer does the rest word by word."""
+        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        known = self.known
+        unknown: set[bytes] = set()
+        for words in split:
+            unknown.update(filterfalse(known.__contains__, words))
         if unknown:
-            new = self.encode_words(unknown)
-            if len(known) + len(new) <= self.cached_words:
-                known.update(new)
-            else:
-                for word in unknown[:max(0, self.cached_words - len(known))]:
-                    known[word] = new[word]
-                known = _Either(known, new)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-class _Either(dict):
-    """Look up in ``first``, then in ``second``."""
-
-    def __init__(self, first: dict, second: dict) -> None:
-        super().__init__(second)
-        self.first = first
-
-    def __missing__(self, key: str) -> bytes:
-        return self.first[key]
+            # a full stop or comma after a letter or digit is always a token of its own
+            stems = {w: w[:-1] for w in unknown if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+            plain = unknown.difference(stems).union(stems.values(), {b".", b","})
+            new = self.encode_words([w for w in plain if w not in known])
+            new |= {w: (new.get(stem) or known[stem]) + (new.get(w[-1:]) or known[w[-1:]]) for w, stem in stems.items()}
+            room = self.cached_words - len(known)
+            known.update(new if len(new) <= room else islice(new.items(), max(0, room)))
+            if len(new) > room:
+                known = ChainMap(new, known)
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for i, text in enumerate(texts):
+            if "<|" in text:  # special tokens are matched before lower-casing
+                ids[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return ids
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
@@ -92,7 +110,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = WordTokenizer.of_worker(path)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
@@ -147,28 +165,30 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces (``doc_id``, ``piece``, ``length``, any other columns).
+    """Add ``sequence_id`` and ``offset`` to pieces (``piece_key`` unique, ``length``, any other columns).
 
     Pieces are dealt by hash into groups of about ``group_pieces``, and each
-    group is packed by one task, longest pieces first; equal lengths go by id,
-    so reruns agree.  Offsets leave no gap within a sequence.  The input must
-    be cheap to read twice.
+    group is packed by one task, longest pieces first.  Offsets leave no gap
+    within a sequence.  The input is read several times and must not change
+    between reads.
     """
     groups = max(1, round(pieces.count() / group_pieces))
-    dealt = pieces.select("doc_id", "piece", "length").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    dealt = pieces.select("piece_key", "length", F.pmod(F.xxhash64("piece_key"), F.lit(groups)).alias("part"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
+        group = group.sort_values(["length", "piece_key"], ascending=[False, True])
         sequence, offset = sum_of_squares(group["length"].to_numpy(), capacity)
-        return pd.DataFrame({"doc_id": group["doc_id"], "piece": group["piece"],
-                             "sequence_id": sequence * groups + group["part"], "offset": offset})
+        return pd.DataFrame({"piece_key": group["piece_key"], "sequence_id": sequence * groups + group["part"], "offset": offset})
 
-    placed = dealt.groupBy("part").applyInPandas(pack, "doc_id long, piece int, sequence_id long, offset long")
-    return pieces.join(placed, ["doc_id", "piece"])
+    placed = dealt.groupBy("part").applyInPandas(pack, "piece_key long, sequence_id long, offset long")
+    return pieces.join(placed, "piece_key")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
                    keep_ids: bool = False) -> DataFrame:
-    """Tokenize and pack documents; one row per piece with its place, and its ids when asked for."""
-    return pack_pieces(materialize(tokenize_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids)), capacity)
+    """Tokenize and pack documents; one row per piece with its place, and its ids when asked for.
+
+    Rows that repeat a document are packed as often as they occur.
+    """
+    pieces = tokenize_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids)
+    return pack_pieces(materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id())), capacity).drop("piece_key")
