@@ -11,10 +11,11 @@ from stockscope.sources.tables import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """(``id``, ``component_id``) for every id in ``links`` (``a``, ``b``); the component is named by its smallest id.
 
-    Every round, each node merges into the one that a fresh random order puts
-    first among itself and its neighbours, and links between merged nodes are
-    dropped.  The number of nodes shrinks by a constant factor a round, so even
-    a long chain takes a logarithmic number of rounds.  Links with a null end,
+    Every round, each node merges into the first among itself and its neighbours,
+    and links between merged nodes are dropped.  "First" goes by id and by a
+    fresh random order in turn: the former joins groups around their smallest id
+    at once, the latter shrinks any graph by a constant factor, so even a long
+    chain takes a logarithmic number of rounds.  Links with a null end,
     repeated links and links of a node to itself change nothing but that the
     node is listed.
     """
@@ -24,13 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while left.limit(1).count():
         turn += 1
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        order = [F.struct(F.xxhash64(F.col(end), F.lit(turn)).alias("rank"), F.col(end).alias("node")) for end in ("a", "b")]
+        order = [F.struct((F.lit(0) if turn % 2 else F.xxhash64(F.col(end), F.lit(turn))).alias("rank"), F.col(end).alias("node"))
+                 for end in ("a", "b")]
         merged = materialize(both.groupBy("a").agg(F.min(order[1]).alias("_next"))
                              .select(F.col("a").alias("node"), F.least("_next", order[0])["node"].alias("into")))
         names = materialize(names.join(merged, "node", "left").select("id", F.coalesce("into", "node").alias("node")))
         for end in ("a", "b"):
             left = left.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("into", end)
-        left = materialize(left.filter("a != b").select("a", "b").distinct())
+        # inline() makes new columns; else what the optimizer infers about renamed ones doubles every round
+        left = materialize(left.filter("a != b").select(F.inline(F.array(F.struct("a", "b")))).distinct())
     smallest = names.groupBy("node").agg(F.min("id").alias("component_id"))
     return names.join(smallest, "node").select("id", "component_id")
 
