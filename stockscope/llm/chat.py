@@ -78,43 +78,40 @@ def parse_turns(formatted: str) -> list[Turn]:
 
 
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: (``tree_id``, ``leaf_id``, ``message_id``, ``position``), root at 0.
+    """Every path from a root to a leaf: (``tree_id``, ``leaf_id``, ``message_id``, ``steps`` up from the leaf).
 
     ``messages`` has ``tree_id``, ``message_id`` (unique in its tree) and
     ``parent_id``; a parent that is null or missing makes a root.  Messages
-    that lie on a reply cycle have no root and are left out.
+    on a reply cycle, or below one, have no root and are left out.
 
-    The joins double their reach: after k rounds every message knows its
-    ancestor 2**k steps up, and paths are then halved back into single
-    messages.  A chain of n messages takes about 2 * log2(n) joins.
+    The joins double their reach: after k rounds the messages that have an
+    ancestor 2**k steps up know it.  Paths are then halved from the widest reach
+    down to single messages, so a chain of n messages takes about 2 * log2(n) joins.
     """
     nodes = messages.select("tree_id", "message_id", "parent_id")
-    present = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("_there"))
-    jump = materialize(
-        nodes.join(present, ["tree_id", "parent_id"], "left")
-        .select("tree_id", "message_id", F.when(F.col("_there"), F.col("parent_id")).alias("up"))
-        .withColumn("depth", F.when(F.col("up").isNull(), 0).otherwise(1).cast("long")))
-    levels = [jump]
-    longest = nodes.count()
-    while jump.filter("up IS NOT NULL").limit(1).count() and 2 ** (len(levels) - 1) <= longest:
-        above = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_more"))
-        jump = materialize(jump.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("_up").alias("up"), (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth")))
-        levels.append(jump)
-
-    replied = levels[0].filter("up IS NOT NULL").select("tree_id", F.col("up").alias("message_id")).distinct()
-    leaves = jump.filter("up IS NULL").join(replied, ["tree_id", "message_id"], "left_anti")
-    paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.col("depth").alias("position"),
-                          (F.col("depth") + 1).alias("_length"))
-    for step in range(len(levels) - 2, -1, -1):
-        reach = 1 << step
-        ancestor = levels[step].select("tree_id", "message_id", "up")
-        split = F.col("_length") > reach
-        upper = paths.filter(split).join(ancestor, ["tree_id", "message_id"]).select(
-            "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("position") - reach).alias("position"),
-            (F.col("_length") - reach).alias("_length"))
-        paths = materialize(paths.withColumn("_length", F.least("_length", F.lit(reach))).unionByName(upper))
-    return paths.drop("_length")
+    parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
+    levels = [materialize(nodes.join(parents, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("parent_id").alias("up")))]
+    left = most = levels[0].count()
+    while left and 2 ** (len(levels) - 1) <= most:
+        above = levels[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"))
+        levels.append(materialize(levels[-1].join(above, ["tree_id", "up"]).select("tree_id", "message_id", F.col("_up").alias("up"))))
+        left = levels[-1].count()
+
+    replied = levels[0].select("tree_id", F.col("up").alias("message_id")).distinct()
+    leaves = nodes.join(replied, ["tree_id", "message_id"], "left_anti")
+    if left:  # more steps up than there are messages: the way leads into a cycle
+        leaves = leaves.join(levels[-1], ["tree_id", "message_id"], "left_anti")
+    # a stretch goes up from ``message_id``: to the root while ``open``, else for a known number of messages
+    paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("steps"),
+                          F.lit(True).alias("open"))
+    for k in range(len(levels) - 1, -1, -1):
+        lower = F.struct("message_id", "steps", F.lit(False).alias("open"))
+        upper = F.struct(F.col("up").alias("message_id"), (F.col("steps") + (1 << k)).alias("steps"), "open")
+        whole = F.struct("message_id", "steps", "open")
+        halves = F.when(F.col("up").isNull(), F.array(whole)).otherwise(F.array(lower, upper))
+        paths = materialize(paths.join(levels[k], ["tree_id", "message_id"], "left")
+                            .select("tree_id", "leaf_id", F.inline(halves)))
+    return paths.drop("open")
 
 
 def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
@@ -136,7 +133,7 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     chosen = scored.withColumn("_rank", rank).filter(F.col("_rank") <= per_tree).drop("_rank")
     turns = (paths.join(chosen, ["tree_id", "leaf_id"]).join(content.drop("score"), ["tree_id", "message_id"])
              .groupBy("tree_id", "leaf_id", "path_score")
-             .agg(F.array_sort(F.collect_list(F.struct("position", "role", "text"))).alias("turns")))
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("steps")).alias("position"), "role", "text"))).alias("turns")))
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
