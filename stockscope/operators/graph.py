@@ -12,10 +12,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(``id``, ``component_id``) for every id in ``links`` (``a``, ``b``); the component is named by its smallest id.
 
     Every round, each node merges into the first among itself and its neighbours,
-    and links between merged nodes are dropped.  "First" goes by id and by a
-    fresh random order in turn: the former joins groups around their smallest id
-    at once, the latter shrinks any graph by a constant factor, so even a long
-    chain takes a logarithmic number of rounds.  Links with a null end,
+    and links between merged nodes are dropped.  "First" goes by id and by a fresh
+    random order in turn: the former joins groups around their smallest id at
+    once, the latter shrinks any graph by a constant factor, so even a long chain
+    takes a logarithmic number of rounds.  Links with a null end,
     repeated links and links of a node to itself change nothing but that the
     node is listed.
     """

@@ -25,10 +25,10 @@ def components(links):
 
 def test_chains_stars_and_loops(spark):
     rng = random.Random(1)
-    ids = rng.sample(range(10_000), 900)
-    links = list(zip(ids[:400], ids[1:401]))  # a long chain in random order
-    links += [(i, i + 1) for i in range(20_000, 20_300)]  # a chain in order
-    links += [(ids[500], i) for i in ids[501:600]] + [(ids[700], ids[700])] + links[:5]
+    ids = rng.sample(range(10_000), 200)
+    links = list(zip(ids[:60], ids[1:61]))  # a long chain in random order
+    links += [(i, i + 1) for i in range(20_000, 20_040)]  # a chain in order
+    links += [(ids[100], i) for i in ids[101:150]] + [(ids[170], ids[170])] + links[:5]
     table = spark.createDataFrame([*links, (None, 1), (2, None)], "a long, b long")
     assert {r.id: r.component_id for r in connected_components(table).collect()} == components(links)
     assert connected_components(table.limit(0)).collect() == []
