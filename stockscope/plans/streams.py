@@ -18,21 +18,22 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from stockscope.session import stream_checkpoint, warehouse_dir
 from stockscope.sources import payloads as pl
 from stockscope.sources import price_files
+from stockscope.sources.tables import path_exists
 from stockscope.functions.jsontext import vpath, vtext
 from stockscope.streaming import events as ev
 from stockscope.streaming import state as st
 from stockscope.streaming.sinks import ChangeLog
 from stockscope.functions.parsing import utc_minute_micros
 
-# Events arrive up to two hours after they are emitted; the watermark allows more.
-EVENT_DELAY = "3 hours"
+# How much of a table one micro-batch takes.
+BATCH_BYTES = 1 << 30
 
 
 def _tag(root: str) -> str:
     return format(zlib.crc32(root.rstrip("/").encode()), "08x")
 
 
-def _source(spark: SparkSession, root: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def _source(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A table of ``root`` read as a file stream (new files are picked up as they land).
 
     A table stored as a folder of Parquet files is streamed from that folder;
@@ -45,14 +46,14 @@ def _source(spark: SparkSession, root: str, table: str, files_per_trigger: int =
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     is_folder = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if is_folder:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 # Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -127,25 +128,31 @@ def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- agent events
 
-def deduplicate_events(spark: SparkSession, root: str) -> str:
-    """First stage of every event job: an append-only log holding each event id once.
+EVENT_SCHEMA = "event_id long, conv_id long, seq long, emitted_at timestamp, received_at timestamp, event string"
 
-    Keyed state per event id keeps the copy received first and ignores later
-    redeliveries; the log is an exactly-once file sink that the event jobs
-    read as their own stream.  Returns the log's folder.
+
+def _events(spark: SparkSession, root: str) -> DataFrame:
+    """The agent event stream with each event id once, from a log that all event jobs share.
+
+    There is no watermark: files may land in any order and a conversation may be
+    resumed at any time.  Each micro-batch adds the events that no other batch of
+    the log holds, of several copies the one received first; only the id column
+    of the log is read for that.
     """
     checkpoint, base = _names(spark, "agent_events_deduplicated", root)
-    src = _source(spark, root, "agent_events").withWatermark("emitted_at", EVENT_DELAY)
-    firsts = src.groupBy("event_id").applyInPandasWithState(
-        st.first_copy(), st.EVENT_SCHEMA, "seen int", "append", GroupStateTimeout.EventTimeTimeout)
-    _run(firsts.writeStream.format("parquet").option("path", f"{base}/log").outputMode("append"), checkpoint)
-    return f"{base}/log"
+    log = f"{base}/log"
+    names = [part.split()[0] for part in EVENT_SCHEMA.split(", ")]
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        first = F.min(F.struct("received_at", "emitted_at", "conv_id", "seq", "event")).alias("first")
+        new = batch.groupBy("event_id").agg(first).select("event_id", "first.*").select(names)
+        if path_exists(spark, log):
+            known = batch.sparkSession.read.schema("event_id long, batch int").parquet(log)
+            new = new.join(known.where(F.col("batch") != batch_id), "event_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    """The deduplicated agent event stream, with an event-time watermark."""
-    folder = deduplicate_events(spark, root)
-    return spark.readStream.schema(st.EVENT_SCHEMA).parquet(folder).withWatermark("emitted_at", EVENT_DELAY)
+    _run(_source(spark, root, "agent_events").writeStream.foreachBatch(append), checkpoint)
+    return spark.readStream.schema(f"{EVENT_SCHEMA}, batch int").parquet(log).select(names)
 
 
 def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
@@ -166,24 +173,25 @@ def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/chunks")
 
 
-def stream_tool_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    """Events and tool calls per minute of event time; events later than 30 minutes past the
-    window's end are counted as dropped instead."""
-    checkpoint, base = _names(spark, "stream_tool_calls_per_minute", root)
-    table = ChangeLog(spark, f"{base}/counts", "window_start timestamp, n_events long, n_tool_calls long, n_dropped long")
-    src = _events(spark, root)
-    doc = F.try_parse_json("event")
-    rows = src.select(
-        utc_minute_micros("emitted_at").alias("window_key"), "emitted_at", "event_id",
-        F.unix_micros("received_at").alias("received_us"),
-        F.coalesce(ev.count_tool_calls(doc), F.lit(0)).alias("n_calls"))
-    counts = rows.groupBy("window_key").applyInPandasWithState(
-        st.minute_counts(), st.MINUTE_COUNTS_SCHEMA, "seen string", "update", GroupStateTimeout.EventTimeTimeout)
-    out = counts.select(F.timestamp_micros("window_us").alias("window_start"), "n_events", "n_tool_calls",
-                        "n_dropped")
+def stream_tool_calls_per_minute(spark: SparkSession, root: str, late_minutes: int = 30) -> DataFrame:
+    """Events and tool calls per minute of event time; events that arrive more than ``late_minutes`` after
+    the window's end are counted as dropped instead.
 
-    _run(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-    return table.read(["window_start"])
+    The stream's state is keyed by event and keeps its earliest arrival, so a busy
+    minute spreads over all tasks.  Windows are counted once
+    all input of the run is in, so each is given out once.
+    """
+    checkpoint, base = _names(spark, "stream_tool_calls_per_minute", root)
+    table = ChangeLog(spark, f"{base}/events", "event_id bigint, first struct<received_at: timestamp, window_start: timestamp, n_calls: int>")
+    calls = F.coalesce(ev.count_tool_calls(F.try_parse_json("event")), F.lit(0)).alias("n_calls")
+    window = F.timestamp_micros(utc_minute_micros("emitted_at")).alias("window_start")
+    arrivals = (_source(spark, root, "agent_events").groupBy("event_id")
+                .agg(F.min(F.struct("received_at", window, calls)).alias("first")))
+    _run(arrivals.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    kept = F.col("received_at") <= F.col("window_start") + F.make_dt_interval(mins=F.lit(late_minutes + 1))
+    return (table.read(["event_id"]).select("first.*").groupBy("window_start")
+            .agg(F.count_if(kept).alias("n_events"), F.coalesce(F.sum(F.when(kept, F.col("n_calls"))), F.lit(0)).alias("n_tool_calls"),
+                 F.count_if(~kept).alias("n_dropped")).where(F.col("n_events") > 0))
 
 
 def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -191,12 +199,11 @@ def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
     checkpoint, base = _names(spark, "stream_session_activity", root)
     table = ChangeLog(spark, f"{base}/sessions", "conv_id bigint, session_start timestamp, session_end timestamp, "
                                                  "n_events bigint, n_tool_calls bigint")
-    src = _events(spark, root)
-    doc = F.try_parse_json("event")
-    rows = src.select("conv_id", "event_id", "emitted_at", F.unix_micros("emitted_at").alias("emitted_us"),
-                      F.coalesce(ev.count_tool_calls(doc), F.lit(0)).alias("n_calls"))
+    rows = _events(spark, root).select(
+        "conv_id", F.unix_micros("emitted_at").alias("emitted_us"),
+        F.coalesce(ev.count_tool_calls(F.try_parse_json("event")), F.lit(0)).alias("n_calls"))
     sessions = rows.groupBy("conv_id").applyInPandasWithState(
-        st.activity_sessions(), st.SESSIONS_SCHEMA, "seen string", "update", GroupStateTimeout.EventTimeTimeout)
+        st.activity_sessions(), st.SESSIONS_SCHEMA, st.STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     out = sessions.select("conv_id", F.timestamp_micros("start_us").alias("session_start"),
                           F.timestamp_micros("end_us").alias("session_end"), "n_events", "n_tool_calls")
 
@@ -206,23 +213,23 @@ def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
-    """Per agent session: distinct messages, the last message's type, continue or end."""
+    """Per agent session: distinct messages, the last message's type, continue or end.
+
+    The stream keeps the newest version of every message of a session.  A null
+    message id stands for the session itself, so one without messages is listed too.
+    """
     checkpoint, base = _names(spark, "stream_conversation_state", root)
-    table = ChangeLog(spark, f"{base}/status", "conv_id bigint, n_messages bigint, last_type string, status string")
+    table = ChangeLog(spark, f"{base}/messages", "conv_id bigint, msg_id string, newest struct<seq: bigint, position: int, "
+                                                 "type: string, n_calls: int>")
     parsed = ev.parse_events(_events(spark, root))
-    items = ev.explode_items(parsed, ["conv_id", "seq", "emitted_at"]).where(F.col("item.is_msg"))
-    m = F.col("item.v")
-    msgs = items.select("conv_id", "seq", "emitted_at", F.col("msg_index").cast("long").alias("msg_index"),
-                        vtext(vpath(m, "$.id")).alias("msg_id"),
-                        vtext(vpath(m, "$.type")).alias("msg_type"),
-                        F.size(ev.tool_calls_of(m)).alias("n_calls"),
-                        F.unix_micros("emitted_at").alias("emitted_us"))
-    marker = parsed.select("conv_id", "seq", "emitted_at", F.lit(-1).cast("long").alias("msg_index"),
-                           F.lit(None).cast("string").alias("msg_id"), F.lit(None).cast("string").alias("msg_type"),
-                           F.lit(0).alias("n_calls"), F.unix_micros("emitted_at").alias("emitted_us"))
-    state = msgs.unionByName(marker).groupBy("conv_id").applyInPandasWithState(
-        st.conversation_state(), st.CONVERSATION_STATE_SCHEMA, "blob string", "update",
-        GroupStateTimeout.EventTimeTimeout)
-
-    _run(state.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-    return table.read(["conv_id"])
+    items = F.filter(F.transform(F.coalesce(ev.event_items(F.col("doc")), F.array()), lambda item, i: F.struct(
+        item["is_msg"].alias("is_msg"), vtext(vpath(item["v"], "$.id")).alias("msg_id"), i.alias("position"),
+        vtext(vpath(item["v"], "$.type")).alias("type"), F.size(ev.tool_calls_of(item["v"])).alias("n_calls"))),
+        lambda m: m["is_msg"] & m["msg_id"].isNotNull())
+    messages = parsed.select("conv_id", "seq", F.explode_outer(items).alias("m")).groupBy("conv_id", "m.msg_id").agg(
+        F.max(F.struct("seq", "m.position", "m.type", "m.n_calls")).alias("newest"))
+    _run(messages.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    last = F.max(F.when(F.col("msg_id").isNotNull(), F.col("newest")))
+    return (table.read(["conv_id", "msg_id"]).groupBy("conv_id").agg(F.count("msg_id").alias("n_messages"), last.alias("last"))
+            .select("conv_id", "n_messages", F.col("last.type").alias("last_type"),
+                    F.when(F.col("last.n_calls") > 0, "continue").otherwise("end").alias("status")))

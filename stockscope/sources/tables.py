@@ -2,8 +2,8 @@
 
 Input tables are Parquet files named ``<root>/<table>.parquet``.  Output tables
 are written under the warehouse folder and registered in the session catalog
-under their name, so SQL can reach them.  Writing always replaces the previous
-version, so a rerun leaves one copy.
+under their name, so SQL can reach them.  Every write makes a new version of
+the table, which takes over only when it is complete.
 """
 
 from __future__ import annotations
@@ -22,37 +22,55 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
-def write_table(df: DataFrame, name: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the named table with ``df`` and return the table as read back.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists; any other trouble with the file system is an error."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
-    The table is external (it lives at an explicit path under the warehouse),
-    so a new session re-registers it over the same files instead of failing on
-    an existing location.
+
+def _versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders of all versions of a table, oldest first, unfinished ones included."""
+    path = table_path(spark, name)
+    if not path_exists(spark, path):
+        return []
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)
+    return sorted(f"{path}/{status.getPath().getName()}" for status in found if status.getPath().getName().startswith("v"))
+
+
+def _current(spark: SparkSession, name: str) -> str | None:
+    """The newest version whose write was committed."""
+    return next((v for v in reversed(_versions(spark, name)) if path_exists(spark, f"{v}/_SUCCESS")), None)
+
+
+def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the new version of the named table and return it as read back.
+
+    Each version has a folder of its own, and readers take the newest committed
+    one, so a write that stops halfway leaves the table as it was.  Earlier
+    versions stay on disk.  The catalog name is then moved to the new version.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.format(fmt).mode("overwrite").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    last = _versions(spark, name)[-1:]
+    number = int(last[0].rpartition("/v")[2]) + 1 if last else 1
+    path = f"{table_path(spark, name)}/v{number:08d}"
+    df.write.format(fmt).save(path)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=path, source=fmt)
     return spark.read.format(fmt).load(path)
 
 
-def table_exists(spark: SparkSession, name: str, fmt: str = "parquet") -> bool:
-    """Whether a table written by ``write_table`` exists (in the catalog or on disk)."""
-    if spark.catalog.tableExists(name):
-        return True
-    try:
-        spark.read.format(fmt).load(table_path(spark, name)).schema
-        return True
-    except Exception:
-        return False
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether ``write_table`` has ever completed for this name."""
+    return _current(spark, name) is not None
 
 
 def read_output(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(table_path(spark, name))
+    """The current version of a table written by ``write_table``."""
+    path = _current(spark, name)
+    if path is None:
+        raise FileNotFoundError(f"table {name} has not been written")
+    return spark.read.format(fmt).load(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

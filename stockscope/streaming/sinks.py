@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockscope.sources.tables import path_exists
+
 
 class ChangeLog:
     def __init__(self, spark: SparkSession, base: str, schema: str):
@@ -23,10 +25,9 @@ class ChangeLog:
 
     def read(self, keys: list[str]) -> DataFrame:
         """Current rows: for every key, the rows written by the newest batch that wrote it."""
-        try:
-            log = self.spark.read.schema(f"{self.schema}, batch int").parquet(self.base)
-        except Exception:
+        if not path_exists(self.spark, self.base):
             return self.spark.createDataFrame([], self.schema)
+        log = self.spark.read.schema(f"{self.schema}, batch int").parquet(self.base)
         newest = F.max("batch").over(Window.partitionBy(*keys))
         return log.withColumn("_newest", newest).where(F.col("batch") == F.col("_newest")) \
             .drop("batch", "_newest")

@@ -1,155 +1,39 @@
-"""Keyed state for the live-event streams (``applyInPandasWithState``).
+"""Keyed state of the session stream (``applyInPandasWithState``).
 
-Each function keeps, per key, a small JSON state that is checkpointed with
-the stream, updates it with the key's new rows and emits the key's current
-result (update mode).  State is keyed by a minute window or a session and so
-stays bounded; an event-time timeout evicts it once the watermark has passed
-the point after which the key can no longer change.
+The state never times out: a conversation may be resumed after any pause, and
+its earlier sessions must stay.  It holds one interval per session, not events.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 
-MINUTE_US = 60_000_000
-SESSION_GAP_US = 30 * MINUTE_US
-LATE_AFTER_US = 30 * MINUTE_US
-
-
-def _load(state) -> dict:
-    return json.loads(state.get[0]) if state.exists else {}
-
-
-def _save(state, value: dict) -> None:
-    state.update((json.dumps(value, separators=(",", ":")),))
+SESSION_GAP_US = 30 * 60_000_000
+SESSIONS_SCHEMA = "conv_id long, start_us long, end_us long, n_events long, n_tool_calls long"
+STATE_SCHEMA = "starts array<long>, ends array<long>, events array<long>, calls array<long>"
 
 
-def minute_counts(late_after_us: int = LATE_AFTER_US, evict_after_us: int = 4 * 60 * MINUTE_US):
-    """Per minute window: kept events, their tool calls, and events dropped as too late.
+def activity_sessions(gap_us: int = SESSION_GAP_US):
+    """All activity sessions of a conversation: a new one starts after more than ``gap_us`` idle.
 
-    Each event id counts once with its earliest arrival; an event is too late
-    when it arrived more than ``late_after_us`` after its window's end.
+    New events are intervals of no length.  Intervals no more than ``gap_us``
+    apart are one session, whatever the order in which events arrive.
     """
 
     def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (window_us,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = _load(state)
-        for pdf in batches:
-            for eid, recv, calls in zip(pdf["event_id"], pdf["received_us"], pdf["n_calls"]):
-                k = str(int(eid))
-                recv = int(recv)
-                if k not in seen or recv < seen[k][0]:
-                    seen[k] = [recv, int(calls)]
-        _save(state, seen)
-        window_end = int(window_us) + MINUTE_US
-        state.setTimeoutTimestamp((window_end + late_after_us + evict_after_us) // 1000)
-        kept = [v for v in seen.values() if v[0] <= window_end + late_after_us]
-        n_dropped = len(seen) - len(kept)
-        if kept:
-            yield pd.DataFrame({"window_us": [int(window_us)], "n_events": [len(kept)],
-                                "n_tool_calls": [sum(v[1] for v in kept)], "n_dropped": [n_dropped]})
-
-    return fn
-
-
-MINUTE_COUNTS_SCHEMA = "window_us long, n_events long, n_tool_calls long, n_dropped long"
-
-
-def activity_sessions(gap_us: int = SESSION_GAP_US, evict_after_us: int = 24 * 60 * MINUTE_US):
-    """All activity sessions of a conversation: a new one starts after more than ``gap_us`` idle."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (conv_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = _load(state)
-        for pdf in batches:
-            for eid, emitted, calls in zip(pdf["event_id"], pdf["emitted_us"], pdf["n_calls"]):
-                seen[str(int(eid))] = [int(emitted), int(calls)]
-        _save(state, seen)
-        events = sorted(seen.values())
-        state.setTimeoutTimestamp((events[-1][0] + gap_us + evict_after_us) // 1000)
-        rows = []
-        start = prev = events[0][0]
-        n = calls = 0
-        for emitted, c in events:
-            if emitted - prev > gap_us:
-                rows.append((conv_id, start, prev, n, calls))
-                start, n, calls = emitted, 0, 0
-            n += 1
-            calls += c
-            prev = emitted
-        rows.append((conv_id, start, prev, n, calls))
-        yield pd.DataFrame(rows, columns=["conv_id", "start_us", "end_us", "n_events", "n_tool_calls"])
-
-    return fn
-
-
-SESSIONS_SCHEMA = "conv_id long, start_us long, end_us long, n_events long, n_tool_calls long"
-
-
-def conversation_state(evict_after_us: int = 24 * 60 * MINUTE_US):
-    """Per session: distinct message ids and the type and tool use of the last message."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        (conv_id,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        current = _load(state)
-        msgs = current.get("m", {})
-        newest = current.get("t", 0)
+        spans = list(zip(*state.get)) if state.exists else []
         for pdf in batches:
-            for mid, seq, pos, typ, calls, emitted in zip(pdf["msg_id"], pdf["seq"], pdf["msg_index"],
-                                                          pdf["msg_type"], pdf["n_calls"], pdf["emitted_us"]):
-                newest = max(newest, int(emitted))
-                if mid is None or (isinstance(mid, float) and pd.isna(mid)):
-                    continue
-                rank = [int(seq), int(pos)]
-                old = msgs.get(mid)
-                if old is None or rank > old[:2]:
-                    msgs[mid] = rank + [None if typ is None or (isinstance(typ, float) and pd.isna(typ)) else typ,
-                                        int(calls)]
-        _save(state, {"m": msgs, "t": newest})
-        state.setTimeoutTimestamp((newest + evict_after_us) // 1000)
-        if msgs:
-            last = max(msgs.values(), key=lambda v: (v[0], v[1]))
-            row = (conv_id, len(msgs), last[2], "continue" if last[3] > 0 else "end")
-        else:
-            row = (conv_id, 0, None, "end")
-        yield pd.DataFrame([row], columns=["conv_id", "n_messages", "last_type", "status"])
+            spans += [(t, t, 1, calls) for t, calls in zip(pdf["emitted_us"].tolist(), pdf["n_calls"].tolist())]
+        sessions: list[tuple] = []
+        for start, end, events, calls in sorted(spans):
+            if sessions and start - sessions[-1][1] <= gap_us:
+                first, last, n, k = sessions.pop()
+                start, end, events, calls = first, max(last, end), n + events, k + calls
+            sessions.append((start, end, events, calls))
+        state.update(tuple(map(list, zip(*sessions))))
+        yield pd.DataFrame([(key[0], *session) for session in sessions],
+                           columns=["conv_id", "start_us", "end_us", "n_events", "n_tool_calls"])
 
     return fn
-
-
-CONVERSATION_STATE_SCHEMA = "conv_id long, n_messages long, last_type string, status string"
-
-
-def first_copy(evict_after_us: int = 6 * 60 * MINUTE_US):
-    """Per event id: emit its earliest-received copy once; later copies are ignored."""
-
-    def fn(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [pdf for pdf in batches if len(pdf)]
-        if state.exists or not frames:
-            return
-        pdf = pd.concat(frames)
-        first = pdf.sort_values(["received_at", "emitted_at"]).head(1)
-        state.update((1,))
-        emitted_us = int(pd.Timestamp(first["emitted_at"].iloc[0]).value // 1000)
-        state.setTimeoutTimestamp((emitted_us + evict_after_us) // 1000)
-        yield first[["event_id", "conv_id", "seq", "emitted_at", "received_at", "event"]]
-
-    return fn
-
-
-EVENT_SCHEMA = "event_id long, conv_id long, seq long, emitted_at timestamp, received_at timestamp, event string"

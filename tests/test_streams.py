@@ -178,3 +178,37 @@ def test_late_and_redelivered_events(spark):
     assert sorted((r.event_id, r.msg_index) for r in chunks) == [(1, 0), (2, 0)]
     state = {r.conv_id: (r.n_messages, r.last_type, r.status) for r in streams.stream_conversation_state(spark, folder).collect()}
     assert state == {7: (2, "assistant", "end")}
+
+
+EVENT_JOBS = [streams.stream_render_events, streams.stream_tool_calls_per_minute, streams.stream_session_activity,
+              streams.stream_conversation_state]
+
+
+def test_event_tables_do_not_depend_on_file_layout(spark, sf_mid, tmp_path, monkeypatch):
+    """One file, four shuffled files read one by one, and four separate runs give the same tables."""
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    table = read_table(spark, sf_mid, "agent_events")
+    parts = [part.cache() for part in table.randomSplit([1.0] * 4, seed=5)]
+    table.coalesce(1).write.parquet(f"{tmp_path}/one/agent_events.parquet")
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/four/agent_events.parquet")
+    results = [[_rows(job(spark, f"{tmp_path}/{layout}")) for job in EVENT_JOBS] for layout in ("one", "four")]
+    for part in reversed(parts):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_path}/runs/agent_events.parquet")
+        results.append([_rows(job(spark, f"{tmp_path}/runs")) for job in EVENT_JOBS])
+    assert results[0] == results[1] == results[-1] and all(results[0])
+
+
+def test_resumed_conversation_keeps_its_past(spark, tmp_path):
+    """Made-up events: a conversation goes on five days later, in a later run."""
+    import datetime as dt
+
+    start = dt.datetime(2025, 2, 7, 12)
+    text = '{"messages": [{"id": "%s", "type": "assistant", "content": "x"}]}'
+    for i, t in enumerate([start, start + dt.timedelta(minutes=1), start + dt.timedelta(days=5)]):
+        spark.createDataFrame([(i, 7, i, t, t, text % f"m{i}")], streams.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{tmp_path}/agent_events.parquet")
+        sessions = streams.stream_session_activity(spark, str(tmp_path)).orderBy("session_start").collect()
+        state = streams.stream_conversation_state(spark, str(tmp_path)).collect()
+    assert [(r.session_start, r.n_events) for r in sessions] == [(start, 2), (start + dt.timedelta(days=5), 1)]
+    assert [tuple(r) for r in state] == [(7, 3, "assistant", "end")]
