@@ -124,12 +124,15 @@ def vbool(v: Column, path: str) -> Column:
 def vtext(v: Column) -> Column:
     """A value as text: strings as they are, other values as JSON, JSON null as null.
 
-    Fractional numbers are written from their double value (3.0 stays "3.0"),
-    as a JSON reader that parses them as floating point would write them.
+    Fractional numbers are written in plain digits, whole ones among them with
+    one decimal (3.0 stays "3.0").
     """
+    digits = F.try_variant_get(v, "$", "double").cast("string")
+    plain = F.to_json(v)
+    fraction = F.when(~digits.contains("E"), digits).when(plain.rlike("^-?[0-9]+$"), F.concat(plain, F.lit(".0"))).otherwise(plain)
     return (F.when(is_json_null(v), F.lit(None).cast("string"))
             .when(vtype(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
-            .when(vtype(v).rlike("^(DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(v, "$", "double").cast("string"))
+            .when(vtype(v).rlike("^(DECIMAL|DOUBLE|FLOAT)"), fraction)
             .otherwise(F.to_json(v)))
 
 

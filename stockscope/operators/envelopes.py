@@ -28,15 +28,14 @@ def history_row_json(date: Column, close: Column, volume: Column) -> Column:
                     F.lit("]"))
 
 
-def pack_history(keys: DataFrame, rows: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """Per key: the full row count and the envelope holding the first ``max_rows`` rows by date."""
-    w = Window.partitionBy(key).orderBy("trade_date")
-    numbered = rows.select(key, "trade_date", "close_price", "volume", F.row_number().over(w).alias("rn"))
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
-    kept = numbered.where(F.col("rn") <= max_rows).groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("rn", history_row_json(
-            F.col("trade_date"), F.col("close_price"), F.col("volume")).alias("j")))).alias("r"))
-    out = keys.select(key).join(counts, key, "left").join(kept, key, "left")
+def pack_history(keys: DataFrame, rows: DataFrame, key: str, max_rows: int | None) -> DataFrame:
+    """Per key: the full row count and the envelope holding the first ``max_rows`` rows by date (None: all)."""
+    max_rows = 2**31 - 1 if max_rows is None else max_rows
+    row = F.struct("trade_date", history_row_json(F.col("trade_date"), F.col("close_price"), F.col("volume")).alias("j"))
+    packed = (rows.select(key, row.alias("row"), F.row_number().over(Window.partitionBy(key).orderBy("trade_date")).alias("rn"))
+              .groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"),
+                                F.sort_array(F.collect_list(F.when(F.col("rn") <= max_rows, F.col("row")))).alias("r")))
+    out = keys.select(key).join(packed, key, "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
     body = F.coalesce(F.array_join(F.transform("r", lambda x: x["j"]), ", "), F.lit(""))
     envelope = F.concat(

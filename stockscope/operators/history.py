@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 DAYS_PER_YEAR = 400
 BUCKET_DAYS = 32
+# Over 400 years, which is before the first stock exchange: longer lookbacks cannot find more.
+MAX_LOOKBACK_DAYS = 150_000
 
 
 def _as_date(value) -> Column:
@@ -33,7 +35,8 @@ def _as_date(value) -> Column:
 
 def lookback_days(years: Column, days_per_year: int = DAYS_PER_YEAR) -> Column:
     """Days in a lookback: null years count as 1, zero or fewer years give the as_of day only."""
-    return (F.greatest(F.coalesce(years.cast("int"), F.lit(1)), F.lit(0)) * F.lit(days_per_year)).cast("int")
+    days = F.greatest(F.coalesce(years.cast("long"), F.lit(1)), F.lit(0)) * F.lit(days_per_year)
+    return F.when(years > MAX_LOOKBACK_DAYS, MAX_LOOKBACK_DAYS).otherwise(F.least(days, F.lit(MAX_LOOKBACK_DAYS))).cast("int")
 
 
 def distinct_tickers(prices: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def filter_lookback(prices: DataFrame, years: int, as_of, days_per_year: int = D
     scans receive them as pushed filters.
     """
     end = _as_date(as_of)
-    days = max(int(years), 0) * days_per_year
+    days = min(max(int(years), 0) * days_per_year, MAX_LOOKBACK_DAYS)
     cond = F.col("trade_date") >= F.date_sub(end, days)
     if not include_future:
         cond = cond & (F.col("trade_date") <= end)

@@ -38,18 +38,13 @@ def first_provider_report(spark: SparkSession, root: str, provider: str = pl.DEF
 
 def land_market_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Classify every payload, land quotes, reports and the quarantine; return per-fetch outcomes."""
-    cls = classified(spark, root).cache()
-    try:
-        write_table(pl.flatten_quotes(cls), QUOTES_TABLE)
-        write_table(pl.reports(cls), REPORTS_TABLE)
-        write_table(cls.where(F.col("status") != "ok")
-                    .select("fetch_id", "kind", "query", "fetched_at", "status", "legacy"),
-                    PAYLOAD_QUARANTINE_TABLE)
-        summary = cls.select("fetch_id", "kind", "status", "legacy",
-                             pl.item_count(cls).cast("int").alias("n_items"))
-        return write_table(summary, "payload_outcomes")
-    finally:
-        cls.unpersist()
+    cls = classified(spark, root)
+    write_table(pl.flatten_quotes(cls), QUOTES_TABLE)
+    write_table(pl.reports(cls), REPORTS_TABLE)
+    write_table(cls.where(F.col("status") != "ok").select("fetch_id", "kind", "query", "fetched_at", "status", "legacy"),
+                PAYLOAD_QUARANTINE_TABLE)
+    summary = cls.select("fetch_id", "kind", "status", "legacy", pl.item_count(cls).cast("int").alias("n_items"))
+    return write_table(summary, "payload_outcomes")
 
 
 def payload_error_rates(spark: SparkSession, root: str) -> DataFrame:

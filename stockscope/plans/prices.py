@@ -53,14 +53,9 @@ def ingest_price_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_price_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """UNION ALL of the feeds' lines, each feed read as its own input, aligned by name."""
-    lines = _lines(spark, root).withColumn("feed", price_files.feed_of(F.col("file_path")))
-    feeds = [r["feed"] for r in lines.select("feed").distinct().collect()]
-    cols = ["feed", "file_path", "line_no", "date_text", "close_text", "volume_text", "ingested_at"]
-    frames = [lines.where(F.col("feed") == feed).select(*cols)
-              for feed in sorted(f for f in feeds if f is not None)]
-    frames.append(lines.where(F.col("feed").isNull()).select(*cols))
-    return price_files.union_price_feeds(*frames).select(*cols)
+    """All landed lines of every feed with the feed's name, duplicates kept, in one scan."""
+    return _lines(spark, root).select(price_files.feed_of(F.col("file_path")).alias("feed"), "file_path", "line_no",
+                                      "date_text", "close_text", "volume_text", "ingested_at")
 
 
 def overwrite_prices_table(spark: SparkSession, root: str, name: str = "prices_snapshot",

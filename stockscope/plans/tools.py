@@ -12,6 +12,7 @@ from stockscope.operators.asof import asof_lookup, latest_per_day
 from stockscope.plans import conversations, market
 from stockscope.plans import prices as price_jobs
 from stockscope.sources import payloads as pl
+from stockscope.sources.profiles import declared_profiles
 from stockscope.sources.tables import read_table, write_table
 
 REPLAY_TABLE = "replayed_tool_results"
@@ -58,22 +59,25 @@ def classify_calls(current: DataFrame) -> DataFrame:
                         _tool(F.col("c.name")).alias("tool"), args.alias("args"),
                         utc_day("logged_at").alias("as_of"))
     obj = is_object(F.col("args"))
-    status = F.when(~F.col("tool").isin(*TOOL_KEY_ARGUMENT), F.lit("unknown_tool"))
+    status = F.when(F.col("tool").isNull() | ~F.col("tool").isin(*TOOL_KEY_ARGUMENT), F.lit("unknown_tool"))
     for tool, key in TOOL_KEY_ARGUMENT.items():
         status = status.when((F.col("tool") == tool) & ~(obj & _arg(F.col("args"), key).isNotNull()),
                              F.lit("bad_arguments"))
-    status = F.coalesce(status.otherwise(F.lit("ok")), F.lit("unknown_tool"))
-    return rows.select("*", status.alias("status"),
+    return rows.select("*", status.otherwise(F.lit("ok")).alias("status"),
                        F.concat_ws(":", "conv_id", "turn", "call_index").alias("call_key"))
 
 
+def _cell(value: Column) -> Column:
+    """A value of any type as JSON text."""
+    listed = F.to_json(F.array(value), {"ignoreNullFields": "false"})
+    return F.when(value.isNull(), F.lit("null")).otherwise(listed.substr(F.lit(2), F.length(listed) - 2))
+
+
 def _output_envelope(output: Column) -> Column:
-    cell = F.coalesce(F.to_json(F.array(output)).substr(F.lit(2), F.length(F.to_json(F.array(output))) - 2),
-                      F.lit("null"))
-    return F.concat(F.lit('{"is_truncated": false, "columns": ["output"], "rows": [['), cell, F.lit("]]}"))
+    return F.concat(F.lit('{"is_truncated": false, "columns": ["output"], "rows": [['), _cell(output), F.lit("]]}"))
 
 
-def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> DataFrame:
+def replay_tool_calls(spark: SparkSession, root: str) -> DataFrame:
     """Answer every logged call again from the landed tables and store both envelopes.
 
     History calls become per-call windows over the current prices (one
@@ -87,24 +91,24 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
 
     hist = calls.where((F.col("status") == "ok") & (F.col("tool") == "get_hist_closing_price")).select(
         "call_key", _arg(F.col("args"), "stock_ticker").alias("ticker"),
-        F.coalesce(F.try_variant_get("args", "$.yr_duration", "int"), F.lit(1)).alias("years"),
+        F.coalesce(F.try_variant_get("args", "$.yr_duration", "bigint"), F.lit(1)).alias("years"),
         "as_of")
     windows = hist.select("call_key", "ticker", F.col("as_of").alias("end_date"),
                           F.date_sub("as_of", history.lookback_days(F.col("years"))).alias("start_date"))
     hist_rows = history.window_join(windows, prices, ["close_price", "volume"])
-    hist_env = envelopes.pack_history(windows, hist_rows, "call_key", max_rows)
+    hist_env = envelopes.pack_history(windows, hist_rows, "call_key", max_rows=None)
 
-    profiles = read_table(spark, root, "customer_profiles")
     prof = calls.where((F.col("status") == "ok") & (F.col("tool") == "cust_investment_pref")).select(
         "call_key", F.try_variant_get("args", "$.customerID", "bigint").alias("customer_id"))
-    prof_counts = profiles.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.to_json(F.collect_list(F.struct(*[F.col(c) for c in profiles.columns if c != "updated_at"])))
-        .alias("rows_json"))
-    prof_env = prof.join(prof_counts, "customer_id", "left").select(
+    called = read_table(spark, root, "customer_profiles").join(prof.select("customer_id").distinct(), "customer_id", "left_semi")
+    declared = declared_profiles(called)
+    row = F.concat(F.lit("["), F.concat_ws(", ", *[_cell(F.col(c)) for c in declared.columns]), F.lit("]"))
+    packed = declared.select("customer_id", row.alias("row")).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.array_join(F.sort_array(F.collect_list("row")), ", ").alias("rows"))
+    prof_env = prof.join(packed, "customer_id", "left").select(
         "call_key", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.concat(F.lit('{"is_truncated": false, "profile_rows": '), F.coalesce("rows_json", F.lit("[]")),
-                 F.lit("}")).alias("envelope"))
+        F.concat(F.lit('{"is_truncated": false, "columns": '), F.to_json(F.array(*[F.lit(c) for c in declared.columns])),
+                 F.lit(', "rows": ['), F.coalesce("rows", F.lit("")), F.lit("]}")).alias("envelope"))
 
     cls = market.classified(spark, root)
     quotes = pl.flatten_quotes(cls)
@@ -132,5 +136,3 @@ def replay_tool_calls(spark: SparkSession, root: str, max_rows: int = 100) -> Da
     calls.unpersist()
     return stored.select("conv_id", "call_id", "tool", "status", "as_of",
                          F.when(F.col("status") == "ok", F.col("n_rows")).alias("n_rows"))
-
-

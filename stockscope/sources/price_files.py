@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockscope.functions.parsing import (file_name, parse_decimal, parse_iso_date,
@@ -140,7 +140,7 @@ def merge_price_deliveries(existing: DataFrame | None, new_typed: DataFrame) ->
 def read_price_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read headered price CSV files as text lines shaped like ``price_rows``.
 
-    Every cell is read as a string.  Each file keeps its own header layout:
+    Every cell is read as a string and data lines are numbered from 1.  Each file keeps its own header layout:
     ``enforceSchema`` is off, so a file whose header differs fails instead of
     silently swapping columns; read differing layouts separately and combine
     them with ``union_price_feeds``.
@@ -153,8 +153,11 @@ def read_price_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
         *cols,
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("ingested_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_order"),
     )
     for c in HEADER_OF_COLUMN:
         if c not in out.columns:
             out = out.withColumn(c, F.lit(None).cast("string"))
-    return out.withColumn("line_no", F.lit(None).cast("bigint"))
+    in_file = Window.partitionBy("file_path").orderBy("_block", "_order")
+    return out.withColumn("line_no", F.row_number().over(in_file).cast("bigint")).drop("_block", "_order")
