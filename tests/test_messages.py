@@ -24,10 +24,10 @@ def _t(sec):
 # A made-up chat log: quotes, newlines and non-ASCII in content, several calls in one message,
 # a missing arguments text, a null call id, an orphan result and a replaced message id.
 LOG = [
-    (1, 0, "u1", 0, "user", "should I invest in tesla stock for customer id 1264?", None, None, _t(0)),
+    (1, 0, "u1", 0, "user", "would Tesla suit customer id 5501?", None, None, _t(0)),
     (1, 1, "a1", 0, "assistant", "", [("c1", "cat.sch.get_hist_closing_price",
                                                '{"stock_ticker": "TSLA", "yr_duration": 1}'),
-                                              ("c2", "cust_investment_pref", '{"customerID": 1264}'),
+                                              ("c2", "cust_investment_pref", '{"customerID": 5501}'),
                                               ("c3", "finance_stock_quote", None),
                                               (None, "finance_insight_api", '{"query": "TSLA"}')], None, _t(1)),
     (1, 2, "t1", 0, "tool", 'rows "quoted"\nline two — café', None, "c1", _t(3)),
@@ -36,7 +36,7 @@ LOG = [
     (1, 5, "a2", 0, "assistant", "draft answer", None, None, _t(6)),
     (1, 9, "a2", 1, "assistant", "  **Hold**\n\nTesla looks expensive.", None, None, _t(7)),
     (1, 9, "a2", 1, "assistant", "  **Hold**\n\nTesla looks expensive.", None, None, _t(7)),
-    (2, 0, "u2", 0, "user", "how can you assist?", None, None, _t(0)),
+    (2, 0, "u2", 0, "user", "good morning, anyone there?", None, None, _t(0)),
     (2, 1, "a3", 0, "assistant",
      'I can help. <uc_function_call>{"id": "x1", "name": "finance_stock_quote", "arguments": "{\\"query\\": '
      '\\"AMZN\\"}"}</uc_function_call>\n<tool_call_result>{"id": "x1", "content": "ok"}</tool_call_result>'

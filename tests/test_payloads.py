@@ -10,15 +10,15 @@ from stockscope.sources import payloads as pl
 T0 = dt.datetime(2025, 2, 7, 12, 0, 0)
 SCHEMA = "fetch_id bigint, kind string, query string, fetched_at timestamp, http_status int, body string, error string"
 
-# All bodies below are made up for the test.
+# All bodies and their figures are made up for the test.
 QUOTE_JSON = ('{"quoteResponse": {"result": [{"symbol": "TSLA", "longName": "Tesla, Inc.", "currency": "USD", '
-              '"regularMarketPrice": 374.32, "regularMarketTime": 1738875600, "fiftyTwoWeekLow": 138.8, '
-              '"fiftyTwoWeekHigh": 488.54, "trailingPE": 185.30693, "averageAnalystRating": "2.8 - Hold", '
-              '"tradeable": false, "marketCap": 1204007731200}], "error": null}}')
+              '"regularMarketPrice": 210.5, "regularMarketTime": 1735862400, "fiftyTwoWeekLow": 101.25, '
+              '"fiftyTwoWeekHigh": 333.75, "trailingPE": 42.125, "averageAnalystRating": "3.1 - Hold", '
+              '"tradeable": false, "marketCap": 670000000000}], "error": null}}')
 QUOTE_LITERAL = ("{'quoteResponse': {'result': [{'symbol': 'TSLA', 'longName': 'Tesla, Inc.', 'currency': 'USD', "
-                 "'regularMarketPrice': 374.32, 'regularMarketTime': 1738875600, 'fiftyTwoWeekLow': 138.8, "
-                 "'fiftyTwoWeekHigh': 488.54, 'trailingPE': 185.30693, 'averageAnalystRating': '2.8 - Hold', "
-                 "'tradeable': False, 'marketCap': 1204007731200}], 'error': None}}")
+                 "'regularMarketPrice': 210.5, 'regularMarketTime': 1735862400, 'fiftyTwoWeekLow': 101.25, "
+                 "'fiftyTwoWeekHigh': 333.75, 'trailingPE': 42.125, 'averageAnalystRating': '3.1 - Hold', "
+                 "'tradeable': False, 'marketCap': 670000000000}], 'error': None}}")
 INSIGHT_LITERAL = ("{'finance': {'result': {'symbol': 'AMZN', 'reports': [{'id': 'r0', 'summary': 'no provider'}, "
                    "{'id': 'r1', 'provider': 'Other Desk', 'summary': 'other'}, "
                    "{'id': 'r2', 'provider': 'Argus Research', 'summary': \"Amazon's cloud keeps growing\"}, "
@@ -38,7 +38,7 @@ ROWS = [
     (11, "insight", "AMZN", T0, 200, '{"finance": {"result": {"symbol": "AMZN"}, "error": null}}', None),
     (11, "insight", "AMZN", T0, 200, '{"finance": {"result": {"symbol": "AMZN"}, "error": null}}', None),
     (12, "quote", "TSLA,AMZN", T0, 200,
-     '{"quoteResponse": {"result": [{"symbol": "TSLA"}, {"symbol": "AMZN", "regularMarketPrice": "238.83"}], '
+     '{"quoteResponse": {"result": [{"symbol": "TSLA"}, {"symbol": "AMZN", "regularMarketPrice": "77.7"}], '
      '"error": null}}', None),
     (13, "quote", "TSLA", T0, 200, None, None),
     (14, "quote", "TSLA", T0, 200, '{"quoteResponse": {"result": [{"symbol": "X"}], "error": null, "error": null}}',
@@ -77,8 +77,8 @@ def test_literal_quote_equals_json_quote(spark):
     for field in ["symbol", "long_name", "price", "regular_market_time", "low_52w", "high_52w", "trailing_pe",
                   "rating_text", "rating", "tradeable", "market_cap"]:
         assert getattr(a, field) == getattr(b, field), field
-    assert a.rating == 2.8 and a.tradeable is False
-    assert a.regular_market_time == dt.datetime(2025, 2, 6, 21, 0, 0)
+    assert a.rating == 3.1 and a.tradeable is False
+    assert a.regular_market_time == dt.datetime(2025, 1, 3, 0, 0, 0)
     assert len(quotes) == 5
 
 

@@ -92,21 +92,20 @@ def test_lookback_edges(spark):
     assert history.price_history(prices, "NOPE", 1, as_of).count() == 0
 
 
-def test_history_summary_matches_recorded_case(spark):
-    # six of the recorded rows of one ticker (first, last, low and high closes)
-    rows = [("TSLA", dt.date(2024, 1, 4), Decimal("237.93"), 102629300),
-            ("TSLA", dt.date(2024, 1, 5), Decimal("237.49"), 92379400),
-            ("TSLA", dt.date(2024, 1, 8), Decimal("240.45"), 85166600),
-            ("TSLA", dt.date(2024, 1, 25), Decimal("182.63"), 198076800),
-            ("TSLA", dt.date(2024, 1, 29), Decimal("190.93"), 125013100),
-            ("TSLA", dt.date(2024, 1, 30), Decimal("191.59"), 109982300),
-            ("TSLA", dt.date(2024, 1, 3), Decimal("1"), 1)]
-    req = spark.createDataFrame([(1, "TSLA", 1, dt.date(2025, 2, 7)), (2, None, 1, dt.date(2025, 2, 7))],
+def test_history_summary_covers_the_window_only(spark):
+    closes = {4: "50.00", 5: "52.00", 8: "55.50", 25: "40.25", 29: "44.00", 30: "45.00", 3: "1"}  # by day of January 2024
+    rows = [("TSLA", dt.date(2024, 1, day), Decimal(close), 100 * day) for day, close in closes.items()]
+    years = {1: 1, 3: 2_000_000_000, 4: -5}
+    req = spark.createDataFrame([(i, "TSLA", n, dt.date(2025, 2, 7)) for i, n in years.items()] + [(2, None, 1, dt.date(2025, 2, 7))],
                                 "request_id bigint, ticker string, years int, as_of date")
     out = {r.request_id: r for r in history.history_summary(req, _prices(spark, rows)).collect()}
     assert out[1].n_bars == 6 and out[1].stale_days == 374
-    assert round(out[1].pct_change, 4) == -19.4763
+    assert (out[1].low_close, out[1].high_close) == (Decimal("40.25"), Decimal("55.50"))
+    assert round(out[1].pct_change, 4) == -10.0
     assert out[2].n_bars == 0 and out[2].pct_change is None
+    assert out[3].n_bars == 7 and out[4].n_bars == 0
+    found = history.batch_price_history(req, _prices(spark, rows)).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in found} == {1: 6, 3: 7}
 
 
 def test_ema_matches_pandas(spark):

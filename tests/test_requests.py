@@ -17,25 +17,24 @@ SECURITIES = [
 ]
 REQ_SCHEMA = "request_id bigint, customer_id bigint, ticker string, question string, years int, as_of date"
 D = dt.date(2025, 2, 7)
-# Questions are made up for the test; several follow the shape of logged chats.
+# All questions, customers and their ids are made up for the test.
 REQUESTS = [
-    (1, None, None, "how can you assist?", 1, D),
-    (2, None, None, "should I invest in tesla stock for customer id 1264?", 1, D),
-    (3, None, None, "should I invest in amazon stocks for customer 6745?", 1, D),
-    (4, None, None, "What are the current market price, market capitalization, and recent performance of Amazon "
-                    "stock?", 1, D),
+    (1, None, None, "good morning, anyone there?", 1, D),
+    (2, None, None, "would Tesla suit customer id 5501, who likes growth?", 1, D),
+    (3, None, None, "customer 8802 wants in on amazon, good idea?", 1, D),
+    (4, None, None, "Give me price, size and momentum of Amazon, please", 1, D),
     (5, None, None, "teslas are great", 1, D),
     (6, None, None, "buy ACME?", 1, D),
     (7, None, None, "Is ABCD.E good? client: 12", 1, D),
-    (8, None, None, "¿Debería invertir en amazon.com? cliente 3699", 1, D),
+    (8, None, None, "¿Vale la pena comprar amazon.com? cliente 9903", 1, D),
     (9, None, " tsla ", "anything", 1, D),
     (10, 42, None, "tesla or amazon, customer_id=55", 1, D),
     (11, None, None, "amazon web or tesla? CUSTOMER ID: 77", 1, D),
     (12, None, None, "customers 5 like xtesla", 1, D),
 ]
 EXPECTED = {
-    1: (None, "none", None), 2: ("TSLA", "text", 1264), 3: ("AMZN", "text", 6745), 4: ("AMZN", "text", None),
-    5: (None, "none", None), 6: (None, "ambiguous", None), 7: ("ABCD.E", "text", 12), 8: ("AMZN", "text", 3699),
+    1: (None, "none", None), 2: ("TSLA", "text", 5501), 3: ("AMZN", "text", 8802), 4: ("AMZN", "text", None),
+    5: (None, "none", None), 6: (None, "ambiguous", None), 7: ("ABCD.E", "text", 12), 8: ("AMZN", "text", 9903),
     9: ("TSLA", "given", None), 10: ("TSLA", "text", 42), 11: ("AMZN", "text", 77), 12: (None, "none", None),
 }
 
@@ -55,11 +54,11 @@ PROFILE_SCHEMA = ("customer_id bigint, age bigint, gender string, income_range s
                   "updated_at timestamp")
 T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
 PROFILES = [
-    (1264, 41, "Female", "low", "high", "long-term", "savings", ["healthcare"], "dividend", 5575.91, "daily",
+    (5501, 41, "Female", "low", "high", "long-term", "savings", ["healthcare"], "dividend", 4000.5, "daily",
      "years", None, "", T1),
-    (6745, 40, "Female", "low", " Low ", "long-term", "savings", ["Tech "], "blue-chip", 60018.1, "weekly",
+    (8802, 40, "Female", "low", " Low ", "long-term", "savings", ["Tech "], "blue-chip", 72000.25, "weekly",
      "months", '{"avg_return": 1.5, "volatility": 2}', "", T1),
-    (6745, 40, "Female", "low", " Low ", "long-term", "savings", ["Tech "], "blue-chip", 60018.1, "weekly",
+    (8802, 40, "Female", "low", " Low ", "long-term", "savings", ["Tech "], "blue-chip", 72000.25, "weekly",
      "months", '{"avg_return": 1.5, "volatility": 2}', "", T1),
     (7000, 50, "Male", "high", "low", "short-term", "retirement", ["energy"], "growth", 100.0, "daily", "days",
      None, None, T1),
@@ -70,7 +69,7 @@ PROFILES = [
 
 def test_attach_profiles_status(spark):
     prof = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
-    req = spark.createDataFrame([(1, 1264), (2, 6745), (3, 7000), (4, None), (5, 9999)],
+    req = spark.createDataFrame([(1, 5501), (2, 8802), (3, 7000), (4, None), (5, 9999)],
                                 "request_id bigint, customer_id bigint")
     got = {r.request_id: (r.profile_status, r.n_versions, r.risk_tolerance)
            for r in rq.attach_profiles(req, prof).collect()}
@@ -81,8 +80,8 @@ def test_attach_profiles_status(spark):
 def test_preference_fit(spark):
     prof = spark.createDataFrame(PROFILES, PROFILE_SCHEMA)
     sec = spark.createDataFrame(SECURITIES, SEC_SCHEMA)
-    res = spark.createDataFrame([(1, "TSLA", 1264), (2, "AMZN", 6745), (3, "AMZN", None), (4, "ACMA", 7000),
-                                 (5, "ZZZ", 1264)], "request_id bigint, ticker string, customer_id bigint")
+    res = spark.createDataFrame([(1, "TSLA", 5501), (2, "AMZN", 8802), (3, "AMZN", None), (4, "ACMA", 7000),
+                                 (5, "ZZZ", 5501)], "request_id bigint, ticker string, customer_id bigint")
     got = {r.request_id: (r.industry_match, r.type_match) for r in rq.preference_fit(res, sec, prof).collect()}
     assert got == {1: (False, False), 2: (True, True), 3: (None, None), 4: (True, None), 5: (None, None)}
 
