@@ -212,6 +212,62 @@ def build_eval_set(current: DataFrame) -> DataFrame:
                         F.lit(None).cast("string").alias("expected_response"))
 
 
+def _segments(current: DataFrame) -> DataFrame:
+    """Messages with ``seg``, the turn of the latest user message at or before them; earlier ones are left out."""
+    user_turn = F.when(F.col("role") == "user", F.col("turn"))
+    w = (Window.partitionBy("conv_id").orderBy("turn")
+         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return current.select("*", F.max(user_turn).over(w).alias("seg")).where(F.col("seg").isNotNull())
+
+
+def _responses(seg: DataFrame) -> DataFrame:
+    """The first assistant answer after each user message, as the struct ``r``."""
+    answers = seg.where((F.col("role") == "assistant") & (F.col("turn") > F.col("seg"))).select(
+        "conv_id", "seg", "turn", answer_text(F.col("content")).alias("answer"), "message_id")
+    return answers.where(F.col("answer") != "").groupBy("conv_id", "seg").agg(
+        F.min(F.struct("turn", "answer", "message_id")).alias("r"))
+
+
+def corrected_responses(log: DataFrame, current: DataFrame) -> DataFrame:
+    """Examples whose response was edited after it was logged: the last version is what was expected.
+
+    (``conv_id``, ``turn``, ``expected_response``, ``response``), texts without tool blocks.
+    """
+    versions = log.groupBy("conv_id", "message_id").agg(
+        F.min_by("content", "seq").alias("response"), F.max_by("content", "seq").alias("expected_response"),
+        (F.max("seq") > F.min("seq")).alias("edited")).where("edited")
+    examples = _responses(_segments(current)).select("conv_id", F.col("seg").alias("turn"), F.col("r.message_id").alias("message_id"))
+    return examples.join(versions, ["conv_id", "message_id"]).select(
+        "conv_id", "turn", answer_text(F.col("expected_response")).alias("expected_response"),
+        answer_text(F.col("response")).alias("response"))
+
+
+def score_responses(examples: DataFrame) -> DataFrame:
+    """Compare responses with expected ones: the same verdict, and the F1 score of their words.
+
+    ``examples`` has one row per (``conv_id``, ``turn``) with ``expected_response``
+    and ``response``; rows without an expected response are left out.  Words are
+    runs of letters and digits in lower case; each counts as often as both texts
+    hold it, in any order.  Two texts without words agree fully.
+    """
+    key = ["conv_id", "turn"]
+    examples = examples.where(F.col("expected_response").isNotNull())
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.coalesce(side, F.lit("")).alias("text"))
+                      for side in ("expected_response", "response")])
+    words = examples.select(*key, F.inline(sides)).select(
+        *key, "side", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{Nd}]+)"), 1)).alias("word"))
+    expected = F.count_if(F.col("side") == "expected_response")
+    shared = (words.groupBy(*key, "word").agg(F.least(expected, F.count("*") - expected).alias("both"), F.count("*").alias("n"))
+              .groupBy(key).agg((2 * F.sum("both") / F.sum("n")).alias("word_f1")))
+
+    def verdict(text: str) -> Column:
+        return F.coalesce(verdict_of(F.col(text)), F.lit("none"))
+
+    return examples.join(shared, key, "left").select(
+        *key, verdict("expected_response").alias("expected_verdict"), verdict("response").alias("response_verdict"),
+        (verdict("expected_response") == verdict("response")).alias("verdict_match"), F.coalesce("word_f1", F.lit(1.0)).alias("word_f1"))
+
+
 def evaluate_responses(current: DataFrame) -> DataFrame:
     """Per example: response present, verdict first, four tools called, no invented customer id.
 
@@ -220,14 +276,8 @@ def evaluate_responses(current: DataFrame) -> DataFrame:
     segment's first later assistant answer and the calls are those from the
     user turn up to the response.
     """
-    user_turn = F.when(F.col("role") == "user", F.col("turn"))
-    w = (Window.partitionBy("conv_id").orderBy("turn")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    seg = current.select("*", F.max(user_turn).over(w).alias("seg")).where(F.col("seg").isNotNull())
-    answers = seg.where((F.col("role") == "assistant") & (F.col("turn") > F.col("seg"))).select(
-        "conv_id", "seg", "turn", answer_text(F.col("content")).alias("answer"))
-    responses = answers.where(F.col("answer") != "").groupBy("conv_id", "seg").agg(
-        F.min(F.struct("turn", "answer")).alias("r"))
+    seg = _segments(current)
+    responses = _responses(seg)
     inline = extract_tool_blocks(seg.select("conv_id", "turn", "content")).where(
         (F.col("kind") == "call") & F.col("parsed")).select("conv_id", "turn", "name", "arguments")
     logged = _calls(seg).select("conv_id", "turn", "name", "arguments")

@@ -66,6 +66,11 @@ def evaluate_responses(spark: SparkSession, root: str) -> DataFrame:
     return ms.evaluate_responses(current(spark, root))
 
 
+def score_expected_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Score logged responses that were corrected later against their corrections."""
+    return ms.score_responses(ms.corrected_responses(read_table(spark, root, "chat_messages"), current(spark, root)))
+
+
 def eval_pass_rates(spark: SparkSession, root: str) -> DataFrame:
     return ms.eval_pass_rates(ms.evaluate_responses(current(spark, root)))
 

@@ -50,3 +50,9 @@ def reuse(spark: SparkSession, root: str, name: str, tables: tuple[str, ...],
     df._stockscope_stamp = stamp
     _CACHE[key] = df
     return df
+
+
+def forget() -> None:
+    """Release everything that was kept for reuse."""
+    while _CACHE:
+        _CACHE.popitem()[1].unpersist()

@@ -142,3 +142,20 @@ def test_pack_then_unpack_gives_rows_back(spark):
     assert got[(1, 0)] == {"Date": "2024-01-04", "Close": "237.93", "Volume": "0"}
     assert got[(2, 0)] == {"Date": "2024-01-04", "Close": None, "Volume": None}
     assert len([k for k in got if k[0] == 1]) == 3
+
+
+def test_scores_against_expected_responses(spark):
+    rows = [(1, 0, "**Buy** it, now!", "**Buy** NOW: it"), (1, 1, "**Sell** a a b", "a c"), (1, 2, "...", None), (1, 3, None, "x"),
+            (1, 4, "é 1", "")]
+    found = ms.score_responses(spark.createDataFrame(rows, "conv_id long, turn long, expected_response string, response string"))
+    assert {r.turn: tuple(r)[2:] for r in found.collect()} == {
+        0: ("Buy", "Buy", True, 1.0), 1: ("Sell", "none", False, 2 / 6), 2: ("none", "none", True, 1.0), 4: ("none", "none", True, 0.0)}
+
+
+def test_corrected_response_is_the_expected_one(spark):
+    # a made-up log whose answer was edited twice
+    log = [(1, 0, "u", 0, "user", "well?", None, None, _t(0)), (1, 1, "a", 0, "assistant", " first", None, None, _t(1)),
+           (1, 1, "a", 2, "assistant", "last", None, None, _t(2)), (1, 1, "a", 1, "assistant", "middle", None, None, _t(3)),
+           (1, 2, "u2", 0, "user", "and?", None, None, _t(4)), (1, 3, "b", 0, "assistant", "same", None, None, _t(5))]
+    log = spark.createDataFrame(log, SCHEMA)
+    assert [tuple(r) for r in ms.corrected_responses(log, ms.merge_messages(log)).collect()] == [(1, 0, "last", "first")]
