@@ -9,7 +9,6 @@ and partitions, not longer partitions.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,16 +68,10 @@ def rolling_volatility(returns: DataFrame, size: int = 20) -> DataFrame:
 
 def _ema_frame(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("trade_date")
-    close = pdf["close_price"].astype("float64").to_numpy()
+    close = pdf["close_price"].astype("float64")
     out = {"ticker": pdf["ticker"].to_numpy(), "trade_date": pdf["trade_date"].to_numpy()}
     for span in (12, 26):
-        a = 2.0 / (span + 1.0)
-        ema = np.empty_like(close)
-        acc = 0.0
-        for i, x in enumerate(close):
-            acc = x if i == 0 else a * x + (1.0 - a) * acc
-            ema[i] = acc
-        out[f"ema{span}"] = ema
+        out[f"ema{span}"] = close.ewm(span=span, adjust=False).mean().to_numpy()
     frame = pd.DataFrame(out)
     frame["macd"] = frame["ema12"] - frame["ema26"]
     return frame

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from stockscope.functions.parsing import norm_text
 from stockscope.operators import history
 from stockscope.operators.asof import asof_lookup
-from stockscope.operators.joins import broadcast_if_small
 from stockscope.sources.profiles import latest_profile_rows
 
 TOKEN_PATTERN = r"([\p{L}\p{Nd}]+|[^\p{L}\p{Nd}])"
@@ -88,7 +87,7 @@ def resolve_requests(requests: DataFrame, securities: DataFrame) -> DataFrame:
     given = F.upper(F.nullif(F.trim(F.col("ticker")), F.lit("")))
     base = requests.select("request_id", "question", "as_of", "years", "customer_id",
                            given.alias("given_ticker"))
-    dictionary = broadcast_if_small(name_dictionary(securities))
+    dictionary = name_dictionary(securities)
     matches = text_matches(base.where(F.col("given_ticker").isNull()), dictionary)
     best = matches.groupBy("request_id").agg(
         F.min(F.struct(F.col("pos"), (-F.length("name")).alias("neg_len"), F.col("n_tickers"),
