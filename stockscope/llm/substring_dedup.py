@@ -141,6 +141,11 @@ def _unpack(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(docs), np.concatenate(starts)
 
 
+def _document_block(doc: np.ndarray, blocks: int) -> np.ndarray:
+    """The block that collects all places of each document."""
+    return (mix(doc.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % blocks
+
+
 def _later(first: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which places hold a window that also starts at an earlier place of the same arrays."""
     order = np.lexsort((start, doc, second, first))
@@ -166,22 +171,20 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     bitmap = spark.sparkContext.broadcast(repeated_counters(docs, text_col, counters, window, anchor))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, turn = [], 0, 0
+        held, size = [], 0
         repeated = bitmap.value
 
         def rows() -> pa.RecordBatch:
-            """What repeats here needs no hash any more; the first of each window goes to the block of its hash."""
+            """The first of each window goes to the block of its hash; what repeats here needs no hash and goes by document."""
             first, second, doc, start = map(np.concatenate, zip(*held))
             later = _later(first, second, doc, start)
-            block = (first >> np.uint64(33)).astype(np.int64) % blocks
-            order = np.argsort(block, kind="stable")
-            order = order[~later[order]]
-            cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            groups = np.split(order, cuts[1:]) if len(order) else []
+            block = np.where(later, _document_block(doc, blocks), (first >> np.uint64(33)).astype(np.int64) % blocks)
+            order = np.lexsort((later, block))
+            groups = np.split(order, np.flatnonzero(np.diff(2 * block[order] + later[order])) + 1)
             return pa.RecordBatch.from_arrays(
-                [pa.array([turn % blocks, *(int(block[g[0]]) for g in groups)], pa.int32()),
-                 pa.array([b"", *(first[g].tobytes() + second[g].tobytes() for g in groups)], pa.binary()),
-                 pa.array([_pack(doc[later], start[later]), *(_pack(doc[g], start[g]) for g in groups)], pa.binary())],
+                [pa.array([int(block[g[0]]) for g in groups], pa.int32()),
+                 pa.array([b"" if later[g[0]] else first[g].tobytes() + second[g].tobytes() for g in groups], pa.binary()),
+                 pa.array([_pack(doc[g], start[g]) for g in groups], pa.binary())],
                 names=["block", "hashes", "places"])
 
         for batch in batches:
@@ -203,7 +206,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 size += len(at)
                 if size >= FLUSH:
                     yield rows()
-                    held, size, turn = [], 0, turn + 1
+                    held, size = [], 0
         if held:
             yield rows()
 
@@ -217,7 +220,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         later = _later(first, second, doc, start)
         known_doc, known_start = _unpack(list(group["places"][~open_rows]))
         doc, start = np.concatenate([doc[later], known_doc]), np.concatenate([start[later], known_start])
-        target = (mix(doc.astype(np.uint64)) >> np.uint64(33)).astype(np.int64) % blocks
+        target = _document_block(doc, blocks)
         order = np.lexsort((start, doc, target))
         groups = np.split(order, np.flatnonzero(np.diff(target[order])) + 1) if len(order) else []
         return pd.DataFrame({"block": [int(target[g[0]]) for g in groups], "places": [_pack(doc[g], start[g]) for g in groups]})
