@@ -19,16 +19,18 @@ from stockscope.sources.tables import materialize
 
 MIN_SITES = 4
 MIN_WORDS = 3
+MIN_LETTERS = 8
 SKETCH_ERROR = 0.2
 KEY = ["_hash", "_check"]
 
 
 def hashed_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` words: id, site, position and a 96-bit hash of the trimmed line."""
+    """One row per line of at least ``min_words`` words or ``MIN_LETTERS`` letters: id, site, position and a 96-bit hash of the trimmed line."""
     lines = docs.select(F.col(id_col).alias("_id"), F.col(site_col).cast("string").alias("_site"),
                         F.posexplode(F.split(text_col, "\n")).alias("_line", "_text"))
     trimmed = lines.withColumn("_text", F.trim(F.regexp_replace("_text", r"[\x09-\x0D]", " ")))
-    return trimmed.filter(F.size(F.split("_text", " +")) >= min_words).select(
+    long_enough = (F.size(F.split("_text", " +")) >= min_words) | F.col("_text").rlike(rf"(?:\p{{L}}[^\p{{L}}]*+){{{MIN_LETTERS}}}")
+    return trimmed.filter(long_enough).select(
         "_id", "_site", "_line", F.xxhash64("_text").alias("_hash"), F.crc32("_text").alias("_check"))
 
 
@@ -55,7 +57,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
 
     The first occurrence (smallest id, then line) of such a line stays, so no
     content is lost altogether.  Lines of fewer than ``min_words`` words are
-    never removed, as they repeat by chance.  All rows and columns are returned,
+    never removed, as they repeat by chance, unless they have ``MIN_LETTERS``
+    letters: many scripts put no spaces between words.  All rows and columns are returned,
     with ``lines_removed`` added; a document of which every line goes has the
     empty text, and null texts stay null.  Lines are compared without white
     space at their ends.  Ids must be unique and not null.
