@@ -80,7 +80,7 @@ def parse_turns(formatted: str) -> list[Turn]:
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """Every path from a root to a leaf: (``tree_id``, ``leaf_id``, ``message_id``, ``steps`` up from the leaf).
 
-    ``messages`` has ``tree_id``, ``message_id`` (unique in its tree) and
+    ``messages`` has ``tree_id`` (not null), ``message_id`` (unique in its tree) and
     ``parent_id``; a parent that is null or missing makes a root.  Messages
     on a reply cycle, or below one, have no root and are left out.
 
@@ -119,11 +119,14 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
 
     ``messages``: ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text``,
     ``score``.  A path scores the mean of its messages' scores (null: 0); ties go
-    to the smaller leaf id.  Null roles and texts are empty.  Returns ``tree_id``,
+    to the smaller leaf id.  Null roles and texts are empty.  Messages with a null
+    ``tree_id`` make up a tree of their own.  Returns ``tree_id``,
     ``leaf_id``, ``path_score``, ``n_turns``, ``formatted`` and ``loss_spans``
     (start and end of every assistant text in code points).  Other columns are
     ignored; an empty table gives an empty result.
     """
+    kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match a null inside a struct
     content = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
                               F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     paths = root_to_leaf_paths(messages)
@@ -133,7 +136,8 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     chosen = scored.withColumn("_rank", rank).filter(F.col("_rank") <= per_tree).drop("_rank")
     turns = (paths.join(chosen, ["tree_id", "leaf_id"]).join(content.drop("score"), ["tree_id", "message_id"])
              .groupBy("tree_id", "leaf_id", "path_score")
-             .agg(F.array_sort(F.collect_list(F.struct((-F.col("steps")).alias("position"), "role", "text"))).alias("turns")))
+             .agg(F.array_sort(F.collect_list(F.struct((-F.col("steps")).alias("position"), "role", "text"))).alias("turns"))
+             .withColumn("tree_id", F.col("tree_id.tree_id")))
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -143,6 +147,5 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
                 "n_turns": [len(turns) for turns in batch["turns"]], "formatted": [text for text, _ in done],
                 "loss_spans": [[{"start": a, "end": b} for a, b in spans] for _, spans in done]})
 
-    kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
     return turns.mapInPandas(formatted, f"tree_id {kinds['tree_id']}, leaf_id {kinds['message_id']}, path_score double, "
                                         "n_turns long, formatted string, loss_spans array<struct<start: long, end: long>>")

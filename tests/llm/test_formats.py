@@ -46,6 +46,14 @@ def test_best_path_of_a_reply_tree(spark):
     assert chat.best_conversations(messages.limit(0)).collect() == []
 
 
+def test_messages_without_a_tree_make_up_their_own(spark):
+    # invented chat turns
+    rows = [(None, 1, None, "user", "q", 0.0), (None, 2, 1, "assistant", "a", 0.1), (7, 1, None, "user", "other", 0.0)]
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    best = {r.tree_id: [t.text for t in chat.parse_turns(r.formatted)] for r in chat.best_conversations(messages).collect()}
+    assert best == {None: ["q", "a"], 7: ["other"]}
+
+
 def pages(spark):
     """Invented pages: equal payloads above and below the size for revisits, null html, odd addresses, an archive in a page."""
     long = "<p>é" + "x" * 200
