@@ -17,13 +17,23 @@ from stockscope.llm import language, line_dedup, mixing, near_dedup, packing
 from stockscope.session import warehouse_dir
 from stockscope.sources.tables import read_table
 
-MIN_LANGUAGE_SCORE = 0.3
+LANGUAGE_ODDS = 3.0
+
+
+def least_score(languages: int) -> float:
+    """The score at ``LANGUAGE_ODDS`` times the odds of a guess among ``languages``; 0 where there is no choice."""
+    return LANGUAGE_ODDS / (LANGUAGE_ODDS + languages - 1) if languages > 1 else 0.0
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that fit no language; name the language where it is missing."""
-    tagged = language.predict_languages(docs, language.fit_languages(docs))
-    known = tagged.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    """Drop documents without letters and those that fit no language; name the language where it is missing.
+
+    Where no document names its language, all with letters stay, as undetermined.
+    """
+    net = language.fit_languages(docs)
+    tagged = language.predict_languages(docs, net)
+    fits = (F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= least_score(len(net.languages)))
+    known = tagged.filter(fits if net.languages else F.col("text").rlike(r"\p{L}"))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
