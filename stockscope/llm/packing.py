@@ -11,9 +11,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections import ChainMap
-from collections.abc import Iterator
-from itertools import filterfalse, islice
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockscope.llm.words import text_slices, word_hashes
 from stockscope.sources.tables import materialize
 
 CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 32_768
 CACHED_WORDS = 1_000_000
+BATCH_PIECES = 1000
 PIECE_TYPES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -34,7 +34,7 @@ class WordTokenizer:
     """Token ids of texts, for lower-casing tokenizers that never join characters across a space.
 
     A text's ids are then those of its words in turn, so ids are kept per word.
-    At most ``cached_words`` words are kept; others are encoded when they occur.
+    At most ``cached_words`` words are kept, by 64-bit hash; others are encoded when they occur.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
@@ -44,7 +44,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.cached_words = cached_words
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.known: dict[int, bytes] = {}
 
     @classmethod
     def of_worker(cls, path: str) -> WordTokenizer:
@@ -69,28 +69,52 @@ class WordTokenizer:
         raw = np.array(encoded.ids, dtype="<u4").tobytes()
         return plain | {w: raw[a:b] for w, a, b in zip(words, [0, *ends[:-1]], ends)}
 
-    def encode_texts(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text.  Only A-Z are lower-cased here; the tokenizer does the rest word by word."""
-        split = [text.encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        known = self.known
-        unknown: set[bytes] = set()
-        for words in split:
-            unknown.update(filterfalse(known.__contains__, words))
-        if unknown:
+    def ids_of(self, hashes: list[int], spelling: Callable[[int], bytes]) -> list[bytes]:
+        """Ids of distinct words, given their hashes; ``spelling`` gives the lower-case word at a place."""
+        found = [self.known.get(h) for h in hashes]
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            words = [spelling(i) for i in missing]
             # a full stop or comma after a letter or digit is always a token of its own
-            stems = {w: w[:-1] for w in unknown if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
-            plain = unknown.difference(stems).union(stems.values(), {b".", b","})
-            new = self.encode_words([w for w in plain if w not in known])
-            new |= {w: (new.get(stem) or known[stem]) + (new.get(w[-1:]) or known[w[-1:]]) for w, stem in stems.items()}
-            room = self.cached_words - len(known)
-            known.update(new if len(new) <= room else islice(new.items(), max(0, room)))
-            if len(new) > room:
-                known = ChainMap(new, known)
-        ids = [b"".join(map(known.__getitem__, words)) for words in split]
-        for i, text in enumerate(texts):
-            if "<|" in text:  # special tokens are matched before lower-casing
-                ids[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return ids
+            stems = [w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else w for w in words]
+            encoded = self.encode_words([*set(stems), b".", b","])
+            for i, word, stem in zip(missing, words, stems):
+                found[i] = encoded[stem] + (encoded[word[-1:]] if stem is not word else b"")
+            room = self.cached_words - len(self.known)
+            self.known.update((hashes[i], found[i]) for i in missing[:max(0, room)])
+        return found
+
+    def encode_column(self, column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
+        """Ids of every text of a column, null being empty, as little-endian 32-bit integers.
+
+        Each distinct word of a stretch of documents is encoded once; numpy puts the
+        ids of all its occurrences together.  Only A-Z are lower-cased here; the
+        tokenizer does the rest word by word.
+        """
+        for words in text_slices(column):
+            which, distinct = pd.factorize(word_hashes(words, fold_case=True))
+            first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
+            data, start, end = words.data, words.start[first], words.end[first]
+            parts = self.ids_of(distinct.tolist(), lambda i: data[start[i]:end[i]].tobytes().lower())
+            sizes = np.array([len(part) // 4 for part in parts], dtype=np.int64)
+            ids = np.frombuffer(b"".join(parts), dtype="<u4")
+            count = sizes[which]
+            through = np.concatenate([[0], np.cumsum(count)])
+            place = np.repeat((np.cumsum(sizes) - sizes)[which] - through[:-1], count) + np.arange(through[-1])
+            ids = ids[place]
+            bounds = through[np.searchsorted(words.doc, np.arange(words.rows + 1))].tolist()
+            special = b"<|" in data.tobytes()
+            for row in range(words.rows):
+                text = column[words.first_row + row].as_py() if special else None
+                if text and "<|" in text:  # special tokens are matched before lower-casing
+                    yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                else:
+                    yield ids[bounds[row]:bounds[row + 1]].tobytes()
+
+
+def default_tokenizer() -> str:
+    """The word vocabulary in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
@@ -104,26 +128,29 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     ``ids_crc32`` is their checksum.  ``tokenizer_path`` defaults to the word
     vocabulary in the folder named by TOKENIZER_DIR.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer_path or default_tokenizer()
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * keep_ids
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names=names)
+
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of_worker(path)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                texts = [text or "" for text in batch.column(1).to_pylist()]
-                rows = []
-                for doc, ids in zip(batch.column(0).to_pylist(), tokenizer.encode_texts(texts)):
-                    ids += end
-                    for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[first:first + 4 * capacity]
-                        row = (doc, piece, first // 4, len(part) // 4, zlib.crc32(part))
-                        rows.append((*row, part) if keep_ids else row)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names=names)
+        for batch in batches:
+            rows: list[tuple] = []
+            for doc, ids in zip(batch.column(0), tokenizer.encode_column(batch.column(1))):
+                ids += end
+                for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[first:first + 4 * capacity]
+                    row = (doc.as_py(), piece, first // 4, len(part) // 4, zlib.crc32(part))
+                    rows.append((*row, part) if keep_ids else row)
+                if len(rows) >= BATCH_PIECES:
+                    yield as_batch(rows)
+                    rows = []
+            if rows:
+                yield as_batch(rows)
 
     return docs.select(id_col, text_col).mapInArrow(pieces, PIECE_TYPES + ", ids binary" * keep_ids)
 
