@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, substring_dedup, warc
+from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, substring_dedup, token_records, warc
 from stockscope.session import warehouse_dir
 from stockscope.sources.tables import read_table
 
@@ -105,3 +105,12 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(read_table(spark, root, "pages"), path)
     records = warc.read_archives(spark, path).filter("record_type != 'gap'")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_records_read_back(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents to record files under the warehouse folder and report what they hold."""
+    path = f"{warehouse_dir(spark)}/token_records/{uuid.uuid4().hex}"
+    token_records.write_token_records(read_table(spark, root, "documents"), path)
+    records = token_records.read_token_records(spark, path).select("file", "offset", F.crc32("ids").alias("ids_crc32"))
+    index = spark.read.parquet(f"{path}/index")
+    return index.join(records, ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
