@@ -9,9 +9,10 @@ stock, so later pieces find a sequence that they fill exactly.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,21 @@ CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 32_768
 CACHED_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
 BATCH_PIECES = 1000
+#: ASCII punctuation without the apostrophe, which also begins contractions.
+PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Byte-level vocabularies write the bytes that Latin-1 doesn't print as the letters from U+0100 on, in turn.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 PIECE_TYPES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+def _split(ids: list[int], bounds: list[int]) -> list[bytes]:
+    """Stretches of ``ids`` between ``bounds``, as little-endian 32-bit integers."""
+    raw = np.array(ids, dtype="<u4").tobytes()
+    return [raw[4 * a:4 * b] for a, b in pairwise(bounds)]
+
+
 class WordTokenizer:
     """Token ids of texts, for lower-casing tokenizers that never join characters across a space.
 
@@ -53,33 +65,43 @@ class WordTokenizer:
             cls.in_worker = cls(path)
         return cls.in_worker
 
-    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of each word as little-endian 32-bit integers."""
-        # words of a-z alone need no normalizing or splitting, which take most of the time
-        plain = {}
-        for word in filter(bytes.isalpha, words):
-            ids = [token.id for token in self.model.tokenize(word.decode())]
-            plain[word] = struct.pack(f"<{len(ids)}I", *ids)
-        words = [w for w in words if w not in plain]
-        if not words:
-            return plain
-        encoded = self.tokenizer.encode([w.decode() for w in words], is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoded.word_ids, dtype=np.int64)
-        ends = (np.searchsorted(owners, np.arange(len(words)), "right") * 4).tolist()
-        raw = np.array(encoded.ids, dtype="<u4").tobytes()
-        return plain | {w: raw[a:b] for w, a, b in zip(words, [0, *ends[:-1]], ends)}
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, given in lower case, as little-endian 32-bit integers."""
+        tokenize, ids, bounds, rest = self.model.tokenize, [], [0], []
+        for place, word in enumerate(words):
+            letters = word
+            if not word.isalpha():
+                text = word.decode()
+                if text.isalpha() and text.lower() == text and is_normalized("NFC", text):
+                    letters = word.decode("latin-1").translate(BYTE_LETTERS).encode()
+                else:
+                    rest.append(place)
+                    letters = b""
+            if letters:  # needs no normalizing or splitting, which take most of the time
+                ids += [token.id for token in tokenize(letters.decode())]
+            bounds.append(len(ids))
+        found = _split(ids, bounds)
+        if rest:
+            encoded = self.tokenizer.encode([words[i].decode() for i in rest], is_pretokenized=True, add_special_tokens=False)
+            ends = np.searchsorted(np.array(encoded.word_ids, dtype=np.int64), np.arange(len(rest)), "right").tolist()
+            for place, part in zip(rest, _split(encoded.ids, [0, *ends])):
+                found[place] = part
+        return found
 
     def ids_of(self, hashes: list[int], spelling: Callable[[int], bytes]) -> list[bytes]:
         """Ids of distinct words, given their hashes; ``spelling`` gives the lower-case word at a place."""
-        found = [self.known.get(h) for h in hashes]
+        found = list(map(self.known.get, hashes))
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
+            # a run of punctuation after a letter or digit is split off by the tokenizer, too
             words = [spelling(i) for i in missing]
-            # a full stop or comma after a letter or digit is always a token of its own
-            stems = [w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalnum() else w for w in words]
-            encoded = self.encode_words([*set(stems), b".", b","])
-            for i, word, stem in zip(missing, words, stems):
-                found[i] = encoded[stem] + (encoded[word[-1:]] if stem is not word else b"")
+            stems = [word.rstrip(PUNCTUATION) for word in words]
+            stems = [stem if stem[-1:].isalnum() else word for stem, word in zip(stems, words)]
+            tails = [word[len(stem):] for stem, word in zip(stems, words)]
+            kinds = [*set(tails)]
+            tail_ids = dict(zip(kinds, self.encode_words(kinds)))
+            for i, ids, tail in zip(missing, self.encode_words(stems), tails):
+                found[i] = ids + tail_ids[tail]
             room = self.cached_words - len(self.known)
             self.known.update((hashes[i], found[i]) for i in missing[:max(0, room)])
         return found
@@ -91,19 +113,19 @@ class WordTokenizer:
         ids of all its occurrences together.  Only A-Z are lower-cased here; the
         tokenizer does the rest word by word.
         """
-        for words in text_slices(column):
+        for words in text_slices(column, SLICE_BYTES):
             which, distinct = pd.factorize(word_hashes(words, fold_case=True))
             first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))
-            data, start, end = words.data, words.start[first], words.end[first]
-            parts = self.ids_of(distinct.tolist(), lambda i: data[start[i]:end[i]].tobytes().lower())
-            sizes = np.array([len(part) // 4 for part in parts], dtype=np.int64)
+            data, start, end = words.data.tobytes(), words.start[first].tolist(), words.end[first].tolist()
+            parts = self.ids_of(distinct.tolist(), lambda i: data[start[i]:end[i]].lower())
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
             ids = np.frombuffer(b"".join(parts), dtype="<u4")
             count = sizes[which]
             through = np.concatenate([[0], np.cumsum(count)])
             place = np.repeat((np.cumsum(sizes) - sizes)[which] - through[:-1], count) + np.arange(through[-1])
             ids = ids[place]
             bounds = through[np.searchsorted(words.doc, np.arange(words.rows + 1))].tolist()
-            special = b"<|" in data.tobytes()
+            special = b"<|" in data
             for row in range(words.rows):
                 text = column[words.first_row + row].as_py() if special else None
                 if text and "<|" in text:  # special tokens are matched before lower-casing

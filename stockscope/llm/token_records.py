@@ -7,7 +7,8 @@ bytes  content
 =====  ==========================================================
 8      length of the payload, little-endian
 4      masked checksum of those eight bytes
-n      payload: the document's id (8 bytes), then its token ids (4 bytes each)
+n      payload: the document's id (8 bytes), the width of a token id (4 bytes:
+       2 for vocabularies of up to 65,536 ids, else 4), then the token ids
 4      masked checksum of the payload
 =====  ==========================================================
 
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from stockscope.llm.packing import END_ID, WordTokenizer, default_tokenizer
 
 FILE_BYTES = 32 << 20
-HEAD, DOC_ID, CHECKSUM = "<QI", "<q", "<I"
-HEAD_BYTES, CHECKSUM_BYTES = 12, 4
+HEAD, DOCUMENT, CHECKSUM = "<QI", "<qI", "<I"
+HEAD_BYTES, DOCUMENT_BYTES, CHECKSUM_BYTES = 12, 12, 4
 NO_ID = -(1 << 63)
 RECORD_TYPES = "file string, offset long, size long, doc_id long, n_tokens long"
 BATCH_ROWS = 1000
@@ -63,6 +64,18 @@ def read_frame(data: memoryview, at: int) -> tuple[memoryview, int]:
     return payload, start + length + CHECKSUM_BYTES
 
 
+def pack_document(doc_id: int | None, ids: bytes, width: int) -> bytes:
+    """A record's payload from little-endian 32-bit token ids."""
+    ids = ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    return struct.pack(DOCUMENT, NO_ID if doc_id is None else doc_id, width) + ids
+
+
+def unpack_document(payload: memoryview) -> tuple[int | None, np.ndarray]:
+    """Document id and token ids of a record's payload."""
+    doc_id, width = struct.unpack_from(DOCUMENT, payload)
+    return None if doc_id == NO_ID else doc_id, np.frombuffer(payload[DOCUMENT_BYTES:], f"<u{width}")
+
+
 def write_token_records(docs: DataFrame, path: str, tokenizer_path: str | None = None, end_id: int = END_ID,
                         file_bytes: int = FILE_BYTES, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Tokenize documents and write them in ascending id order to ``path``/records, their index to ``path``/index.
@@ -82,11 +95,12 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_path: str | None =
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of_worker(vocabulary)
+        width = 2 if max(end_id + 1, tokenizer.tokenizer.get_vocab_size()) <= 1 << 16 else 4
         frames: list[bytes] = []
         size = 0
         for batch in batches:
             for doc, ids in zip(batch.column(0), tokenizer.encode_column(batch.column(1))):
-                record = frame(struct.pack(DOC_ID, doc.as_py() if doc.is_valid else NO_ID) + ids + end)
+                record = frame(pack_document(doc.as_py(), ids + end, width))
                 if frames and size + len(record) > file_bytes:
                     yield pa.RecordBatch.from_arrays([pa.array([b"".join(frames)], pa.binary())], names=["content"])
                     frames, size = [], 0
@@ -118,9 +132,9 @@ def read_token_records(spark: SparkSession, path: str, keep_ids: bool = True) ->
                 data, at, rows = memoryview(content.as_buffer()), 0, []
                 while at < len(data) - 1:
                     payload, after = read_frame(data, at)
-                    doc = struct.unpack_from(DOC_ID, payload)[0]
-                    row = (name.as_py(), at, after - at, None if doc == NO_ID else doc, (len(payload) - 8) // 4)
-                    rows.append((*row, bytes(payload[8:])) if keep_ids else row)
+                    doc_id, ids = unpack_document(payload)
+                    row = (name.as_py(), at, after - at, doc_id, len(ids))
+                    rows.append((*row, ids.astype("<u4").tobytes()) if keep_ids else row)
                     at = after
                     if len(rows) == BATCH_ROWS or at >= len(data) - 1:
                         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)

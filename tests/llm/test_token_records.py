@@ -46,7 +46,8 @@ def test_records_hold_all_ids_in_order_and_can_be_read_by_index(spark, tmp_path)
             file.seek(r.offset)
             payload, end = token_records.read_frame(memoryview(file.read(r.size)), 0)
         assert end == r.size
-        found.append((r.doc_id, r.start, np.frombuffer(payload[8:], "<u4").tolist()))
+        doc_id, ids = token_records.unpack_document(payload)
+        found.append((doc_id, r.start, ids.tolist()))
     assert sorted(found, key=lambda r: r[1]) == want
     again = token_records.with_starts(token_records.read_token_records(spark, path)).collect()
     assert sorted(((r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in again), key=lambda r: r[1]) == want
