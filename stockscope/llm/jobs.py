@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, substring_dedup, token_records, warc
+from stockscope.llm import chat, exact_dedup, language, line_dedup, mixing, near_dedup, nearest, packing, periodic_runs, \
+    prefix_trie, substring_dedup, token_records, warc
 from stockscope.session import warehouse_dir
 from stockscope.sources.tables import read_table
 
@@ -114,3 +115,21 @@ def token_records_read_back(spark: SparkSession, root: str) -> DataFrame:
     records = token_records.read_token_records(spark, path).select("file", "offset", F.crc32("ids").alias("ids_crc32"))
     index = spark.read.parquet(f"{path}/index")
     return index.join(records, ["file", "offset"]).select("doc_id", "start", "n_tokens", "ids_crc32", "file", "offset")
+
+
+def periodic_run_digests(documents: DataFrame) -> DataFrame:
+    """Runs of periodic words in every document: their number, the longest one, and digests of all runs and of the words kept."""
+    found = periodic_runs.collapse_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("_longest.col2")).alias("start"),
+        F.col("_longest.length"), (-F.col("_longest.col3")).alias("period"),
+        F.floor(1000 * F.col("_longest.length") / -F.col("_longest.col3")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(words, 256).alias("collapsed_sha256"))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of all conversation openings, with the words that storing each shared turn once would save."""
+    return prefix_trie.prefix_trie(turns, conversations)
