@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockscope.llm.batches import row_batches
 from stockscope.llm.words import text_slices, word_hashes
 from stockscope.sources.tables import materialize
 
 CAPACITY = 4096
 END_ID = 1
 GROUP_PIECES = 32_768
-CACHED_WORDS = 1_000_000
-SLICE_BYTES = 4 << 20
-BATCH_PIECES = 1000
+CACHED_WORDS = 500_000
+SLICE_BYTES = 2 << 20
 #: ASCII punctuation without the apostrophe, which also begins contractions.
 PUNCTUATION = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Byte-level vocabularies write the bytes that Latin-1 doesn't print as the letters from U+0100 on, in turn.
@@ -151,28 +151,22 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
     vocabulary in the folder named by TOKENIZER_DIR.
     """
     path = tokenizer_path or default_tokenizer()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()] + [pa.binary()] * keep_ids
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+    schema = pa.schema(kinds | ({"ids": pa.binary()} if keep_ids else {}))
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names=names)
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = WordTokenizer.of_worker(path)
         for batch in batches:
-            rows: list[tuple] = []
             for doc, ids in zip(batch.column(0), tokenizer.encode_column(batch.column(1))):
                 ids += end
                 for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[first:first + 4 * capacity]
                     row = (doc.as_py(), piece, first // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, part) if keep_ids else row)
-                if len(rows) >= BATCH_PIECES:
-                    yield as_batch(rows)
-                    rows = []
-            if rows:
-                yield as_batch(rows)
+                    yield (*row, part) if keep_ids else row
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches(rows(batches), schema)
 
     return docs.select(id_col, text_col).mapInArrow(pieces, PIECE_TYPES + ", ids binary" * keep_ids)
 

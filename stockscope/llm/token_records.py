@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockscope.llm.batches import row_batches
 from stockscope.llm.packing import END_ID, WordTokenizer, default_tokenizer
 
 FILE_BYTES = 32 << 20
@@ -36,7 +37,6 @@ HEAD, DOCUMENT, CHECKSUM = "<QI", "<qI", "<I"
 HEAD_BYTES, DOCUMENT_BYTES, CHECKSUM_BYTES = 12, 12, 4
 NO_ID = -(1 << 63)
 RECORD_TYPES = "file string, offset long, size long, doc_id long, n_tokens long"
-BATCH_ROWS = 1000
 
 
 def masked_checksum(data: bytes) -> int:
@@ -123,22 +123,22 @@ def read_token_records(spark: SparkSession, path: str, keep_ids: bool = True) ->
     ``ids`` are little-endian 32-bit integers.  Every checksum is tested; a damaged
     file fails with the place of the damage.
     """
-    names = ["file", "offset", "size", "doc_id", "n_tokens"] + ["ids"] * keep_ids
-    kinds = [pa.string(), *[pa.int64()] * 4] + [pa.binary()] * keep_ids
+    fields = [("file", pa.string()), *[(name, pa.int64()) for name in ("offset", "size", "doc_id", "n_tokens")]]
+    schema = pa.schema(fields + [("ids", pa.binary())] * keep_ids)
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                data, at, rows = memoryview(content.as_buffer()), 0, []
+                data, at = memoryview(content.as_buffer()), 0
                 while at < len(data) - 1:
                     payload, after = read_frame(data, at)
                     doc_id, ids = unpack_document(payload)
                     row = (name.as_py(), at, after - at, doc_id, len(ids))
-                    rows.append((*row, ids.astype("<u4").tobytes()) if keep_ids else row)
+                    yield (*row, ids.astype("<u4").tobytes()) if keep_ids else row
                     at = after
-                    if len(rows) == BATCH_ROWS or at >= len(data) - 1:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names=names)
-                        rows = []
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches(rows(batches), schema)
 
     files = spark.read.format("binaryFile").load(f"{path}/records").select("path", "content")
     return files.mapInArrow(records, RECORD_TYPES + ", ids binary" * keep_ids)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockscope.llm.batches import row_batches
 from stockscope.llm.skew import join_group_values
 
 VERSION = b"WARC/1.1"
@@ -177,9 +178,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     A gap row has the position, ``gap_bytes`` and ``reason``; the rows around it
     are the records that could be recovered.
     """
-    columns = [part.split()[0] for part in ROW_TYPES.split(", ")]
-    kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(),
-             pa.binary(), pa.int64(), pa.string()]
+    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in map(str.split, ROW_TYPES.split(", "))])
 
     def page(uri: str | None) -> int | None:
         found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
@@ -196,13 +196,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 page(fields.get("warc-refers-to")), digest, size, payload, None, None)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for archive, content in zip(batch.column(0), batch.column(1)):
-                rows = [row(archive.as_py(), at, item) for at, item in salvage(content.as_py())]
-                for first in range(0, len(rows), 1000):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(values, kind) for values, kind in zip(zip(*rows[first:first + 1000]), kinds)],
-                        names=columns)
+        return row_batches((row(archive.as_py(), at, item) for batch in batches for archive, content in zip(*batch.columns)
+                            for at, item in salvage(content.as_py())), schema)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(records, ROW_TYPES)
