@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockscope.operators import analytics, history
-from stockscope.plans.shared import reuse
+from stockscope.plans.shared import input_state, reuse
 from stockscope.sources import price_files
-from stockscope.sources.tables import materialize, read_output, read_table, table_exists, write_table
+from stockscope.sources.tables import read_parts, read_table, replace_parts, table_path, write_table
+from stockscope.streaming.sources import run_to_end, table_stream
 
 PRICES_TABLE = "prices"
 TYPED_PRICES_TABLE = "prices_typed"
@@ -64,30 +65,64 @@ def overwrite_prices_table(spark: SparkSession, root: str, name: str = "prices_s
     return write_table(price_files.typed_prices(_lines(spark, root)), name, fmt=fmt)
 
 
-# Bumped whenever the typed layout of the current prices table changes.
-PRICES_LAYOUT_VERSION = 1
+# Bumped whenever the layout of the stored prices changes.
+PRICES_LAYOUT_VERSION = 2
+PRICE_GROUPS = 16
+#: Input state up to which the stored prices of a session and folder are merged.
+_MERGED: dict[tuple, tuple] = {}
 
 
-def prices_table_name(root: str) -> str:
-    """The current prices table fed by the landing folder ``root`` (one table per folder)."""
-    return f"{PRICES_TABLE}_v{PRICES_LAYOUT_VERSION}_{zlib.crc32(root.rstrip('/').encode()):08x}"
+def _price_groups(spark: SparkSession) -> int:
+    return int(spark.conf.get("stockscope.price_groups", str(PRICE_GROUPS)))
 
 
-def upsert_price_deliveries(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the landed deliveries into the current prices table and return it.
+def prices_table_name(spark: SparkSession, root: str) -> str:
+    """The current prices table fed by the landing folder ``root`` (one table per folder and number of groups)."""
+    return f"{PRICES_TABLE}_v{PRICES_LAYOUT_VERSION}_{zlib.crc32(root.rstrip('/').encode()):08x}_{_price_groups(spark)}"
 
-    The merge unions the stored table (if any) with the new typed lines and
-    keeps the latest delivery per (ticker, trade_date).  It is idempotent, so a
-    repeated run or a restart leaves the table unchanged.  The merged result is
-    checkpointed before it replaces the table it was read from.
+
+def merge_deliveries(spark: SparkSession, root: str) -> str:
+    """Merge landed price files that are new since the last run into the stored prices; returns the table's name.
+
+    Stored prices lie in groups of tickers, sorted by ticker and day.  A stream's
+    checkpoint knows which landed files were read.  New lines are reduced to the
+    latest delivery per ticker and day and merged with the stored rows of their
+    groups only; files of other groups stay untouched.  After a stop the same
+    files are merged again, which changes nothing.
     """
-    name = table or prices_table_name(root)
-    typed = price_files.ingest_price_files(_lines(spark, root))
-    existing = read_output(spark, name) if table_exists(spark, name) else None
-    merged = price_files.merge_price_deliveries(existing, typed)
-    if existing is not None:
-        merged = materialize(merged)
-    return write_table(merged, name).drop("line_no")
+    name, groups = prices_table_name(spark, root), _price_groups(spark)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        group = F.pmod(F.crc32("ticker"), F.lit(groups)).cast("int").alias("price_group")
+        new = price_files.latest_delivery_wins(price_files.ingest_price_files(batch)).persist()
+        touched = [row[0] for row in new.select(group).distinct().collect()]
+        if touched:
+            merged = price_files.merge_price_deliveries(read_parts(new.sparkSession, name, touched), new)
+            in_order = merged.select("*", group).repartitionByRange("price_group", "ticker", "trade_date") \
+                .sortWithinPartitions("price_group", "ticker", "trade_date")
+            replace_parts(in_order, name, "price_group")
+        new.unpersist()
+
+    lines = table_stream(spark, root, "price_rows", batch_bytes=None)
+    run_to_end(lines.writeStream.foreachBatch(merge), f"{table_path(spark, name)}/_stream")
+    return name
+
+
+def stored(spark: SparkSession, root: str, ticker: str | None = None) -> DataFrame:
+    """The stored current prices (of one ticker's group, if given), merged up to the landed files first."""
+    key, state = (spark.sparkContext.applicationId, prices_table_name(spark, root)), input_state(spark, root, ("price_rows",))
+    if _MERGED.get(key) != state:
+        merge_deliveries(spark, root)
+        _MERGED[key] = state
+    group = None if ticker is None else [zlib.crc32(ticker.encode()) % _price_groups(spark)]
+    found = read_parts(spark, key[1], group)
+    return (found if found is not None else spark.createDataFrame([], price_files.CURRENT_SCHEMA)).drop("line_no")
+
+
+def upsert_price_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Merge new deliveries into the stored prices and return all current rows."""
+    merge_deliveries(spark, root)
+    return stored(spark, root)
 
 
 def distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -96,19 +131,19 @@ def distinct_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_ticker(spark: SparkSession, root: str, ticker: str = "LMDA") -> DataFrame:
-    return history.filter_ticker(current(spark, root), ticker).select(
+    return history.filter_ticker(stored(spark, root, ticker), ticker).select(
         "ticker", "trade_date", "close_price", "volume")
 
 
 def filter_lookback(spark: SparkSession, root: str, years: int = 2, as_of: str = "2021-03-31",
                     include_future: bool = False) -> DataFrame:
-    rows = history.filter_lookback(current(spark, root), years, as_of, include_future=include_future)
+    rows = history.filter_lookback(stored(spark, root), years, as_of, include_future=include_future)
     return rows.select("ticker", "trade_date", "close_price", "volume")
 
 
 def price_history(spark: SparkSession, root: str, ticker: str = "QVRN", years: int = 1,
                   as_of: str = "2024-06-28") -> DataFrame:
-    return history.price_history(current(spark, root), ticker, years, as_of)
+    return history.price_history(stored(spark, root, ticker), ticker, years, as_of)
 
 
 def batch_price_history(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 _CACHE: dict[tuple, DataFrame] = {}
 
 
-def _fingerprint(spark: SparkSession, root: str, tables: tuple[str, ...]) -> tuple:
+def input_state(spark: SparkSession, root: str, tables: tuple[str, ...]) -> tuple:
+    """Sizes and modification times of input tables: what changes when they do."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -40,7 +41,7 @@ def reuse(spark: SparkSession, root: str, name: str, tables: tuple[str, ...],
           build: Callable[[], DataFrame]) -> DataFrame:
     """The persisted result of ``build`` for these input tables, built once per session and input state."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"), name)
-    stamp = _fingerprint(spark, root, tables)
+    stamp = input_state(spark, root, tables)
     hit = _CACHE.get(key)
     if hit is not None and getattr(hit, "_stockscope_stamp", None) == stamp:
         return hit

@@ -23,35 +23,14 @@ from stockscope.functions.jsontext import vpath, vtext
 from stockscope.streaming import events as ev
 from stockscope.streaming import state as st
 from stockscope.streaming.sinks import ChangeLog
+from stockscope.streaming.sources import run_to_end, table_stream
 from stockscope.functions.parsing import utc_minute_micros
 
-# How much of a table one micro-batch takes.
-BATCH_BYTES = 1 << 30
-
 
 def _tag(root: str) -> str:
     return format(zlib.crc32(root.rstrip("/").encode()), "08x")
 
 
-def _source(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of ``root`` read as a file stream (new files are picked up as they land).
-
-    A table stored as a folder of Parquet files is streamed from that folder;
-    a table stored as one file is streamed from its parent folder, filtered to
-    that file name.
-    """
-    folder = root.rstrip("/")
-    path = f"{folder}/{table}.parquet"
-    schema = spark.read.parquet(path).schema
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    is_folder = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    if is_folder:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
-
-
 # Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.
 LAYOUT_VERSION = 3
 
@@ -61,13 +40,6 @@ def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return stream_checkpoint(spark, key), f"{warehouse_dir(spark)}/streams/{key}"
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # ---------------------------------------------------------------- prices
 
 def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +58,7 @@ def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
                                                   "file_path:string, line_no:bigint, close_price:decimal(18,6), "
                                                   "volume:bigint>")
     quarantine = f"{base}/quarantine"
-    lines = _source(spark, root, "price_rows")
+    lines = table_stream(spark, root, "price_rows")
     winner = F.max(F.struct("ingested_at", "file_path", "line_no", "close_price", "volume")).alias("w")
     current = (price_files.ingest_price_files(lines).where(F.col("trade_date").isNotNull())
                .groupBy("ticker", "trade_date").agg(winner))
@@ -95,8 +67,8 @@ def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
         price_files.quarantine_price_rows(batch).where(F.col("reason") == "no_ticker") \
             .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
 
-    _run(current.writeStream.outputMode("update").foreachBatch(changes.write), checkpoint + "/merge")
-    _run(lines.writeStream.foreachBatch(quarantine_batch), checkpoint + "/quarantine")
+    run_to_end(current.writeStream.outputMode("update").foreachBatch(changes.write), checkpoint + "/merge")
+    run_to_end(lines.writeStream.foreachBatch(quarantine_batch), checkpoint + "/quarantine")
     latest = changes.read(["ticker", "trade_date"])
     return latest.select("ticker", "trade_date", "w.close_price", "w.volume", "w.file_path", "w.ingested_at")
 
@@ -116,13 +88,13 @@ def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """
     checkpoint, base = _names(spark, "stream_latest_quotes", root)
     table = ChangeLog(spark, f"{base}/latest", LATEST_QUOTE_SCHEMA)
-    quotes = pl.flatten_quotes(pl.classify_payloads(_source(spark, root, "api_payloads")))
+    quotes = pl.flatten_quotes(pl.classify_payloads(table_stream(spark, root, "api_payloads")))
     best = quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max(F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("neg_pos"), "price", "trailing_pe",
                        "rating")).alias("b"))
     updates = best.select("symbol", "b.fetch_id", "b.fetched_at", "b.price", "b.trailing_pe", "b.rating")
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     return table.read(["symbol"])
 
 
@@ -151,7 +123,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
             new = new.join(known.where(F.col("batch") != batch_id), "event_id", "left_anti")
         new.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
-    _run(_source(spark, root, "agent_events").writeStream.foreachBatch(append), checkpoint)
+    run_to_end(table_stream(spark, root, "agent_events").writeStream.foreachBatch(append), checkpoint)
     return spark.readStream.schema(f"{EVENT_SCHEMA}, batch int").parquet(log).select(names)
 
 
@@ -166,9 +138,9 @@ def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
         "event_id", "conv_id", "seq", F.col("msg_index").cast("int").alias("msg_index"),
         ev.render_item(F.col("item")).alias("chunk"))
     bad = parsed.where(F.col("doc").isNull()).select("event_id", "conv_id", "seq", "received_at", "event")
-    _run(chunks.writeStream.format("parquet").option("path", f"{base}/chunks").outputMode("append"),
+    run_to_end(chunks.writeStream.format("parquet").option("path", f"{base}/chunks").outputMode("append"),
          checkpoint + "/chunks")
-    _run(bad.writeStream.format("parquet").option("path", f"{base}/quarantine").outputMode("append"),
+    run_to_end(bad.writeStream.format("parquet").option("path", f"{base}/quarantine").outputMode("append"),
          checkpoint + "/quarantine")
     return spark.read.parquet(f"{base}/chunks")
 
@@ -185,9 +157,9 @@ def stream_tool_calls_per_minute(spark: SparkSession, root: str, late_minutes: i
     table = ChangeLog(spark, f"{base}/events", "event_id bigint, first struct<received_at: timestamp, window_start: timestamp, n_calls: int>")
     calls = F.coalesce(ev.count_tool_calls(F.try_parse_json("event")), F.lit(0)).alias("n_calls")
     window = F.timestamp_micros(utc_minute_micros("emitted_at")).alias("window_start")
-    arrivals = (_source(spark, root, "agent_events").groupBy("event_id")
+    arrivals = (table_stream(spark, root, "agent_events").groupBy("event_id")
                 .agg(F.min(F.struct("received_at", window, calls)).alias("first")))
-    _run(arrivals.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(arrivals.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     kept = F.col("received_at") <= F.col("window_start") + F.make_dt_interval(mins=F.lit(late_minutes + 1))
     return (table.read(["event_id"]).select("first.*").groupBy("window_start")
             .agg(F.count_if(kept).alias("n_events"), F.coalesce(F.sum(F.when(kept, F.col("n_calls"))), F.lit(0)).alias("n_tool_calls"),
@@ -208,7 +180,7 @@ def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
                           F.timestamp_micros("end_us").alias("session_end"), "n_events", "n_tool_calls")
 
     # every update re-emits all sessions of its conversation, so the newest batch per conversation is whole
-    _run(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     return table.read(["conv_id"])
 
 
@@ -228,7 +200,7 @@ def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
         lambda m: m["is_msg"] & m["msg_id"].isNotNull())
     messages = parsed.select("conv_id", "seq", F.explode_outer(items).alias("m")).groupBy("conv_id", "m.msg_id").agg(
         F.max(F.struct("seq", "m.position", "m.type", "m.n_calls")).alias("newest"))
-    _run(messages.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(messages.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
     last = F.max(F.when(F.col("msg_id").isNotNull(), F.col("newest")))
     return (table.read(["conv_id", "msg_id"]).groupBy("conv_id").agg(F.count("msg_id").alias("n_messages"), last.alias("last"))
             .select("conv_id", "n_messages", F.col("last.type").alias("last_type"),

@@ -31,6 +31,10 @@ HEADER_OF_COLUMN = {
 TYPED_COLUMNS = ["ticker", "trade_date", "open", "high", "low", "close_price", "adj_close",
                  "volume", "file_path", "line_no", "ingested_at"]
 
+CURRENT_SCHEMA = ("ticker string, trade_date date, open decimal(18,6), high decimal(18,6), low decimal(18,6), "
+                  "close_price decimal(18,6), adj_close decimal(18,6), volume bigint, file_path string, line_no bigint, "
+                  "ingested_at timestamp")
+
 
 def ticker_from_filename(lines: DataFrame) -> DataFrame:
     """One row per distinct file_path with its file name and derived ticker (null if none)."""
