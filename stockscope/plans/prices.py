@@ -103,7 +103,7 @@ def merge_deliveries(spark: SparkSession, root: str) -> str:
             replace_parts(in_order, name, "price_group")
         new.unpersist()
 
-    lines = table_stream(spark, root, "price_rows", batch_bytes=None)
+    lines = table_stream(spark, root, "price_rows", at_once=True)
     run_to_end(lines.writeStream.foreachBatch(merge), f"{table_path(spark, name)}/_stream")
     return name
 

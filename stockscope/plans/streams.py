@@ -10,6 +10,9 @@ loses nor doubles rows.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from stockscope.session import stream_checkpoint, warehouse_dir
 from stockscope.sources import payloads as pl
 from stockscope.sources import price_files
-from stockscope.sources.tables import path_exists
+from stockscope.sources.tables import path_exists, write_table
 from stockscope.functions.jsontext import vpath, vtext
 from stockscope.streaming import events as ev
 from stockscope.streaming import state as st
@@ -32,7 +35,7 @@ def _tag(root: str) -> str:
 
 
 # Bumped whenever a stream's state or sink layout changes, so old checkpoints are not reused.
-LAYOUT_VERSION = 3
+LAYOUT_VERSION = 4
 
 
 def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -40,6 +43,25 @@ def _names(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return stream_checkpoint(spark, key), f"{warehouse_dir(spark)}/streams/{key}"
 
 
+class StreamTable(NamedTuple):
+    """The change log of a stream that revises earlier results, and how its current rows become the stream's table."""
+
+    folder: str
+    schema: str
+    keys: list[str]
+    table: Callable[[DataFrame], DataFrame]
+
+
+def _change_log(spark: SparkSession, root: str, name: str) -> ChangeLog:
+    stream = STREAM_TABLES[name]
+    return ChangeLog(spark, f"{_names(spark, name, root)[1]}/{stream.folder}", stream.schema, stream.keys)
+
+
+def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current table of a stream."""
+    return STREAM_TABLES[name].table(_change_log(spark, root, name).read())
+
+
 # ---------------------------------------------------------------- prices
 
 def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -54,9 +76,7 @@ def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
     key, so the work per micro-batch follows the batch, not the table.
     """
     checkpoint, base = _names(spark, "stream_price_ingest", root)
-    changes = ChangeLog(spark, f"{base}/changes", "ticker string, trade_date date, w struct<ingested_at:timestamp, "
-                                                  "file_path:string, line_no:bigint, close_price:decimal(18,6), "
-                                                  "volume:bigint>")
+    changes = _change_log(spark, root, "stream_price_ingest")
     quarantine = f"{base}/quarantine"
     lines = table_stream(spark, root, "price_rows")
     winner = F.max(F.struct("ingested_at", "file_path", "line_no", "close_price", "volume")).alias("w")
@@ -69,15 +89,11 @@ def stream_price_ingest(spark: SparkSession, root: str) -> DataFrame:
 
     run_to_end(current.writeStream.outputMode("update").foreachBatch(changes.write), checkpoint + "/merge")
     run_to_end(lines.writeStream.foreachBatch(quarantine_batch), checkpoint + "/quarantine")
-    latest = changes.read(["ticker", "trade_date"])
-    return latest.select("ticker", "trade_date", "w.close_price", "w.volume", "w.file_path", "w.ingested_at")
+    return _current(spark, root, "stream_price_ingest")
 
 
 # ---------------------------------------------------------------- quotes
 
-LATEST_QUOTE_SCHEMA = "symbol string, fetch_id bigint, fetched_at timestamp, price double, trailing_pe double, rating double"
-
-
 def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Keep the newest quote per symbol as payloads stream in.
 
@@ -86,21 +102,22 @@ def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
     that a fetch logged twice cannot change.  Updated symbols go to the
     latest-quote change log, read back as one row per symbol.
     """
-    checkpoint, base = _names(spark, "stream_latest_quotes", root)
-    table = ChangeLog(spark, f"{base}/latest", LATEST_QUOTE_SCHEMA)
+    checkpoint, _ = _names(spark, "stream_latest_quotes", root)
+    log = _change_log(spark, root, "stream_latest_quotes")
     quotes = pl.flatten_quotes(pl.classify_payloads(table_stream(spark, root, "api_payloads")))
     best = quotes.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(
         F.max(F.struct("fetched_at", "fetch_id", (-F.col("position")).alias("neg_pos"), "price", "trailing_pe",
                        "rating")).alias("b"))
     updates = best.select("symbol", "b.fetch_id", "b.fetched_at", "b.price", "b.trailing_pe", "b.rating")
 
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-    return table.read(["symbol"])
+    run_to_end(updates.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return _current(spark, root, "stream_latest_quotes")
 
 
 # ---------------------------------------------------------------- agent events
 
 EVENT_SCHEMA = "event_id long, conv_id long, seq long, emitted_at timestamp, received_at timestamp, event string"
+LATE_MINUTES = 30
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -145,32 +162,35 @@ def stream_render_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{base}/chunks")
 
 
-def stream_tool_calls_per_minute(spark: SparkSession, root: str, late_minutes: int = 30) -> DataFrame:
-    """Events and tool calls per minute of event time; events that arrive more than ``late_minutes`` after
+def stream_tool_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Events and tool calls per minute of event time; events that arrive more than ``LATE_MINUTES`` after
     the window's end are counted as dropped instead.
 
     The stream's state is keyed by event and keeps its earliest arrival, so a busy
     minute spreads over all tasks.  Windows are counted once
     all input of the run is in, so each is given out once.
     """
-    checkpoint, base = _names(spark, "stream_tool_calls_per_minute", root)
-    table = ChangeLog(spark, f"{base}/events", "event_id bigint, first struct<received_at: timestamp, window_start: timestamp, n_calls: int>")
+    checkpoint, _ = _names(spark, "stream_tool_calls_per_minute", root)
+    log = _change_log(spark, root, "stream_tool_calls_per_minute")
     calls = F.coalesce(ev.count_tool_calls(F.try_parse_json("event")), F.lit(0)).alias("n_calls")
     window = F.timestamp_micros(utc_minute_micros("emitted_at")).alias("window_start")
     arrivals = (table_stream(spark, root, "agent_events").groupBy("event_id")
                 .agg(F.min(F.struct("received_at", window, calls)).alias("first")))
-    run_to_end(arrivals.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-    kept = F.col("received_at") <= F.col("window_start") + F.make_dt_interval(mins=F.lit(late_minutes + 1))
-    return (table.read(["event_id"]).select("first.*").groupBy("window_start")
+    run_to_end(arrivals.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return _current(spark, root, "stream_tool_calls_per_minute")
+
+
+def _minute_windows(arrivals: DataFrame) -> DataFrame:
+    kept = F.col("received_at") <= F.col("window_start") + F.make_dt_interval(mins=F.lit(LATE_MINUTES + 1))
+    return (arrivals.select("first.*").groupBy("window_start")
             .agg(F.count_if(kept).alias("n_events"), F.coalesce(F.sum(F.when(kept, F.col("n_calls"))), F.lit(0)).alias("n_tool_calls"),
                  F.count_if(~kept).alias("n_dropped")).where(F.col("n_events") > 0))
 
 
 def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per agent session, split by idle gaps of more than 30 minutes."""
-    checkpoint, base = _names(spark, "stream_session_activity", root)
-    table = ChangeLog(spark, f"{base}/sessions", "conv_id bigint, session_start timestamp, session_end timestamp, "
-                                                 "n_events bigint, n_tool_calls bigint")
+    checkpoint, _ = _names(spark, "stream_session_activity", root)
+    log = _change_log(spark, root, "stream_session_activity")
     rows = _events(spark, root).select(
         "conv_id", F.unix_micros("emitted_at").alias("emitted_us"),
         F.coalesce(ev.count_tool_calls(F.try_parse_json("event")), F.lit(0)).alias("n_calls"))
@@ -180,8 +200,8 @@ def stream_session_activity(spark: SparkSession, root: str) -> DataFrame:
                           F.timestamp_micros("end_us").alias("session_end"), "n_events", "n_tool_calls")
 
     # every update re-emits all sessions of its conversation, so the newest batch per conversation is whole
-    run_to_end(out.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
-    return table.read(["conv_id"])
+    run_to_end(out.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return _current(spark, root, "stream_session_activity")
 
 
 def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
@@ -190,9 +210,8 @@ def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
     The stream keeps the newest version of every message of a session.  A null
     message id stands for the session itself, so one without messages is listed too.
     """
-    checkpoint, base = _names(spark, "stream_conversation_state", root)
-    table = ChangeLog(spark, f"{base}/messages", "conv_id bigint, msg_id string, newest struct<seq: bigint, position: int, "
-                                                 "type: string, n_calls: int>")
+    checkpoint, _ = _names(spark, "stream_conversation_state", root)
+    log = _change_log(spark, root, "stream_conversation_state")
     parsed = ev.parse_events(_events(spark, root))
     items = F.filter(F.transform(F.coalesce(ev.event_items(F.col("doc")), F.array()), lambda item, i: F.struct(
         item["is_msg"].alias("is_msg"), vtext(vpath(item["v"], "$.id")).alias("msg_id"), i.alias("position"),
@@ -200,8 +219,56 @@ def stream_conversation_state(spark: SparkSession, root: str) -> DataFrame:
         lambda m: m["is_msg"] & m["msg_id"].isNotNull())
     messages = parsed.select("conv_id", "seq", F.explode_outer(items).alias("m")).groupBy("conv_id", "m.msg_id").agg(
         F.max(F.struct("seq", "m.position", "m.type", "m.n_calls")).alias("newest"))
-    run_to_end(messages.writeStream.outputMode("update").foreachBatch(table.write), checkpoint)
+    run_to_end(messages.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    return _current(spark, root, "stream_conversation_state")
+
+
+def _conversation_states(messages: DataFrame) -> DataFrame:
     last = F.max(F.when(F.col("msg_id").isNotNull(), F.col("newest")))
-    return (table.read(["conv_id", "msg_id"]).groupBy("conv_id").agg(F.count("msg_id").alias("n_messages"), last.alias("last"))
+    return (messages.groupBy("conv_id").agg(F.count("msg_id").alias("n_messages"), last.alias("last"))
             .select("conv_id", "n_messages", F.col("last.type").alias("last_type"),
                     F.when(F.col("last.n_calls") > 0, "continue").otherwise("end").alias("status")))
+
+
+# ---------------------------------------------------------------- compaction
+
+STREAM_TABLES = {
+    "stream_price_ingest": StreamTable(
+        "changes", "ticker string, trade_date date, w struct<ingested_at:timestamp, file_path:string, line_no:bigint, "
+                   "close_price:decimal(18,6), volume:bigint>", ["ticker", "trade_date"],
+        lambda rows: rows.select("ticker", "trade_date", "w.close_price", "w.volume", "w.file_path", "w.ingested_at")),
+    "stream_latest_quotes": StreamTable(
+        "latest", "symbol string, fetch_id bigint, fetched_at timestamp, price double, trailing_pe double, rating double",
+        ["symbol"], lambda rows: rows),
+    "stream_conversation_state": StreamTable(
+        "messages", "conv_id bigint, msg_id string, newest struct<seq: bigint, position: int, type: string, n_calls: int>",
+        ["conv_id", "msg_id"], _conversation_states),
+    "stream_session_activity": StreamTable(
+        "sessions", "conv_id bigint, session_start timestamp, session_end timestamp, n_events bigint, n_tool_calls bigint",
+        ["conv_id"], lambda rows: rows),
+    "stream_tool_calls_per_minute": StreamTable(
+        "events", "event_id bigint, first struct<received_at: timestamp, window_start: timestamp, n_calls: int>",
+        ["event_id"], _minute_windows),
+}
+CURRENT_COLUMNS = [
+    "stream", "ticker", "trade_date", "symbol", "conv_id", "session_start", "window_start", "fetch_id", "fetched_at", "price",
+    "trailing_pe", "rating", "n_messages", "last_type", "status", "session_end", "n_events", "n_tool_calls", "n_dropped",
+    "close_price", "volume", "file_path", "ingested_at"]
+
+
+def compact_stream_change_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Fold the change logs of all revising streams and write their current rows as one table.
+
+    Each stream first takes in what has landed.  Folding adds the changes logged
+    since the last run to that run's snapshot; later reads of the stream start
+    from there.  Changes logged meanwhile stay in the log for the next run.
+    Columns that a stream lacks are null.
+    """
+    for consume in (stream_price_ingest, stream_latest_quotes, stream_conversation_state, stream_session_activity,
+                    stream_tool_calls_per_minute):
+        consume(spark, root)
+    for name in STREAM_TABLES:
+        _change_log(spark, root, name).fold()
+    tables = [_current(spark, root, name).withColumn("stream", F.lit(name)) for name in STREAM_TABLES]
+    whole = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+    return write_table(whole.select(CURRENT_COLUMNS), "stream_results")

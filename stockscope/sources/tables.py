@@ -42,18 +42,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
-def _listed(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names in a folder that start with ``prefix``, in order."""
+def listed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names in a folder that start with ``prefix``, in order; none if there is no such folder."""
     where, files = _file_system(spark, path)
+    if not files.exists(where):
+        return []
     return sorted(name for name in (status.getPath().getName() for status in files.listStatus(where)) if name.startswith(prefix))
 
 
 def _versions(spark: SparkSession, name: str) -> list[str]:
     """Folders of all versions of a table, oldest first, unfinished ones included."""
     path = table_path(spark, name)
-    if not path_exists(spark, path):
-        return []
-    return [f"{path}/{version}" for version in _listed(spark, path, "v")]
+    return [f"{path}/{version}" for version in listed(spark, path, "v")]
 
 
 def _current(spark: SparkSession, name: str) -> str | None:
@@ -128,7 +128,7 @@ def replace_parts(df: DataFrame, name: str, part: str) -> None:
     spark = df.sparkSession
     parts, path = _parts(spark, name), _next_version(spark, name)
     df.write.partitionBy(part).parquet(path)
-    parts |= {folder.partition("=")[2]: f"{path}/{folder}" for folder in _listed(spark, path, f"{part}=")}
+    parts |= {folder.partition("=")[2]: f"{path}/{folder}" for folder in listed(spark, path, f"{part}=")}
     draft, files = _file_system(spark, f"{path}/{PARTS_FILE}.draft")
     stream = files.create(draft)
     stream.write(bytearray(json.dumps(parts).encode()))

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 BATCH_BYTES = 1 << 30
 
 
-def table_stream(spark: SparkSession, root: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, table: str, at_once: bool = False) -> DataFrame:
     """A table of ``root`` read as a file stream (new files are picked up as they land).
 
     A table stored as a folder of Parquet files is streamed from that folder;
     a table stored as one file is streamed from its parent folder, filtered to
-    that file name.  Without ``batch_bytes`` one micro-batch takes all that is new.
+    that file name.  With ``at_once`` one micro-batch takes all that is new.
     """
     folder = root.rstrip("/")
     path = f"{folder}/{table}.parquet"
@@ -23,8 +23,8 @@ def table_stream(spark: SparkSession, root: str, table: str, batch_bytes: int |
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     is_folder = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
     reader = spark.readStream.schema(schema)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if not at_once:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_folder:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)

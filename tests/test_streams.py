@@ -13,6 +13,8 @@ from stockscope.plans import streams
 from stockscope.sources import payloads as pl
 from stockscope.sources import price_files as pf
 from stockscope.sources.tables import read_table
+from stockscope.streaming import sources
+from stockscope.streaming.sinks import ChangeLog
 
 
 @pytest.fixture(scope="module")
@@ -186,7 +188,7 @@ EVENT_JOBS = [streams.stream_render_events, streams.stream_tool_calls_per_minute
 
 def test_event_tables_do_not_depend_on_file_layout(spark, sf_mid, tmp_path, monkeypatch):
     """One file, four shuffled files read one by one, and four separate runs give the same tables."""
-    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
     table = read_table(spark, sf_mid, "agent_events")
     parts = [part.cache() for part in table.randomSplit([1.0] * 4, seed=5)]
     table.coalesce(1).write.parquet(f"{tmp_path}/one/agent_events.parquet")
@@ -212,3 +214,47 @@ def test_resumed_conversation_keeps_its_past(spark, tmp_path):
         state = streams.stream_conversation_state(spark, str(tmp_path)).collect()
     assert [(r.session_start, r.n_events) for r in sessions] == [(start, 2), (start + dt.timedelta(days=5), 1)]
     assert [tuple(r) for r in state] == [(7, 3, "assistant", "end")]
+
+
+def test_folded_logs_hold_the_current_tables_whatever_the_batches(spark, sf_small, tmp_path):
+    """Land the event and price tables in three parts, folding in between; the result is that of a single run."""
+    keys = ["stream", "ticker", "trade_date", "symbol", "conv_id", "session_start", "window_start"]
+
+    def rows(df):
+        return sorted((tuple(map(str, r)) for r in df.collect()))
+
+    whole = rows(streams.compact_stream_change_logs(spark, sf_small))
+    land = {name: read_table(spark, sf_small, name).repartition(3) for name in ("price_rows", "api_payloads", "agent_events")}
+    for part in range(3):
+        for name, table in land.items():
+            table.where(F.abs(F.xxhash64(*table.columns)) % 3 == part).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        last = streams.compact_stream_change_logs(spark, str(tmp_path))
+    assert rows(last) == whole
+    assert last.select(keys).distinct().count() == len(whole)
+    assert {r.stream for r in last.select("stream").distinct().collect()} == set(streams.STREAM_TABLES)
+
+
+def test_reads_start_from_the_snapshot_and_unfinished_folds_are_ignored(spark, tmp_path):
+    log = ChangeLog(spark, f"{tmp_path}/log", "k long, v long", ["k"])
+
+    def write(batch: int, rows: list[tuple]) -> None:
+        log.write(spark.createDataFrame(rows, "k long, v long"), batch)
+
+    def current() -> list[tuple]:
+        return _rows(log.read())
+
+    assert current() == []
+    log.fold()
+    write(0, [(1, 1), (2, 1)])
+    write(1, [(2, 2), (2, 3)])
+    log.fold()
+    log.fold()
+    assert current() == [(1, 1), (2, 2), (2, 3)] and not [f for f in log.read().inputFiles() if "/log/batch" in f]
+    write(2, [(1, 9)])
+    assert current() == [(1, 9), (2, 2), (2, 3)]
+    assert {f.split("/log/")[1].split("/")[0] for f in log.read().inputFiles() if "/log/" in f} == {"batch=2"}
+    spark.createDataFrame([(7, 7, 2)], "k long, v long, batch int").write.parquet(f"{tmp_path}/log_folded/upto=2")
+    os.remove(f"{tmp_path}/log_folded/upto=2/_SUCCESS")  # a fold that stopped halfway
+    assert current() == [(1, 9), (2, 2), (2, 3)]
+    log.fold()
+    assert current() == [(1, 9), (2, 2), (2, 3)]
