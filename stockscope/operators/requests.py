@@ -165,6 +165,15 @@ def security_attributes(securities: DataFrame) -> DataFrame:
         .select("ticker", "s.industry", "s.stock_type")
 
 
+def preference_matches() -> tuple[Column, Column]:
+    """Whether a stock's industry and type are what a customer prefers; null where either is unknown."""
+    prefs = F.transform(F.col("preferred_industries"), lambda x: F.lower(F.trim(x)))
+    industry_match = F.when(F.col("industry").isNotNull() & F.col("preferred_industries").isNotNull(),
+                            F.exists(prefs, lambda x: F.coalesce(x == F.col("industry"), F.lit(False))))
+    pref_type = norm_text(F.col("preferred_stock_types"))
+    return industry_match, F.when(F.col("stock_type").isNotNull() & pref_type.isNotNull(), F.col("stock_type") == pref_type)
+
+
 def preference_fit(resolved: DataFrame, securities: DataFrame, profiles: DataFrame,
                    summary: DataFrame | None = None) -> DataFrame:
     """Whether the stock's industry and type match the customer's stated preferences."""
@@ -174,11 +183,7 @@ def preference_fit(resolved: DataFrame, securities: DataFrame, profiles: DataFra
                                             "risk_tolerance")
     rows = resolved.select("request_id", "ticker", "customer_id") \
         .join(attrs, "ticker", "left").join(prof, "customer_id", "left")
-    prefs = F.transform(F.col("preferred_industries"), lambda x: F.lower(F.trim(x)))
-    industry_match = F.when(F.col("industry").isNotNull() & F.col("preferred_industries").isNotNull(),
-                            F.exists(prefs, lambda x: F.coalesce(x == F.col("industry"), F.lit(False))))
-    pref_type = norm_text(F.col("preferred_stock_types"))
-    type_match = F.when(F.col("stock_type").isNotNull() & pref_type.isNotNull(), F.col("stock_type") == pref_type)
+    industry_match, type_match = preference_matches()
     return rows.select("request_id", "industry", "stock_type", industry_match.alias("industry_match"),
                        type_match.alias("type_match"),
                        norm_text(F.col("risk_tolerance")).alias("risk_tolerance"))
@@ -224,6 +229,24 @@ def _signal(pos: Column, neg: Column) -> Column:
     return F.when(pos, F.lit(1)).when(neg, F.lit(-1)).otherwise(F.lit(0)).cast("int")
 
 
+def stock_signals() -> dict[str, Column]:
+    """The signals that depend on the stock and the day alone."""
+    change = F.coalesce(F.col("change_52w_pct"), F.when(~F.col("stale"), F.col("pct_change")))
+    return {"trend": _signal(change >= 10, change <= -10),
+            "valuation": _signal((F.col("trailing_pe") > 0) & (F.col("trailing_pe") <= 15), F.col("trailing_pe") > 100),
+            "rating_score": _signal(F.col("rating") <= 2.0, F.col("rating") >= 4.0)}
+
+
+def customer_signals(volatile: Column) -> dict[str, Column]:
+    """The signals that depend on the customer, too; ``volatile``: the 52-week high is more than twice the low."""
+    return {"fit": _signal(F.col("industry_match") & F.col("type_match"), ~F.col("industry_match") & ~F.col("type_match")),
+            "risk": F.when((F.col("risk_tolerance") == "low") & volatile, F.lit(-1)).otherwise(F.lit(0)).cast("int")}
+
+
+def verdict_of_score(score: Column) -> Column:
+    return F.when(score >= 2, F.lit("Buy")).when(score <= -2, F.lit("Sell")).otherwise(F.lit("Hold"))
+
+
 def recommend(evidence: DataFrame, fit: DataFrame) -> DataFrame:
     """Score five signals per request and label Buy (>= 2), Sell (<= -2) or Hold.
 
@@ -235,19 +258,10 @@ def recommend(evidence: DataFrame, fit: DataFrame) -> DataFrame:
     """
     rows = evidence.join(fit.select("request_id", "industry", "industry_match", "type_match", "risk_tolerance"),
                          "request_id", "left")
-    change = F.coalesce(F.col("change_52w_pct"), F.when(~F.col("stale"), F.col("pct_change")))
-    trend = _signal(change >= 10, change <= -10)
-    valuation = _signal((F.col("trailing_pe") > 0) & (F.col("trailing_pe") <= 15), F.col("trailing_pe") > 100)
-    rating = _signal(F.col("rating") <= 2.0, F.col("rating") >= 4.0)
-    fit_s = _signal(F.col("industry_match") & F.col("type_match"),
-                    ~F.col("industry_match") & ~F.col("type_match"))
-    risk = F.when((F.col("risk_tolerance") == "low") & (F.col("high_52w") > 2 * F.col("low_52w")),
-                  F.lit(-1)).otherwise(F.lit(0)).cast("int")
-    scored = rows.select("*", trend.alias("trend"), valuation.alias("valuation"), rating.alias("rating_score"),
-                         fit_s.alias("fit"), risk.alias("risk"))
-    score = (F.col("trend") + F.col("valuation") + F.col("rating_score") + F.col("fit") + F.col("risk")).cast("int")
-    verdict = F.when(score >= 2, F.lit("Buy")).when(score <= -2, F.lit("Sell")).otherwise(F.lit("Hold"))
-    return scored.select("*", score.alias("score"), verdict.alias("verdict"))
+    signals = stock_signals() | customer_signals(F.col("high_52w") > 2 * F.col("low_52w"))
+    scored = rows.select("*", *[signal.alias(name) for name, signal in signals.items()])
+    score = sum((F.col(name) for name in signals), F.lit(0)).cast("int")
+    return scored.select("*", score.alias("score"), verdict_of_score(score).alias("verdict"))
 
 
 def _num(c: Column, fmt: str = "%.2f") -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import requests as rq
+from stockscope.operators import screening
 from stockscope.plans import market
 from stockscope.plans import prices as price_jobs
 from stockscope.plans.shared import reuse
@@ -55,6 +56,13 @@ def _evidence(spark: SparkSession, root: str, res: DataFrame | None = None) -> D
                               profile_summary(spark, root))
 
 
+def customer_shortlist(spark: SparkSession, root: str, as_of: str = "2024-06-28", years: int = 1, k: int = 5) -> DataFrame:
+    """Screen every stock for every customer: each one's ``k`` best buys on a day."""
+    securities = read_table(spark, root, "securities")
+    evidence = _evidence(spark, root, screening.screened_stocks(securities, as_of, years))
+    return screening.shortlist(evidence, securities, profile_summary(spark, root), k)
+
+
 def evidence_bundle(spark: SparkSession, root: str) -> DataFrame:
     return _evidence(spark, root).drop("as_of")
 
