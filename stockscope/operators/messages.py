@@ -186,9 +186,14 @@ def _answers(current: DataFrame) -> DataFrame:
     return rows.where(F.col("answer").isNotNull() & (F.col("answer") != ""))
 
 
+def final_answers(current: DataFrame) -> DataFrame:
+    """Each conversation's last non-empty assistant answer: ``conv_id``, ``turn``, ``message_id``, ``answer``."""
+    return _answers(current).groupBy("conv_id").agg(F.max(F.struct("turn", "message_id", "answer")).alias("a")).select("conv_id", "a.*")
+
+
 def conversation_verdicts(current: DataFrame) -> DataFrame:
     """The verdict of each conversation's final non-empty assistant answer."""
-    best = _answers(current).groupBy("conv_id").agg(F.max(F.struct("turn", "message_id", "answer")).alias("a"))
+    best = final_answers(current).select("conv_id", F.struct("turn", "answer").alias("a"))
     convs = current.select("conv_id").distinct()
     out = convs.join(best, "conv_id", "left")
     verdict = verdict_of(F.col("a.answer"))

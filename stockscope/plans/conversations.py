@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockscope.operators import figures
 from stockscope.operators import messages as ms
 from stockscope.plans.shared import reuse
 from stockscope.sources.tables import read_table, write_table
@@ -81,3 +82,7 @@ def tool_usage_by_name(spark: SparkSession, root: str) -> DataFrame:
 
 def tool_latency(spark: SparkSession, root: str) -> DataFrame:
     return ms.tool_latency(current(spark, root))
+
+
+def check_quoted_figures(spark: SparkSession, root: str) -> DataFrame:
+    return figures.check_quoted_figures(current(spark, root))
