@@ -16,6 +16,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
+
+from stockscope.llm.columns import free_name, with_results
 
 HIDDEN = 8
 SPAN = 64
@@ -214,11 +217,12 @@ def predict_languages(docs: DataFrame, net: Network, text_col: str = "text", kee
     """Add ``lang_pred`` and ``score`` to ``keep`` (default: all columns), reading every whole text.
 
     Texts that are null or hold no letter are ``und`` with score 0.  Rows are never dropped.
+    Without ``keep``, input columns called ``lang_pred`` or ``score`` are replaced.
     """
-    kept = docs.select(*(keep or [F.col(f"`{c}`") for c in docs.columns]),
-                       F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("_text"))
-    names = kept.columns[:-1]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1]), "lang_pred string", "score double"])
+    keep = keep or [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    result = docs.select(*keep)
+    names = result.columns
+    kept = docs.select(*keep, F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias(free_name(result, "text_with_letters")))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -237,4 +241,4 @@ def predict_languages(docs: DataFrame, net: Network, text_col: str = "text", kee
                     [*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(np.where(known, score, 0.0))],
                     names=[*names, "lang_pred", "score"])
 
-    return kept.mapInArrow(predict, schema)
+    return kept.mapInArrow(predict, with_results(result, lang_pred=StringType(), score=DoubleType()))

@@ -13,7 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from stockscope.llm.columns import free_name, with_results
 from stockscope.llm.skew import join_group_values
 from stockscope.sources.tables import materialize
 
@@ -61,13 +63,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
     letters: many scripts put no spaces between words.  All rows and columns are returned,
     with ``lines_removed`` added; a document of which every line goes has the
     empty text, and null texts stay null.  Lines are compared without white
-    space at their ends.  Ids must be unique and not null.
+    space at their ends.  Ids must be unique and not null.  An input column
+    called ``lines_removed`` is replaced.
     """
+    docs = docs.drop("lines_removed")
     lines = hashed_lines(docs, id_col, text_col, site_col, min_words)
     repeats = (join_group_values(lines, boilerplate_lines(lines, min_sites), KEY, F.col("_id"), how="inner")
                .filter((F.col("_first._id") != F.col("_id")) | (F.col("_first._line") != F.col("_line")))
                .groupBy("_id").agg(F.collect_list("_line").alias("_gone")))
-    marked = docs.join(repeats, docs[id_col] == repeats["_id"], "left").select(*[docs[c] for c in docs.columns], "_gone")
+    marked = docs.join(repeats, docs[id_col] == repeats["_id"], "left").select(
+        *[docs[c] for c in docs.columns], repeats["_gone"].alias(free_name(docs, "gone")))
     text_at = docs.columns.index(text_col)
 
     def without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,5 +88,4 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: i
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*docs_names, "lines_removed"])
 
     docs_names = docs.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", lines_removed int"
-    return marked.mapInArrow(without, schema)
+    return marked.mapInArrow(without, with_results(docs, lines_removed=IntegerType()))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockscope.llm.columns import free_name
 from stockscope.sources.tables import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -111,6 +112,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def repeat_documents(docs: DataFrame, mix: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with every row repeated as often as ``mix`` takes it (rows taken zero times go)."""
-    times = mix.select(id_col, F.col("epochs").cast("int").alias("_times"))
-    return (docs.join(times, id_col).filter("_times > 0")
-            .withColumn("_times", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times").select(docs.columns))
+    copy = free_name(docs, "copy")
+    times = mix.filter("epochs > 0").select(F.col(id_col).alias("_id"), F.explode(F.sequence(F.lit(1), F.col("epochs").cast("int"))).alias(copy))
+    return docs.join(times, docs[id_col] == times["_id"]).select(*[docs[c] for c in docs.columns])

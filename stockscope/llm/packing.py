@@ -65,6 +65,10 @@ class WordTokenizer:
             cls.in_worker = cls(path)
         return cls.in_worker
 
+    def id_width(self, end_id: int) -> int:
+        """Bytes that hold any id: 2 for vocabularies of up to 65,536 ids, else 4."""
+        return 2 if max(end_id + 1, self.tokenizer.get_vocab_size()) <= 1 << 16 else 4
+
     def encode_words(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word, given in lower case, as little-endian 32-bit integers."""
         tokenize, ids, bounds, rest = self.model.tokenize, [], [0], []
@@ -134,6 +138,11 @@ class WordTokenizer:
                     yield ids[bounds[row]:bounds[row + 1]].tobytes()
 
 
+def narrowed(ids: bytes, width: int) -> bytes:
+    """Little-endian 32-bit ids with ``width`` bytes each."""
+    return ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+
+
 def default_tokenizer() -> str:
     """The word vocabulary in the folder named by TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -146,8 +155,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
 
     ``end_id`` closes every document, so null and empty texts give one piece of
     one token.  Only documents of more than ``capacity`` tokens are cut, into
-    full pieces and a rest.  ``ids`` are little-endian unsigned 32-bit integers;
-    ``ids_crc32`` is their checksum.  ``tokenizer_path`` defaults to the word
+    full pieces and a rest.  ``ids`` are little-endian unsigned integers of two
+    bytes (four for vocabularies of over 65,536 ids); ``ids_crc32`` is their checksum as
+    32-bit integers.  ``tokenizer_path`` defaults to the word
     vocabulary in the folder named by TOKENIZER_DIR.
     """
     path = tokenizer_path or default_tokenizer()
@@ -163,7 +173,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str | None = None, capacity
                 for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[first:first + 4 * capacity]
                     row = (doc.as_py(), piece, first // 4, len(part) // 4, zlib.crc32(part))
-                    yield (*row, part) if keep_ids else row
+                    yield (*row, narrowed(part, tokenizer.id_width(end_id))) if keep_ids else row
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return row_batches(rows(batches), schema)

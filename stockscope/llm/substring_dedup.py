@@ -20,7 +20,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from stockscope.llm.columns import free_name, with_results
 from stockscope.llm.words import Words, mix, text_slices, window_hashes, word_hashes
 
 WINDOW = 20
@@ -254,9 +256,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     space between kept words stays.  All rows and columns are returned, with
     ``n_words`` and ``n_removed`` added.  Null texts stay null and have no words;
     texts shorter than ``window`` words stay whole.  Ids are unique integers.
+    Input columns called ``n_words`` or ``n_removed`` are replaced.
     """
-    ranges = repeated_ranges(docs, id_col, text_col, window, anchor, counters).withColumnRenamed(id_col, "_id")
-    joined = docs.join(ranges, docs[id_col] == ranges["_id"], "left").select(*[docs[c] for c in docs.columns], "ranges")
+    docs = docs.drop("n_words", "n_removed")
+    ranges = repeated_ranges(docs, id_col, text_col, window, anchor, counters).select(F.col(id_col).alias("_id"), "ranges")
+    joined = docs.join(ranges, docs[id_col] == ranges["_id"], "left").select(
+        *[docs[c] for c in docs.columns], ranges["ranges"].alias(free_name(docs, "ranges")))
     names, text_at = docs.columns, docs.columns.index(text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,5 +293,4 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(np.concatenate(counts)), pa.array(removed)],
                                              names=[*names, "n_words", "n_removed"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_words long, n_removed long"
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(cut, with_results(docs, n_words=LongType(), n_removed=LongType()))

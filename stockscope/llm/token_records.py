@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockscope.llm.batches import row_batches
-from stockscope.llm.packing import END_ID, WordTokenizer, default_tokenizer
+from stockscope.llm.packing import END_ID, WordTokenizer, default_tokenizer, narrowed
 
 FILE_BYTES = 32 << 20
 HEAD, DOCUMENT, CHECKSUM = "<QI", "<qI", "<I"
@@ -66,8 +66,7 @@ def read_frame(data: memoryview, at: int) -> tuple[memoryview, int]:
 
 def pack_document(doc_id: int | None, ids: bytes, width: int) -> bytes:
     """A record's payload from little-endian 32-bit token ids."""
-    ids = ids if width == 4 else np.frombuffer(ids, "<u4").astype("<u2").tobytes()
-    return struct.pack(DOCUMENT, NO_ID if doc_id is None else doc_id, width) + ids
+    return struct.pack(DOCUMENT, NO_ID if doc_id is None else doc_id, width) + narrowed(ids, width)
 
 
 def unpack_document(payload: memoryview) -> tuple[int | None, np.ndarray]:
@@ -95,7 +94,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer_path: str | None =
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer.of_worker(vocabulary)
-        width = 2 if max(end_id + 1, tokenizer.tokenizer.get_vocab_size()) <= 1 << 16 else 4
+        width = tokenizer.id_width(end_id)
         frames: list[bytes] = []
         size = 0
         for batch in batches:

@@ -105,8 +105,9 @@ def test_packing_fills_sequences(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole, sequences = collections.defaultdict(dict), collections.defaultdict(list)
     for r in found:
-        assert zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length
-        whole[r.doc_id][r.start] = np.frombuffer(r.ids, dtype="<u4").tolist()
+        ids = np.frombuffer(r.ids, dtype="<u2")
+        assert zlib.crc32(ids.astype("<u4").tobytes()) == r.ids_crc32 and len(ids) == r.length
+        whole[r.doc_id][r.start] = ids.tolist()
         sequences[r.sequence_id].append((r.offset, r.length))
     for i, text in enumerate(texts):
         assert sum((whole[i][at] for at in sorted(whole[i])), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
