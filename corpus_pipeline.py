@@ -2,13 +2,15 @@
 
 Every stage takes the documents its predecessor kept, and its result is written
 as Parquet before the next one reads it.  All but the last return documents
-with their original columns; the last returns the place of every document
-piece in the training sequences.
+with their original columns; the last returns the token ids of every document
+piece and its place in the training sequences.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,23 @@ from stockscope.session import warehouse_dir
 from stockscope.sources.tables import read_table
 
 LANGUAGE_ODDS = 3.0
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Let a stage see only the columns it knows; others travel in one struct, so their names can't clash with its own."""
+
+    @wraps(stage)
+    def apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*[c for c in docs.columns if c in COLUMNS], F.struct(*[F.col(f"`{c}`") for c in others]).alias("other_columns"))
+        done = stage(spark, packed, sf_dir)
+        return done.select(*[F.col(c) if c in COLUMNS else F.col("other_columns").getField(c).alias(c) for c in docs.columns])
+
+    return apply
 
 
 def least_score(languages: int) -> float:
@@ -25,6 +44,7 @@ def least_score(languages: int) -> float:
     return LANGUAGE_ODDS / (LANGUAGE_ODDS + languages - 1) if languages > 1 else 0.0
 
 
+@keeping_columns
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit no language; name the language where it is missing.
 
@@ -37,6 +57,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
+@keeping_columns
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop repeats of lines that several sources share, and documents that consisted of nothing else."""
     cleaned = line_dedup.remove_boilerplate(docs)
@@ -44,20 +65,22 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     kept = near_dedup.near_duplicates(docs).filter("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi")
 
 
+@keeping_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its target share."""
     return mixing.repeat_documents(docs, mixing.mix_sources(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents, repeats included, in training sequences."""
-    return packing.pack_documents(docs)
+    """Place the tokens of all documents, repeats included, in training sequences."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
