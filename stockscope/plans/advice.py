@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockscope.operators import outcomes, screening
 from stockscope.operators import requests as rq
-from stockscope.operators import screening
-from stockscope.plans import market
+from stockscope.plans import conversations, market
 from stockscope.plans import prices as price_jobs
 from stockscope.plans.shared import reuse
 from stockscope.sources.tables import read_table, write_table
@@ -67,9 +67,9 @@ def evidence_bundle(spark: SparkSession, root: str) -> DataFrame:
     return _evidence(spark, root).drop("as_of")
 
 
-def _recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Scored requests; the derived inputs several branches read are reused within the session."""
-    res = resolved(spark, root)
+def _recommendations(spark: SparkSession, root: str, res: DataFrame | None = None) -> DataFrame:
+    """Scored requests (all landed ones by default); inputs that several branches read are reused within the session."""
+    res = res if res is not None else resolved(spark, root)
     profiles = read_table(spark, root, "customer_profiles")
     summary = profile_summary(spark, root)
     evidence = rq.evidence_bundle(res, profiles, price_jobs.current(spark, root), market.quote_days(spark, root),
@@ -108,3 +108,21 @@ def request_data_gaps(spark: SparkSession, root: str) -> DataFrame:
     return rq.request_data_gaps(_evidence(spark, root))
 
 
+
+
+def advice_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Past verdicts with the following year's return; also writes their mean per verdict."""
+    found = write_table(outcomes.advice_outcomes(_recommendations(spark, root), price_jobs.stored(spark, root)), "advice_outcomes")
+    write_table(outcomes.outcome_summary(found), "advice_outcome_summary")
+    return found
+
+
+def verdict_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly verdict shares of logged answers beside those of the rule for the same questions."""
+    asked = outcomes.questions_behind_answers(conversations.current(spark, root))
+    scored = _recommendations(spark, root, asked).select("request_id", "verdict")
+    return outcomes.verdict_drift(asked.select("request_id", "as_of", "logged").join(scored, "request_id"))
+
+
+def stale_price_tickers(spark: SparkSession, root: str, max_lag_days: int = 30) -> DataFrame:
+    return outcomes.stale_price_tickers(price_jobs.stored(spark, root), _evidence(spark, root), max_lag_days)
