@@ -47,32 +47,26 @@ def text_matches(questions: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(request_id, pos, name, ...) for every dictionary name found in a question.
 
     The question is lower-cased and split into letter/digit runs and single
-    other characters, one row per token.  Tokens meet the names starting with
-    them (an equi-join on the first token); a candidate is a match when every
-    token of the name equals the question token at the same offset and no
-    letter/digit run touches either end.  All checks are equi-joins on
-    (request_id, token position), so the work grows with the text and the
-    candidates, never with text length times candidates.
+    other characters.  From every token on, the next n tokens are put together for
+    each n that some name has, and one join on that text finds the names.  No
+    letter/digit run may touch either end of a match.  The work grows with the
+    text times the distinct lengths of names.
     """
+    lengths = [row[0] for row in dictionary.select("n_tokens").distinct().collect()]
     tokens = F.regexp_extract_all(F.lower(F.col("question")), F.lit(TOKEN_PATTERN), 1)
-    toks = questions.select("request_id", F.posexplode(tokens).alias("pos", "tok"))
-    cands = toks.join(dictionary, toks["tok"] == dictionary["first_token"]).select(
-        "request_id", "pos", "name", "n_tokens", "n_tickers", "name_ticker")
-    name_tokens = dictionary.select("name", F.posexplode(F.regexp_extract_all("name", F.lit(TOKEN_PATTERN), 1))
-                                    .alias("j", "ntok"))
-    at_tokens = toks.select("request_id", F.col("pos").alias("at"), F.col("tok").alias("qtok"))
-    spelled = (cands.select("request_id", "pos", "name").join(name_tokens, "name")
-               .select("request_id", "pos", "name", (F.col("pos") + F.col("j")).alias("at"), "ntok")
-               .join(at_tokens, ["request_id", "at"])
-               .where(F.col("qtok") == F.col("ntok"))
-               .groupBy("request_id", "pos", "name").agg(F.count(F.lit(1)).alias("n_spelled")))
-    full = cands.join(spelled, ["request_id", "pos", "name"]).where(F.col("n_spelled") == F.col("n_tokens"))
-    words = toks.where(F.col("tok").rlike(WORD_PATTERN)).select(
-        F.col("request_id").alias("w_request_id"), F.col("pos").alias("w_pos"))
-    before = (full["request_id"] == words["w_request_id"]) & (words["w_pos"] == full["pos"] - 1)
-    full = full.join(words, before, "left_anti")
-    after = (full["request_id"] == words["w_request_id"]) & (words["w_pos"] == full["pos"] + full["n_tokens"])
-    return full.join(words, after, "left_anti").select("request_id", "pos", "name", "n_tickers", "name_ticker")
+    split = questions.select("request_id", tokens.alias("tokens"))
+
+    def is_word(place: Column) -> Column:
+        return F.coalesce(F.get("tokens", place).rlike(WORD_PATTERN), F.lit(False))
+
+    def from_token(_: Column, pos: Column) -> Column:
+        stretches = F.transform(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: F.when(~is_word(pos + n), F.struct(
+            pos.alias("pos"), F.array_join(F.slice("tokens", pos + 1, n), "").alias("name"), n.alias("n_tokens"))))
+        return F.when(~is_word(pos - 1), F.array_compact(stretches))
+
+    found = split.select("request_id", F.explode(F.flatten(F.array_compact(F.transform("tokens", from_token)))).alias("at"))
+    return found.select("request_id", "at.*").join(dictionary.drop("first_token"), ["name", "n_tokens"]).select(
+        "request_id", "pos", "name", "n_tickers", "name_ticker")
 
 
 def resolve_requests(requests: DataFrame, securities: DataFrame) -> DataFrame:
