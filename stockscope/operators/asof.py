@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockscope.functions.parsing import utc_day
+
 
 def latest_per_day(events: DataFrame, key: str, day: Column, order: list[Column],
                    payload: list[str]) -> DataFrame:
@@ -53,3 +55,23 @@ def asof_lookup(lookups: DataFrame, key: str, day: str, events_per_day: DataFram
         "_key", "_day", *[F.col(f"_found.{c}").alias(c) for c in payload])
     cond = (lookups[key] == answers["_key"]) & (lookups[day] == answers["_day"])
     return lookups.join(answers, cond, "left").drop("_key", "_day")
+
+
+def asof_moment(lookups: DataFrame, key: str, moment: str, events: DataFrame, at: str, order: list[Column],
+                payload: list[str]) -> DataFrame:
+    """Attach to every lookup row the newest event with the same key whose time ``at`` is not after ``moment``.
+
+    Events of the moment's own day are compared by time, within that day of the
+    key; without one, the newest event of an earlier day counts.  So no window
+    partition holds more than a key's calendar or one of its days.
+    """
+    events = events.where(F.col(key).isNotNull() & F.col(at).isNotNull())
+    own_day = latest_per_day(events.withColumn("_slot", F.struct(F.col(key).alias("k"), utc_day(at).alias("d"))), "_slot", F.col(at),
+                             order, [at, *payload])
+    slot = F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("k"), utc_day(moment).alias("d")))
+    asked = lookups.withColumns({"_slot": slot, "_eve": F.date_sub(utc_day(moment), 1)})
+    same_day = asof_lookup(asked, "_slot", moment, own_day, [at, *payload]).select(
+        *lookups.columns, "_eve", F.when(F.col(at).isNotNull(), F.struct(*payload)).alias("_same"))
+    found = asof_lookup(same_day, key, "_eve", latest_per_day(events, key, utc_day(at), order, payload), payload)
+    return found.select(*lookups.columns, *[F.when(F.col("_same").isNotNull(), F.col(f"_same.{c}")).otherwise(F.col(c)).alias(c)
+                                            for c in payload])

@@ -250,12 +250,16 @@ def recommend(evidence: DataFrame, fit: DataFrame) -> DataFrame:
     differ -1; risk: -1 for a low-tolerance customer when the 52-week high is
     more than twice the low.  A missing input scores 0.
     """
-    rows = evidence.join(fit.select("request_id", "industry", "industry_match", "type_match", "risk_tolerance"),
-                         "request_id", "left")
+    return score(evidence.join(fit.select("request_id", "industry", "industry_match", "type_match", "risk_tolerance"),
+                               "request_id", "left"))
+
+
+def score(rows: DataFrame) -> DataFrame:
+    """``rows`` with the five signals of the rule (see ``recommend``), their sum and its verdict."""
     signals = stock_signals() | customer_signals(F.col("high_52w") > 2 * F.col("low_52w"))
     scored = rows.select("*", *[signal.alias(name) for name, signal in signals.items()])
-    score = sum((F.col(name) for name in signals), F.lit(0)).cast("int")
-    return scored.select("*", score.alias("score"), verdict_of_score(score).alias("verdict"))
+    total = sum((F.col(name) for name in signals), F.lit(0)).cast("int")
+    return scored.select("*", total.alias("score"), verdict_of_score(total).alias("verdict"))
 
 
 def _num(c: Column, fmt: str = "%.2f") -> Column:

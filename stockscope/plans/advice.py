@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stockscope.operators import outcomes, screening
+from stockscope.operators import hindsight, outcomes, screening
 from stockscope.operators import requests as rq
+from stockscope.operators.chat_questions import chat_questions
 from stockscope.plans import conversations, market
 from stockscope.plans import prices as price_jobs
 from stockscope.plans.shared import reuse
+from stockscope.sources.payloads import flatten_quotes
 from stockscope.sources.tables import read_table, write_table
 
 RECOMMENDATIONS_TABLE = "recommendations"
+CHAT_QUESTIONS_TABLE = "chat_questions"
 
 
 def resolved(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +113,6 @@ def request_data_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-
 def advice_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Past verdicts with the following year's return; also writes their mean per verdict."""
     found = write_table(outcomes.advice_outcomes(_recommendations(spark, root), price_jobs.stored(spark, root)), "advice_outcomes")
@@ -126,3 +129,21 @@ def verdict_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def stale_price_tickers(spark: SparkSession, root: str, max_lag_days: int = 30) -> DataFrame:
     return outcomes.stale_price_tickers(price_jobs.stored(spark, root), _evidence(spark, root), max_lag_days)
+
+
+def answer_chat_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Find the questions in chats, write them as a table of requests and answer each by the rule."""
+    asked = write_table(chat_questions(conversations.current(spark, root), read_table(spark, root, "securities")), CHAT_QUESTIONS_TABLE)
+    given = F.upper(F.nullif(F.trim("ticker"), F.lit("")))  # as a ticker given in a request is read
+    scored = _recommendations(spark, root, asked.withColumn("ticker", given)).select("request_id", "score", "verdict")
+    return asked.join(scored, "request_id").select(
+        "conv_id", "message_id", "ticker", "carried", "customer_id", "as_of", "score", "verdict")
+
+
+def reproduce_past_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Answer every request from the data landed when it was submitted, beside today's answer."""
+    submitted = read_table(spark, root, "advice_requests").select("request_id", "submitted_at")
+    then = hindsight.recommend_as_known(
+        resolved(spark, root).join(submitted, "request_id"), read_table(spark, root, "securities"),
+        read_table(spark, root, "customer_profiles"), read_table(spark, root, "price_rows"), flatten_quotes(market.classified(spark, root)))
+    return hindsight.compare_answers(then, _recommendations(spark, root))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockscope.operators import figures
 from stockscope.operators import messages as ms
+from stockscope.operators import missing_data
 from stockscope.plans.shared import reuse
 from stockscope.sources.tables import read_table, write_table
 
@@ -86,3 +87,7 @@ def tool_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def check_quoted_figures(spark: SparkSession, root: str) -> DataFrame:
     return figures.check_quoted_figures(current(spark, root))
+
+
+def unstated_missing_data(spark: SparkSession, root: str) -> DataFrame:
+    return missing_data.unstated_missing_data(current(spark, root))

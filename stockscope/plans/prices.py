@@ -7,7 +7,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockscope.operators import analytics, history
+from stockscope.operators import analytics, correlations, history
 from stockscope.plans.shared import input_state, reuse
 from stockscope.sources import price_files
 from stockscope.sources.tables import read_parts, read_table, replace_parts, table_path, write_table
@@ -196,3 +196,7 @@ def approx_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     return analytics.max_drawdown(current(spark, root))
 
+
+def stock_correlations(spark: SparkSession, root: str, min_days: int = 60) -> DataFrame:
+    """Correlation of the daily returns of every two stocks, over days that both have a positive close."""
+    return correlations.stock_correlations(analytics.daily_returns(current(spark, root).where("close_price > 0")), min_days)
