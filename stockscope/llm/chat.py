@@ -77,39 +77,64 @@ def parse_turns(formatted: str) -> list[Turn]:
     return turns
 
 
-def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """Every path from a root to a leaf: (``tree_id``, ``leaf_id``, ``message_id``, ``steps`` up from the leaf).
-
-    ``messages`` has ``tree_id`` (not null), ``message_id`` (unique in its tree) and
-    ``parent_id``; a parent that is null or missing makes a root.  Messages
-    on a reply cycle, or below one, have no root and are left out.
-
-    The joins double their reach: after k rounds the messages that have an
-    ancestor 2**k steps up know it.  Paths are then halved from the widest reach
-    down to single messages, so a chain of n messages takes about 2 * log2(n) joins.
+def replies_by_reach(messages: DataFrame) -> tuple[list[DataFrame], bool]:
+    """Who stands 1, 2, 4, ... steps above each message, and whether some messages have no root above them.
+
+    Item k has ``tree_id``, ``message_id``, its ancestor ``up`` 2**k steps above, and
+    ``total``, the summed scores from the message up to just below that ancestor.
+    ``messages`` has ``tree_id`` (not null), ``message_id`` (unique in its tree),
+    ``parent_id`` and ``score``; a parent that is null or missing makes a root.
+    Every item is found by joining the one before with itself, so a chain of n
+    messages takes log2(n) joins.  If messages reply to each other in a circle,
+    the last item holds those on or below it, as no way up from them ends.
+    """
+    parents = messages.select("tree_id", F.col("message_id").alias("parent_id"))
+    reach = [materialize(messages.join(parents, ["tree_id", "parent_id"]).select(
+        "tree_id", "message_id", F.col("parent_id").alias("up"), F.col("score").alias("total")))]
+    left = most = reach[0].count()
+    while left and 2 ** (len(reach) - 1) <= most:
+        above = reach[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("total").alias("_total"))
+        reach.append(materialize(reach[-1].join(above, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("_up").alias("up"), (F.col("total") + F.col("_total")).alias("total"))))
+        left = reach[-1].count()
+    return reach, left > 0
+
+
+def scored_leaves(messages: DataFrame, reach: list[DataFrame], circles: bool) -> DataFrame:
+    """(``tree_id``, ``leaf_id``, ``path_score``) of every leaf that has a root: the mean score of its path.
+
+    Each leaf climbs to its root in ever smaller leaps and adds up their totals,
+    so there is one row per leaf at all times, whatever the length of the paths.
+    """
+    replied = reach[0].select("tree_id", F.col("up").alias("message_id")).distinct()
+    leaves = messages.join(replied, ["tree_id", "message_id"], "left_anti")
+    if circles:
+        leaves = leaves.join(reach[-1], ["tree_id", "message_id"], "left_anti")
+    climbing = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("steps"),
+                             F.lit(0.0).alias("sum"))
+    for k in range(len(reach) - 1, -1, -1):
+        leap = F.col("up").isNotNull()
+        climbing = climbing.join(reach[k], ["tree_id", "message_id"], "left").select(
+            "tree_id", "leaf_id", F.coalesce("up", "message_id").alias("message_id"),
+            (F.col("steps") + F.when(leap, 1 << k).otherwise(0)).alias("steps"), (F.col("sum") + F.coalesce("total", F.lit(0.0))).alias("sum"))
+    return climbing.join(messages.select("tree_id", "message_id", "score"), ["tree_id", "message_id"]).select(
+        "tree_id", "leaf_id", ((F.col("sum") + F.col("score")) / (F.col("steps") + 1)).alias("path_score"))
+
+
+def paths_to_root(leaves: DataFrame, reach: list[DataFrame]) -> DataFrame:
+    """All messages on the way up from each leaf: (``tree_id``, ``leaf_id``, ``message_id``, ``steps`` up from the leaf).
+
+    Ways are halved from the widest reach down to single messages.
     """
-    nodes = messages.select("tree_id", "message_id", "parent_id")
-    parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"))
-    levels = [materialize(nodes.join(parents, ["tree_id", "parent_id"]).select("tree_id", "message_id", F.col("parent_id").alias("up")))]
-    left = most = levels[0].count()
-    while left and 2 ** (len(levels) - 1) <= most:
-        above = levels[-1].select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("_up"))
-        levels.append(materialize(levels[-1].join(above, ["tree_id", "up"]).select("tree_id", "message_id", F.col("_up").alias("up"))))
-        left = levels[-1].count()
-
-    replied = levels[0].select("tree_id", F.col("up").alias("message_id")).distinct()
-    leaves = nodes.join(replied, ["tree_id", "message_id"], "left_anti")
-    if left:  # more steps up than there are messages: the way leads into a cycle
-        leaves = leaves.join(levels[-1], ["tree_id", "message_id"], "left_anti")
     # a stretch goes up from ``message_id``: to the root while ``open``, else for a known number of messages
-    paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("steps"),
+    paths = leaves.select("tree_id", "leaf_id", F.col("leaf_id").alias("message_id"), F.lit(0).cast("long").alias("steps"),
                           F.lit(True).alias("open"))
-    for k in range(len(levels) - 1, -1, -1):
+    for k in range(len(reach) - 1, -1, -1):
         lower = F.struct("message_id", "steps", F.lit(False).alias("open"))
         upper = F.struct(F.col("up").alias("message_id"), (F.col("steps") + (1 << k)).alias("steps"), "open")
         whole = F.struct("message_id", "steps", "open")
         halves = F.when(F.col("up").isNull(), F.array(whole)).otherwise(F.array(lower, upper))
-        paths = materialize(paths.join(levels[k], ["tree_id", "message_id"], "left")
+        paths = materialize(paths.join(reach[k].drop("total"), ["tree_id", "message_id"], "left")
                             .select("tree_id", "leaf_id", F.inline(halves)))
     return paths.drop("open")
 
@@ -117,6 +142,8 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
 def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """Format the ``per_tree`` best paths of every reply tree, one row per conversation.
 
+    Paths are ranked by sums of scores; only chosen ones are written out in full.
+
     ``messages``: ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text``,
     ``score``.  A path scores the mean of its messages' scores (null: 0); ties go
     to the smaller leaf id.  Null roles and texts are empty.  Messages with a null
@@ -127,14 +154,12 @@ def best_conversations(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     """
     kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
     messages = messages.withColumn("tree_id", F.struct("tree_id"))  # joins match a null inside a struct
-    content = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"),
-                              F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
-    paths = root_to_leaf_paths(messages)
-    scored = (paths.join(content.select("tree_id", "message_id", "score"), ["tree_id", "message_id"])
-              .groupBy("tree_id", "leaf_id").agg(F.avg("score").alias("path_score")))
+    nodes = messages.select("tree_id", "message_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    reach, circles = replies_by_reach(nodes)
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("path_score"), "leaf_id"))
-    chosen = scored.withColumn("_rank", rank).filter(F.col("_rank") <= per_tree).drop("_rank")
-    turns = (paths.join(chosen, ["tree_id", "leaf_id"]).join(content.drop("score"), ["tree_id", "message_id"])
+    chosen = materialize(scored_leaves(nodes, reach, circles).withColumn("_rank", rank).filter(F.col("_rank") <= per_tree).drop("_rank"))
+    content = messages.select("tree_id", "message_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = (paths_to_root(chosen, reach).join(chosen, ["tree_id", "leaf_id"]).join(content, ["tree_id", "message_id"])
              .groupBy("tree_id", "leaf_id", "path_score")
              .agg(F.array_sort(F.collect_list(F.struct((-F.col("steps")).alias("position"), "role", "text"))).alias("turns"))
              .withColumn("tree_id", F.col("tree_id.tree_id")))

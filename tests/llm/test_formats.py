@@ -46,6 +46,26 @@ def test_best_path_of_a_reply_tree(spark):
     assert chat.best_conversations(messages.limit(0)).collect() == []
 
 
+def test_best_paths_of_random_trees(spark):
+    """Invented trees: bushy ones, long ones, replies to missing messages, many equal scores."""
+    rng = random.Random(8)
+    rows = [(tree, i, rng.randrange(max(0, i - width), i) if i else None, "user", str(i), rng.choice([None, 0.0, 0.25, 0.5]))
+            for tree, width in enumerate([1, 2, 3, 9, 60]) for i in range(60) if rng.random() > 0.02]
+    want = set()
+    for tree in range(5):
+        nodes = {i: (up, score or 0.0) for t, i, up, _, _, score in rows if t == tree}
+        ranked = []
+        for leaf in nodes.keys() - {up for up, _ in nodes.values()}:
+            path = [leaf]
+            while nodes[path[-1]][0] in nodes:
+                path.append(nodes[path[-1]][0])
+            ranked.append((-sum(nodes[i][1] for i in path) / len(path), leaf, tuple(map(str, reversed(path)))))
+        want |= {(tree, leaf, -score, path) for score, leaf, path in sorted(ranked)[:3]}
+    messages = spark.createDataFrame(rows, "tree_id long, message_id long, parent_id long, role string, text string, score double")
+    found = chat.best_conversations(messages, per_tree=3).collect()
+    assert {(r.tree_id, r.leaf_id, r.path_score, tuple(t.text for t in chat.parse_turns(r.formatted))) for r in found} == want
+
+
 def test_messages_without_a_tree_make_up_their_own(spark):
     # invented chat turns
     rows = [(None, 1, None, "user", "q", 0.0), (None, 2, 1, "assistant", "a", 0.1), (7, 1, None, "user", "other", 0.0)]
