@@ -1,13 +1,12 @@
 """Research-note retrieval: exact and approximate nearest notes, de-duplication, recency.
 
-Exact top-k is a blocked matrix product: queries and notes are hashed into
+Exact top-k is a blocked matrix product: queries and notes are dealt by hash into
 blocks of bounded size (per group when retrieval is restricted, e.g. to one
-ticker), every (note block, query block) pair of a group meets on an
-equi-join of the query-block id, and each pair is scored with one matrix
-multiply inside an Arrow batch, emitting only its k best notes per query.  A
-final window keeps the k best of those partial lists.  No pair of rows is
-materialised, nothing passes through the driver, and the work divides evenly
-whichever side is large.
+ticker).  Every pair of a query block and a note block of the same group is one
+small task, which scores it a few queries at a time and emits only the k best
+notes per query.  A final window keeps the k best of those partial lists.  No
+pair of rows is materialised, nothing passes through the driver, and the work
+divides evenly whichever side is large.
 
 Approximate top-k is an inverted-file index: notes are clustered with Spark
 ML k-means (cosine), each query probes its nearest clusters only, and exact
@@ -28,6 +27,8 @@ from stockscope.operators.asof import asof_lookup, latest_per_day
 from stockscope.functions.parsing import utc_day
 
 BLOCK_ROWS = 4096
+#: Queries that are scored at a time within a block.
+SLAB_ROWS = 256
 
 
 def vector_norm(v: Column) -> Column:
@@ -44,27 +45,29 @@ def usable(df: DataFrame, vec: str = "embedding") -> DataFrame:
     return df.where(F.col(vec).isNotNull() & (vector_norm(F.col(vec)) > 0))
 
 
-def _score_pairs(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out_q, out_d, out_s = [], [], []
-            for drows, qrows in zip(pdf["db_rows"], pdf["qb_rows"]):
-                d_ids = np.array([r["id"] for r in drows], dtype=np.int64)
-                d_mat = np.array([r["v"] for r in drows], dtype=np.float64)
-                q_ids = np.array([r["id"] for r in qrows], dtype=np.int64)
-                q_mat = np.array([r["v"] for r in qrows], dtype=np.float64)
-                d_mat /= np.linalg.norm(d_mat, axis=1, keepdims=True)
-                q_mat /= np.linalg.norm(q_mat, axis=1, keepdims=True)
-                scores = q_mat @ d_mat.T
-                for qi in range(len(q_ids)):
-                    order = np.lexsort((d_ids, -scores[qi]))[:k]
-                    out_q.extend([q_ids[qi]] * len(order))
-                    out_d.extend(d_ids[order].tolist())
-                    out_s.extend(scores[qi, order].tolist())
-            yield pd.DataFrame({"query_id": np.array(out_q, dtype=np.int64),
-                                "doc_id": np.array(out_d, dtype=np.int64),
-                                "score": np.array(out_s, dtype=np.float64)})
-    return run
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors as the rows of a matrix, each divided by its length."""
+    rows = np.stack(vectors.to_list()).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def best_of_block(queries: np.ndarray, notes: np.ndarray, note_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` best of ``notes`` for every query, ties by smaller id, as (query row, note row, score)."""
+    found = []
+    whole = np.isfinite(queries).all() and np.isfinite(notes).all()
+    for first in range(0, len(queries), SLAB_ROWS):
+        scores = queries[first:first + SLAB_ROWS] @ notes.T
+        if not whole:
+            scores[np.isnan(scores)] = -np.inf
+        floor = np.partition(scores, -k, axis=1)[:, -k:].min(axis=1) if scores.shape[1] > k else np.full(len(scores), -np.inf)
+        query, note = np.nonzero(scores >= floor[:, None] - 1e-12)
+        # summed pair by pair, so that equal notes score the same wherever they stand in the block
+        score = (queries[first + query] * notes[note]).sum(axis=1)
+        order = np.lexsort((note_ids[note], -score, query))
+        query, note, score = query[order], note[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        found.append((first + query[best], note[best], score[best]))
+    return tuple(np.concatenate(part) for part in zip(*found))
 
 
 def top_k_rank(candidates: DataFrame, k: int, part: str = "query_id") -> DataFrame:
@@ -74,46 +77,42 @@ def top_k_rank(candidates: DataFrame, k: int, part: str = "query_id") -> DataFra
     return ranked.where(F.col("rank") <= k)
 
 
-def _blocked(df: DataFrame, id_col: str, n_blocks: Column, prefix: str, keys: list[str]) -> DataFrame:
-    """Rows hashed into ``n_blocks`` blocks (per group when ``keys`` holds the group column)."""
-    block = F.pmod(F.xxhash64(id_col), n_blocks).cast("int")
-    row = F.struct(F.col(id_col).alias("id"), F.col("embedding").alias("v"))
-    return (df.select(*keys, block.alias(f"{prefix}b"), row.alias("r"))
-            .groupBy(*keys, f"{prefix}b").agg(F.collect_list("r").alias(f"{prefix}b_rows")))
-
-
 def blocked_top_k(queries: DataFrame, docs: DataFrame, k: int, block_rows: int = BLOCK_ROWS,
                   grouped: bool = False) -> DataFrame:
     """(query_id, doc_id, score) candidates holding each query's exact top k.
 
     ``queries`` has (query_id, embedding) and ``docs`` (doc_id, embedding);
     with ``grouped`` both also carry ``grp`` and only same-group pairs are
-    scored.  Queries and notes are hashed into blocks of about ``block_rows``
+    scored.  Queries and notes are dealt into blocks of about ``block_rows``
     (a large group just gets more blocks; per-group block counts come from
-    one aggregation); every note block meets every query block of its group
-    on an equi-join of the query-block id, and each pair is scored as one
-    matrix product that emits only its k best notes per query.
+    one aggregation).  A task holds one pair of blocks at a time.
     """
     keys = ["grp"] if grouped else []
-    q = usable(queries).select("query_id", *keys, "embedding")
-    d = usable(docs).select("doc_id", *keys, "embedding")
+    q = usable(queries).select(F.col("query_id").alias("id"), *keys, "embedding")
+    d = usable(docs).select(F.col("doc_id").alias("id"), *keys, "embedding")
+
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / block_rows).cast("int")
+
     if grouped:
-        sizes = (q.groupBy("grp").agg(F.count(F.lit(1)).alias("nq"))
-                 .join(d.groupBy("grp").agg(F.count(F.lit(1)).alias("nd")), "grp")
-                 .select("grp", F.ceil(F.col("nq") / block_rows).cast("int").alias("n_qb"),
-                         F.ceil(F.col("nd") / block_rows).cast("int").alias("n_db")))
-        qb = _blocked(q.join(sizes, "grp"), "query_id", F.col("n_qb"), "q", keys)
-        db = _blocked(d.join(sizes, "grp"), "doc_id", F.col("n_db"), "d", keys).join(sizes.select("grp", "n_qb"), "grp")
-        n_qb = F.col("n_qb")
+        sizes = q.groupBy("grp").agg(blocks(F.count("*")).alias("n_qb")).join(d.groupBy("grp").agg(blocks(F.count("*")).alias("n_db")), "grp")
+        q, d = q.join(sizes, "grp"), d.join(sizes, "grp")
     else:
-        n_q, n_d = q.count(), d.count()
-        qb_count = max(1, math.ceil(n_q / block_rows))
-        qb = _blocked(q, "query_id", F.lit(qb_count), "q", keys)
-        db = _blocked(d, "doc_id", F.lit(max(1, math.ceil(n_d / block_rows))), "d", keys)
-        n_qb = F.lit(qb_count)
-    db = db.withColumn("qb", F.explode(F.sequence(F.lit(0), n_qb - 1)))
-    pairs = db.join(qb, keys + ["qb"]).select("db_rows", "qb_rows")
-    return pairs.mapInPandas(_score_pairs(k), "query_id bigint, doc_id bigint, score double")
+        sizes = {"n_qb": F.lit(max(1, math.ceil(q.count() / block_rows))), "n_db": F.lit(max(1, math.ceil(d.count() / block_rows)))}
+        q, d = q.withColumns(sizes), d.withColumns(sizes)
+
+    def dealt(rows: DataFrame, own: str, other: str):
+        return rows.select(*keys, "id", "embedding", F.pmod(F.xxhash64("id"), F.col(f"n_{own}")).cast("int").alias(own),
+                           F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(other)).groupBy(*keys, "qb", "db")
+
+    def search(asked: pd.DataFrame, notes: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or notes.empty:
+            return pd.DataFrame({"query_id": [], "doc_id": [], "score": []})
+        query_ids, note_ids = asked["id"].to_numpy(), notes["id"].to_numpy()
+        query, note, score = best_of_block(unit_rows(asked["embedding"]), unit_rows(notes["embedding"]), note_ids, k)
+        return pd.DataFrame({"query_id": query_ids[query], "doc_id": note_ids[note], "score": score})
+
+    return dealt(q, "qb", "db").cogroup(dealt(d, "db", "qb")).applyInPandas(search, "query_id bigint, doc_id bigint, score double")
 
 
 def exact_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:

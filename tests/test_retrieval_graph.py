@@ -46,6 +46,22 @@ def test_exact_top_k_matches_brute_force_with_ties(spark):
     assert got[1][:3] == [0, 100, 101]
 
 
+def test_large_blocks_are_scored_in_small_tasks(spark):
+    """Workers get one pair of blocks at a time, never many of them in one batch."""
+    rng = np.random.default_rng(8)
+    notes = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 4)).round(1))]
+    table = spark.createDataFrame(notes, "id bigint, embedding array<float>")
+    queries, docs = table.withColumnRenamed("id", "query_id"), table.withColumnRenamed("id", "doc_id")
+    pairs = rt.blocked_top_k(queries, docs, 3, block_rows=10)
+    assert "collect_list" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+    found = {}
+    for r in rt.top_k_rank(pairs, 3).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.doc_id)
+    f32 = [(i, np.asarray(v, dtype=np.float32).tolist()) for i, v in notes]
+    scores = {i: sorted((-round(float(np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b)), 12), j) for j, b in f32) for i, a in f32}
+    assert found == {i: [j for _, j in best[:3]] for i, best in scores.items()}
+
+
 def test_approximate_top_k_recall(spark, sf_mid):
     queries = read_table(spark, sf_mid, "search_queries")
     docs = read_table(spark, sf_mid, "research_docs")
