@@ -8,9 +8,9 @@ notes per query.  A final window keeps the k best of those partial lists.  No
 pair of rows is materialised, nothing passes through the driver, and the work
 divides evenly whichever side is large.
 
-Approximate top-k is an inverted-file index: notes are clustered with Spark
-ML k-means (cosine), each query probes its nearest clusters only, and exact
-cosine is computed for those candidates.
+Approximate top-k is an inverted-file index: notes are dealt to the nearest of
+many k-means centres (cosine), each query visits its nearest lists only, and
+those are scored by the same matrix products, list by list.
 """
 
 from __future__ import annotations
@@ -29,6 +29,9 @@ from stockscope.functions.parsing import utc_day
 BLOCK_ROWS = 4096
 #: Queries that are scored at a time within a block.
 SLAB_ROWS = 256
+#: Centres are fitted on so many notes per list, chosen by a hash of their id; every note is indexed.
+FIT_NOTES_PER_LIST = 64
+MAX_LISTS = 1024
 
 
 def vector_norm(v: Column) -> Column:
@@ -127,14 +130,31 @@ def retrieve_top_k(queries: DataFrame, docs: DataFrame, k: int = 5) -> DataFrame
         "query_id", "rank", "doc_id", "score", "uri", "body")
 
 
+def nearest_lists(rows: DataFrame, centers: np.ndarray, n: int) -> DataFrame:
+    """``rows`` (an id and ``embedding``) once for each of the ``n`` centres most similar to them, named in ``grp``."""
+    id_col = rows.columns[0]
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), BLOCK_ROWS):
+                part = batch.iloc[first:first + BLOCK_ROWS]
+                similar = unit_rows(part["embedding"]) @ centers.T
+                lists = np.argsort(-similar, axis=1, kind="stable")[:, :n] if n > 1 else similar.argmax(axis=1)[:, None]
+                yield pd.DataFrame({id_col: part[id_col], "embedding": part["embedding"], "grp": list(lists.astype(np.int32))})
+
+    chosen = rows.select(id_col, "embedding").mapInPandas(choose, f"{id_col} bigint, embedding array<float>, grp array<int>")
+    return chosen.withColumn("grp", F.explode("grp"))
+
+
 def approx_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, n_lists: int | None = None,
                  probe_fraction: float = 0.25, min_candidates_per_k: int = 50, seed: int = 7) -> DataFrame:
     """Inverted-file approximate top-k with exact cosine scores for the probed candidates.
 
-    About sqrt(n) k-means lists; each query probes its nearest lists until
-    they hold roughly ``probe_fraction`` of the notes (and at least
-    ``min_candidates_per_k * k`` of them, so a small corpus is searched
-    nearly exhaustively).
+    About sqrt(n) k-means lists, up to ``MAX_LISTS``; each query probes its
+    nearest lists until they hold roughly ``probe_fraction`` of the notes (and at
+    least ``min_candidates_per_k * k`` of them, so a small corpus is searched
+    nearly exhaustively).  The centres are fitted on at most
+    ``FIT_NOTES_PER_LIST`` notes per list.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -144,35 +164,17 @@ def approx_top_k(queries: DataFrame, docs: DataFrame, k: int = 5, n_lists: int |
     n_d = d.count()
     if n_d == 0:
         return exact_top_k(queries, docs, k)
-    lists = n_lists or max(1, int(math.sqrt(n_d)))
-    lists = min(lists, n_d)
+    lists = min(n_lists or max(1, min(int(math.sqrt(n_d)), MAX_LISTS)), n_d)
     wanted = max(probe_fraction * n_d, float(min_candidates_per_k * k))
-    probes = min(lists, max(1, math.ceil(lists * wanted / n_d)))
-    feats = d.select("doc_id", "embedding", array_to_vector("embedding").alias("features"))
-    model = KMeans(k=lists, distanceMeasure="cosine", seed=seed, maxIter=20, featuresCol="features",
-                   predictionCol="cluster").fit(feats)
-    centers = np.array([c for c in model.clusterCenters()], dtype=np.float64)
+    fitted = d
+    if n_d > lists * FIT_NOTES_PER_LIST:
+        fitted = d.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_d)) < lists * FIT_NOTES_PER_LIST)
+    model = KMeans(k=lists, distanceMeasure="cosine", seed=seed, maxIter=20).fit(fitted.select(array_to_vector("embedding").alias("features")))
+    centers = np.array(model.clusterCenters(), dtype=np.float64)
     centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-    assigned = model.transform(feats).select("doc_id", "embedding", "cluster")
-
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.array(list(pdf["embedding"]), dtype=np.float64)
-            mat /= np.linalg.norm(mat, axis=1, keepdims=True)
-            sims = mat @ centers.T
-            best = np.argsort(-sims, axis=1)[:, :probes]
-            yield pd.DataFrame({"query_id": np.repeat(pdf["query_id"].to_numpy(), best.shape[1]),
-                                "cluster": best.reshape(-1).astype(np.int32)})
-
-    probed = q.select("query_id", "embedding").mapInPandas(probe, "query_id bigint, cluster int")
-    qv = q.select("query_id", F.col("embedding").alias("qv"))
-    cand = probed.join(assigned, "cluster").join(qv, "query_id")
-    scored = cand.select("query_id", "doc_id",
-                         (dot(F.col("qv"), F.col("embedding")) /
-                          (vector_norm(F.col("qv")) * vector_norm(F.col("embedding")))).alias("score"))
-    return top_k_rank(scored, k).select("query_id", "rank", "doc_id", "score")
+    probes = min(len(centers), max(1, math.ceil(len(centers) * wanted / n_d)))
+    found = blocked_top_k(nearest_lists(q, centers, probes), nearest_lists(d, centers, 1), k, grouped=True)
+    return top_k_rank(found, k).select("query_id", "rank", "doc_id", "score")
 
 
 def normalize_body(body: Column) -> Column:

@@ -62,6 +62,15 @@ def test_large_blocks_are_scored_in_small_tasks(spark):
     assert found == {i: [j for _, j in best[:3]] for i, best in scores.items()}
 
 
+def test_approximate_search_pairs_no_rows(spark, sf_small):
+    queries, docs = read_table(spark, sf_small, "search_queries"), read_table(spark, sf_small, "research_docs")
+    found = rt.approx_top_k(queries, docs, k=5)
+    assert "Join Inner, (query_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    exact = {(r.query_id, r.doc_id): r.score for r in rt.exact_top_k(queries, docs, k=docs.count()).collect()}
+    rows = found.collect()
+    assert rows and all(abs(r.score - exact[r.query_id, r.doc_id]) < 1e-9 for r in rows)
+
+
 def test_approximate_top_k_recall(spark, sf_mid):
     queries = read_table(spark, sf_mid, "search_queries")
     docs = read_table(spark, sf_mid, "research_docs")
