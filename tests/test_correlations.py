@@ -7,8 +7,9 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from stockscope.operators.correlations import stock_correlations
+from stockscope.operators.correlations import LEAST_BLOCKS, stock_correlations
 
 
 def test_every_pair_as_computed_one_by_one(spark):
@@ -36,6 +37,15 @@ def test_every_pair_as_computed_one_by_one(spark):
             assert value is None or abs(found[pair][1] - value) < 1e-9
 
 
+def test_series_are_sent_to_few_blocks(spark):
+    """The copies made of every series stay few, however many stocks there are."""
+    days = spark.range(3).select(F.date_add(F.lit(dt.date(2024, 1, 2)), F.col("id").cast("int")).alias("trade_date"), "id")
+    returns = spark.range(1500).crossJoin(days.withColumnRenamed("id", "n")).select(
+        F.concat(F.lit("T"), "id").alias("ticker"), "trade_date", F.date_sub("trade_date", 1).alias("prev_date"), F.rand(3).alias("ret"))
+    assert f"sequence(0, {LEAST_BLOCKS - 1}" in stock_correlations(returns, 3)._jdf.queryExecution().analyzed().toString()
+    assert stock_correlations(returns, 3).count() == 1500 * 1499 // 2
+
+
 def test_no_returns_give_no_pairs(spark):
     empty = spark.createDataFrame([], "ticker string, trade_date date, prev_date date, ret double")
     assert stock_correlations(empty).collect() == []
