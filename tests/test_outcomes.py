@@ -75,3 +75,13 @@ def test_outcomes_keep_every_request(spark, sf_small):
     found = advice.advice_outcomes(spark, sf_small)
     assert found.count() == spark.read.parquet(f"{sf_small}/advice_requests.parquet").count()
     assert sum(r.n_requests for r in read_output(spark, "advice_outcome_summary").collect()) == found.where("year_return IS NOT NULL").count()
+
+
+def test_only_requests_after_the_last_price_need_evidence(spark):
+    day = dt.date.fromisoformat
+    prices = spark.createDataFrame([("OLD", day("2024-01-02")), ("OLD", day("2023-12-01")), ("NEW", day("2024-06-03"))], "ticker string, trade_date date")
+    stale = outcomes.stale_tickers(prices, 30)
+    assert [tuple(r) for r in stale.collect()] == [("OLD", day("2024-01-02"), 153)]
+    asked = [(1, "OLD", day("2024-02-01")), (2, "OLD", day("2024-02-02")), (3, "NEW", day("2025-01-01")), (4, None, day("2025-01-01"))]
+    requests = spark.createDataFrame(asked, "request_id long, ticker string, as_of date")
+    assert [r.request_id for r in outcomes.asked_after_prices_stopped(requests, stale, 30).collect()] == [2]
