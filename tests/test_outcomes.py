@@ -85,3 +85,8 @@ def test_only_requests_after_the_last_price_need_evidence(spark):
     asked = [(1, "OLD", day("2024-02-01")), (2, "OLD", day("2024-02-02")), (3, "NEW", day("2025-01-01")), (4, None, day("2025-01-01"))]
     requests = spark.createDataFrame(asked, "request_id long, ticker string, as_of date")
     assert [r.request_id for r in outcomes.asked_after_prices_stopped(requests, stale, 30).collect()] == [2]
+
+
+def test_logs_are_read_once_for_all_evidence(spark, sf_small):
+    """The questions taken from the chat log are stored before profiles, prices, quotes and reports are looked up for them."""
+    assert "tool_calls" not in advice.verdict_drift(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
