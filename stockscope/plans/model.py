@@ -12,7 +12,7 @@ from stockscope.operators import model as ml
 from stockscope.operators import requests as rq
 from stockscope.plans import conversations, market, research
 from stockscope.plans import prices as price_jobs
-from stockscope.sources.tables import read_table
+from stockscope.sources.tables import materialize, read_table
 
 
 def conversation_requests(current: DataFrame) -> DataFrame:
@@ -40,12 +40,12 @@ def learned_verdict_model(spark: SparkSession, root: str) -> DataFrame:
     Columns: conv_id, split ('train' or 'test'), actual verdict, predicted
     verdict and the fixed rule's verdict for comparison.
     """
-    requests = conversation_requests(conversations.current(spark, root))
+    requests = materialize(conversation_requests(conversations.current(spark, root)))  # every kind of evidence reads it
     profiles = read_table(spark, root, "customer_profiles")
     evidence = rq.evidence_bundle(requests, profiles, price_jobs.current(spark, root),
                                   market.quote_days(spark, root), market.insight_days(spark, root))
     fit = rq.preference_fit(requests, read_table(spark, root, "securities"), profiles)
-    rec = rq.recommend(evidence, fit)
+    rec = materialize(rq.recommend(evidence, fit).drop("insight", "missing"))  # training reads it several times
     predictions = ml.fit_and_predict(ml.feature_frame(rec), requests.select("request_id", "label"))
     return predictions.join(rec.select("request_id", F.col("verdict").alias("rule_verdict")), "request_id").select(
         F.col("request_id").alias("conv_id"), "split", F.col("label").alias("actual"), "predicted", "rule_verdict")

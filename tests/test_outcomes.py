@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from stockscope.operators import outcomes
-from stockscope.plans import advice, prices
+from stockscope.plans import advice, model, prices
 from stockscope.sources.tables import read_output
 
 PRICES = "ticker string, trade_date date, close_price decimal(18,6)"
@@ -89,4 +89,5 @@ def test_only_requests_after_the_last_price_need_evidence(spark):
 
 def test_logs_are_read_once_for_all_evidence(spark, sf_small):
     """The questions taken from the chat log are stored before profiles, prices, quotes and reports are looked up for them."""
-    assert "tool_calls" not in advice.verdict_drift(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    for job in (advice.verdict_drift, model.learned_verdict_model):
+        assert "tool_calls" not in job(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
